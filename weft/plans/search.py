@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators import analysis, fuzzy, index
+from weft.operators import analysis, fulltext, fuzzy, index
 from weft.sources import tables as t
 
 # Penalty per edit of the typo-tolerant search: the stored routine's default and the value the
@@ -44,3 +44,125 @@ def search_fuzzy(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten documents per logged query by typo-tolerant TF-IDF (penalty 0.1)."""
     return fuzzy.search_fuzzy(query_terms(spark, tables), _weights(spark, tables),
                               MAX_DISTANCE, ROUTINE_PENALTY, RESULTS_PER_QUERY)
+
+
+def _lexemes(spark: SparkSession, tables: str) -> DataFrame:
+    return fulltext.query_lexemes(t.search_log(spark, tables))
+
+
+def _document_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    docs = t.doc_store(spark, tables).select("url", F.col("content").alias("text"))
+    return fulltext.text_vectors(docs, ["url"], "text", "content_vector")
+
+
+def _image_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    images = t.image_records(spark, tables)
+    return fulltext.text_vectors(
+        images.select("image_url", "document_url", image_search_text().alias("text")),
+        ["image_url", "document_url"], "text", "image_vector",
+    )
+
+
+def image_search_text():
+    """An image is searched by its alt text, or by its nearby text only when the alt text is
+    exactly ''; a null alt text stays null."""
+    return F.when(F.col("alt_text") == "", F.col("nearby_text")).otherwise(F.col("alt_text"))
+
+
+def fulltext_stems(spark: SparkSession, tables: str) -> DataFrame:
+    """``word, lexeme`` for every distinct token of document contents and image texts."""
+    docs = t.doc_store(spark, tables).select(F.col("content").alias("text"))
+    images = t.image_records(spark, tables)
+    return fulltext.fulltext_stems(
+        docs, images.select(F.col("alt_text").alias("text")), images.select(F.col("nearby_text").alias("text"))
+    )
+
+
+def document_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """``url, content_vector`` of every stored document."""
+    return _document_vectors(spark, tables)
+
+
+def image_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """``image_url, document_url, image_vector`` of every stored image."""
+    return _image_vectors(spark, tables)
+
+
+def query_lexemes(spark: SparkSession, tables: str) -> DataFrame:
+    """``query_id, lexemes`` a full-text match of each logged query must contain."""
+    return _lexemes(spark, tables)
+
+
+def fulltext_match(spark: SparkSession, tables: str) -> DataFrame:
+    """``query_id, url`` for every logged query and document holding all its lexemes."""
+    return fulltext.fulltext_matches(_lexemes(spark, tables), _document_vectors(spark, tables),
+                                     ["url"], "content_vector", ranked=False)
+
+
+def fulltext_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """``query_id, url, score`` of every full-text match."""
+    return fulltext.fulltext_matches(_lexemes(spark, tables), _document_vectors(spark, tables),
+                                     ["url"], "content_vector", ranked=True)
+
+
+def _snippets(docs: DataFrame) -> DataFrame:
+    """``doc_url, snippet``: the first 50 characters of each content, cut before the shuffle."""
+    return docs.select(F.col("url").alias("doc_url"), F.substring("content", 1, 50).alias("snippet"))
+
+
+def fulltext_top(lexemes: DataFrame, docs: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
+    """``query_id, rank, doc_url, score, snippet``: the best all-words matches per query."""
+    vectors = fulltext.text_vectors(docs.select("url", F.col("content").alias("text")),
+                                    ["url"], "text", "content_vector")
+    best = fulltext.ranked_top(lexemes, vectors, ["url"], "content_vector", limit, ["url"])
+    best = best.select("query_id", "rank", F.col("url").alias("doc_url"), "score")
+    return best.join(_snippets(docs), "doc_url").select("query_id", "rank", "doc_url", "score", "snippet")
+
+
+def search_fulltext(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten all-words matches per logged query, with a 50-character snippet."""
+    return fulltext_top(_lexemes(spark, tables), t.doc_store(spark, tables))
+
+
+def search_images(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten stored images per logged query: ``query_id, rank, doc_url, image_url, score``."""
+    return images_top(_lexemes(spark, tables), t.image_records(spark, tables))
+
+
+def images_top(lexemes: DataFrame, images: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
+    vectors = fulltext.text_vectors(
+        images.select("image_url", "document_url", image_search_text().alias("text")),
+        ["image_url", "document_url"], "text", "image_vector",
+    )
+    best = fulltext.ranked_top(lexemes, vectors, ["image_url", "document_url"], "image_vector",
+                               limit, ["document_url", "image_url"])
+    return best.select("query_id", "rank", F.col("document_url").alias("doc_url"), "image_url", "score")
+
+
+def answer_log(log: DataFrame, postings: DataFrame, docs: DataFrame) -> DataFrame:
+    """Answer search requests as the service does.
+
+    Missing ``q`` (null or '') gives one ``Missing query`` error row. A ``ts`` flag whose lower
+    case is exactly ``true`` selects full-text search; anything else selects typo-tolerant
+    search with the service's penalty of 0.8 per edit.
+    """
+    missing = F.col("q").isNull() | (F.col("q") == "")
+    full = F.coalesce(F.lower(F.col("ts")) == "true", F.lit(False))
+    errors = log.where(missing).select(
+        "query_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("doc_url"),
+        F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("snippet"),
+        F.lit("Missing query").alias("error"),
+    )
+    ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), docs).withColumn(
+        "error", F.lit(None).cast("string"))
+    weights = index.tf_idf(index.index_merge(postings))
+    fz = fuzzy.search_fuzzy(analysis.query_terms(log.where(~missing & ~full)), weights,
+                            MAX_DISTANCE, SERVICE_PENALTY, RESULTS_PER_QUERY)
+    fz = fz.select("query_id", "rank", "doc_url", F.col("total_score").alias("score"),
+                   F.lit(None).cast("string").alias("snippet"), F.lit(None).cast("string").alias("error"))
+    return errors.unionByName(ft).unionByName(fz)
+
+
+def search(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole search log answered: ``query_id, rank, doc_url, score, snippet, error``."""
+    return answer_log(t.search_log(spark, tables), t.postings(spark, tables), t.doc_store(spark, tables))

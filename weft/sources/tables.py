@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.session import table_path
+from weft.session import ship_package, table_path
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(tables, name))
 
 
