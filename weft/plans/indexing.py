@@ -103,3 +103,15 @@ def postings_load(spark: SparkSession, tables: str) -> DataFrame:
     path = run_dir(spark, "postings_load") + "/postings"
     index.postings_layout(index.index_merge(t.postings(spark, tables))).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def index_integrity(spark: SparkSession, tables: str) -> DataFrame:
+    """Check the stored tables' key, not-null and reference rules; offending entries are
+    written to a report table and the violations counted per rule."""
+    from weft.operators import integrity
+
+    report = integrity.violations(t.doc_store(spark, tables), t.index_postings(spark, tables),
+                                  t.weight_rows(spark, tables), t.image_records(spark, tables))
+    path = run_dir(spark, "index_integrity") + "/report"
+    report.write.parquet(path)
+    return integrity.summary(spark, spark.read.parquet(path))
