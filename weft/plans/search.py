@@ -7,6 +7,8 @@ text. ``search`` routes every logged request the way the search service does.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +58,7 @@ def _document_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _image_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    images = t.image_records(spark, tables)
-    return fulltext.text_vectors(
-        images.select("image_url", "document_url", image_search_text().alias("text")),
-        ["image_url", "document_url"], "text", "image_vector",
-    )
+    return image_index(t.image_records(spark, tables))
 
 
 def image_search_text():
@@ -110,36 +108,65 @@ def _snippets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("url").alias("doc_url"), F.substring("content", 1, 50).alias("snippet"))
 
 
-def fulltext_top(lexemes: DataFrame, docs: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
+@dataclass
+class SearchIndex:
+    """What the search service reads: TF-IDF weights, document vectors and snippets."""
+
+    weights: DataFrame  # document_url, term, tf_idf
+    vectors: DataFrame  # url, content_vector
+    snippets: DataFrame  # doc_url, snippet
+
+    @staticmethod
+    def build(postings: DataFrame, docs: DataFrame) -> "SearchIndex":
+        return SearchIndex(
+            weights=index.tf_idf(index.index_merge(postings)).select("document_url", "term", "tf_idf"),
+            vectors=fulltext.text_vectors(docs.select("url", F.col("content").alias("text")),
+                                          ["url"], "text", "content_vector"),
+            snippets=_snippets(docs),
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> "SearchIndex":
+        """Write the three tables and return the index as read back."""
+        for name in ("weights", "vectors", "snippets"):
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+        return SearchIndex(*(spark.read.parquet(f"{folder}/{n}") for n in ("weights", "vectors", "snippets")))
+
+
+def fulltext_top(lexemes: DataFrame, vectors: DataFrame, snippets: DataFrame,
+                 limit: int = RESULTS_PER_QUERY) -> DataFrame:
     """``query_id, rank, doc_url, score, snippet``: the best all-words matches per query."""
-    vectors = fulltext.text_vectors(docs.select("url", F.col("content").alias("text")),
-                                    ["url"], "text", "content_vector")
     best = fulltext.ranked_top(lexemes, vectors, ["url"], "content_vector", limit, ["url"])
     best = best.select("query_id", "rank", F.col("url").alias("doc_url"), "score")
-    return best.join(_snippets(docs), "doc_url").select("query_id", "rank", "doc_url", "score", "snippet")
+    return best.join(snippets, "doc_url").select("query_id", "rank", "doc_url", "score", "snippet")
 
 
 def search_fulltext(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten all-words matches per logged query, with a 50-character snippet."""
-    return fulltext_top(_lexemes(spark, tables), t.doc_store(spark, tables))
+    docs = t.doc_store(spark, tables)
+    return fulltext_top(_lexemes(spark, tables), _document_vectors(spark, tables), _snippets(docs))
 
 
-def search_images(spark: SparkSession, tables: str) -> DataFrame:
-    """Top ten stored images per logged query: ``query_id, rank, doc_url, image_url, score``."""
-    return images_top(_lexemes(spark, tables), t.image_records(spark, tables))
-
-
-def images_top(lexemes: DataFrame, images: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
-    vectors = fulltext.text_vectors(
+def image_index(images: DataFrame) -> DataFrame:
+    """``image_url, document_url, image_vector`` of stored images."""
+    return fulltext.text_vectors(
         images.select("image_url", "document_url", image_search_text().alias("text")),
         ["image_url", "document_url"], "text", "image_vector",
     )
+
+
+def images_top(lexemes: DataFrame, vectors: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
+    """``query_id, rank, doc_url, image_url, score``: the best image matches per query."""
     best = fulltext.ranked_top(lexemes, vectors, ["image_url", "document_url"], "image_vector",
                                limit, ["document_url", "image_url"])
     return best.select("query_id", "rank", F.col("document_url").alias("doc_url"), "image_url", "score")
 
 
-def answer_log(log: DataFrame, postings: DataFrame, docs: DataFrame) -> DataFrame:
+def search_images(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten stored images per logged query: ``query_id, rank, doc_url, image_url, score``."""
+    return images_top(_lexemes(spark, tables), image_index(t.image_records(spark, tables)))
+
+
+def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
     """Answer search requests as the service does.
 
     Missing ``q`` (null or '') gives one ``Missing query`` error row. A ``ts`` flag whose lower
@@ -153,10 +180,9 @@ def answer_log(log: DataFrame, postings: DataFrame, docs: DataFrame) -> DataFram
         F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("snippet"),
         F.lit("Missing query").alias("error"),
     )
-    ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), docs).withColumn(
-        "error", F.lit(None).cast("string"))
-    weights = index.tf_idf(index.index_merge(postings))
-    fz = fuzzy.search_fuzzy(analysis.query_terms(log.where(~missing & ~full)), weights,
+    ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), idx.vectors, idx.snippets)
+    ft = ft.withColumn("error", F.lit(None).cast("string"))
+    fz = fuzzy.search_fuzzy(analysis.query_terms(log.where(~missing & ~full)), idx.weights,
                             MAX_DISTANCE, SERVICE_PENALTY, RESULTS_PER_QUERY)
     fz = fz.select("query_id", "rank", "doc_url", F.col("total_score").alias("score"),
                    F.lit(None).cast("string").alias("snippet"), F.lit(None).cast("string").alias("error"))
@@ -165,4 +191,5 @@ def answer_log(log: DataFrame, postings: DataFrame, docs: DataFrame) -> DataFram
 
 def search(spark: SparkSession, tables: str) -> DataFrame:
     """The whole search log answered: ``query_id, rank, doc_url, score, snippet, error``."""
-    return answer_log(t.search_log(spark, tables), t.postings(spark, tables), t.doc_store(spark, tables))
+    idx = SearchIndex.build(t.postings(spark, tables), t.doc_store(spark, tables))
+    return answer_log(t.search_log(spark, tables), idx)
