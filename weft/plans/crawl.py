@@ -107,3 +107,19 @@ def crawl_from_seeds(spark: SparkSession, tables: str) -> DataFrame:
     and publish an entry for every visited URL."""
     state = run_dir(spark, "crawl_from_seeds")
     return crawl(spark, _seeds(spark, tables), t.fetch_log(spark, tables), CRAWL_BUDGET, state)
+
+
+# Reference SQL over the stored tables (registered as views under their own names).
+FRONTIER_ADMIT_SQL = """
+WITH first AS (SELECT to_url AS url, min(seq) AS seq FROM link_finds GROUP BY to_url)
+SELECT url, seq, row_number() OVER (ORDER BY seq, url) AS admit_order
+FROM first WHERE url NOT IN (SELECT url FROM crawl_seeds)
+"""
+
+FRONTIER_TAKE_SQL = """
+SELECT url, admit_order, admit_order <= 10 AS taken FROM (""" + FRONTIER_ADMIT_SQL + """)
+"""
+
+LINK_GRAPH_MERGE_SQL = """
+SELECT DISTINCT from_url AS src, to_url AS dst FROM link_finds
+"""

@@ -64,3 +64,18 @@ def entries_write(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_dir(spark, "entries_write") + "/entries"
     entry_io.append_entries(_entries(spark, tables).drop("fetch_id"), folder)
     return entry_io.read_entries(spark, folder)
+
+
+# Reference SQL over the stored tables (registered as views under their own names).
+LATEST_PAGE_VERSIONS_SQL = """
+SELECT url, r.fetch_id, r.fetched_at, r.status, r.html FROM (
+  SELECT url, arg_max(struct_pack(fetch_id, fetched_at, status, html),
+                      struct_pack(fetched_at, fetch_id)) AS r
+  FROM fetch_log GROUP BY url)
+"""
+
+PAGE_LOOKUP_SQL = """
+WITH frontier AS (SELECT to_url AS url, min(seq) AS seq FROM link_finds GROUP BY to_url),
+latest AS (""" + LATEST_PAGE_VERSIONS_SQL + """)
+SELECT f.url, f.seq, l.fetch_id, l.status, l.html FROM frontier f LEFT JOIN latest l USING (url)
+"""

@@ -115,3 +115,87 @@ def index_integrity(spark: SparkSession, tables: str) -> DataFrame:
     path = run_dir(spark, "index_integrity") + "/report"
     report.write.parquet(path)
     return integrity.summary(spark, spark.read.parquet(path))
+
+
+# Reference SQL over the stored tables (registered as views under their own names); each
+# states what the job of the same name returns.
+INDEX_MERGE_SQL = """
+SELECT term, document_url, CAST(sum(tf) AS BIGINT) AS tf
+FROM index_postings GROUP BY term, document_url
+"""
+
+DOCUMENT_LENGTHS_SQL = """
+SELECT document_url, CAST(sum(tf) AS BIGINT) AS total_terms
+FROM index_postings GROUP BY document_url
+"""
+
+DOCUMENT_FREQUENCY_SQL = """
+SELECT term, count(DISTINCT document_url) AS df FROM index_postings GROUP BY term
+"""
+
+CORPUS_SIZE_SQL = """
+SELECT count(DISTINCT document_url) AS total_documents FROM index_postings
+"""
+
+TF_IDF_SQL = """
+WITH merged AS (
+  SELECT term, document_url, sum(tf) AS tf FROM index_postings GROUP BY term, document_url
+), lengths AS (
+  SELECT document_url, sum(tf) AS total FROM merged GROUP BY document_url
+), dfs AS (
+  SELECT term, count(*) AS df FROM merged GROUP BY term
+), n AS (
+  SELECT count(*) AS n_docs FROM lengths
+)
+SELECT m.document_url, m.term,
+       CAST(m.tf / l.total AS FLOAT) AS tf,
+       CAST(log10(n.n_docs / d.df) AS FLOAT) AS idf,
+       CAST(m.tf / l.total * log10(n.n_docs / d.df) AS FLOAT) AS tf_idf
+FROM merged m JOIN lengths l USING (document_url) JOIN dfs d USING (term) CROSS JOIN n
+"""
+
+TF_IDF_UPSERT_SQL = """
+WITH fresh AS (""" + TF_IDF_SQL + """)
+SELECT coalesce(f.document_url, w.document_url) AS document_url,
+       coalesce(f.term, w.term) AS term,
+       CASE WHEN f.term IS NOT NULL THEN f.tf ELSE w.tf END AS tf,
+       CASE WHEN f.term IS NOT NULL THEN f.idf ELSE w.idf END AS idf,
+       CASE WHEN f.term IS NOT NULL THEN f.tf_idf ELSE w.tf_idf END AS tf_idf,
+       CASE WHEN f.term IS NOT NULL AND w.term IS NOT NULL THEN 'updated'
+            WHEN f.term IS NOT NULL THEN 'inserted' ELSE 'kept' END AS change
+FROM fresh f FULL OUTER JOIN weight_rows w
+  ON f.document_url = w.document_url AND f.term = w.term
+"""
+
+REFRESH_WEIGHTS_SQL = """
+SELECT document_url, term, tf, idf, tf_idf FROM (""" + TF_IDF_UPSERT_SQL + """)
+"""
+
+POSTINGS_LOAD_SQL = """
+SELECT term, document_url, CAST(sum(tf) AS BIGINT) AS tf, CAST([] AS INTEGER[]) AS positions
+FROM index_postings GROUP BY term, document_url
+"""
+
+INDEX_INTEGRITY_SQL = """
+SELECT 'doc_store' AS table_name, 'duplicate_id' AS rule,
+       (SELECT count(*) FROM (SELECT id FROM doc_store WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'doc_store', 'duplicate_url',
+       (SELECT count(*) FROM (SELECT url FROM doc_store WHERE url IS NOT NULL GROUP BY url HAVING count(*) > 1))
+UNION ALL SELECT 'doc_store', 'null_url', (SELECT count(*) FROM doc_store WHERE url IS NULL)
+UNION ALL SELECT 'index_postings', 'null_field',
+       (SELECT count(*) FROM index_postings WHERE term IS NULL OR document_url IS NULL OR tf IS NULL)
+UNION ALL SELECT 'index_postings', 'orphan_document',
+       (SELECT count(*) FROM index_postings p WHERE NOT EXISTS
+          (SELECT 1 FROM doc_store d WHERE d.url = p.document_url))
+UNION ALL SELECT 'weight_rows', 'duplicate_key',
+       (SELECT count(*) FROM (SELECT document_url, term FROM weight_rows
+          WHERE document_url IS NOT NULL AND term IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1))
+UNION ALL SELECT 'weight_rows', 'orphan_key',
+       (SELECT count(*) FROM weight_rows w WHERE NOT EXISTS
+          (SELECT 1 FROM index_postings p WHERE p.document_url = w.document_url AND p.term = w.term))
+UNION ALL SELECT 'image_records', 'duplicate_key',
+       (SELECT count(*) FROM (SELECT image_url, document_url FROM image_records
+          WHERE image_url IS NOT NULL AND document_url IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1))
+UNION ALL SELECT 'image_records', 'null_key',
+       (SELECT count(*) FROM image_records WHERE image_url IS NULL OR document_url IS NULL)
+"""
