@@ -64,11 +64,16 @@ def text_vectors(df: DataFrame, keys: Sequence[str], text_col: str, vector_col:
     the same texts.
     """
     keys = list(keys)
-    tokens = df.select(
+    exploded = df.select(
         *keys,
         F.col(text_col).isNull().alias("_null"),
         F.posexplode_outer(fulltext_tokens(F.col(text_col))).alias("pos", "word"),
-    ).where(F.col("word").isNull() | _not_stop(F.col("word")))
+    )
+    # Stop words keep their row (with a null word) so a text made only of stop words still
+    # yields its empty vector; their positions are simply not collected.
+    keep = F.col("word").isNotNull() & _not_stop(F.col("word"))
+    tokens = exploded.select(*keys, "_null", F.when(keep, F.col("word")).alias("word"),
+                             F.when(keep, F.col("pos")).alias("pos"))
     per_word = tokens.groupBy(*keys, "_null", "word").agg(
         F.collect_list(F.least(F.col("pos") + 1, F.lit(FULLTEXT_MAX_POSITION))).alias("p")
     )
