@@ -21,10 +21,10 @@ RANKS = [
 
 @pytest.mark.parametrize("text,query,rank", RANKS)
 def test_rank_examples(spark, text, query, rank):
-    vectors = _vectors(spark, [text])
+    docs = spark.createDataFrame([("d0", text)], "url string, text string")
+    postings = fulltext.lexeme_postings(docs, ["url"], "text")
     queries = spark.createDataFrame([(1, query)], "query_id long, q string")
-    rows = fulltext.fulltext_matches(fulltext.query_lexemes(queries), vectors, ["url"], "content_vector",
-                                     ranked=True).collect()
+    rows = fulltext.fulltext_matches(fulltext.query_lexemes(queries), postings, ["url"], ranked=True).collect()
     if rank is None:
         assert rows == []
     else:
@@ -72,7 +72,8 @@ def test_rarest_lexeme_plan_equals_full_intersection(spark, sf001):
 
     lex = search.query_lexemes(spark, sf001)
     vec = search.document_vectors(spark, sf001)
-    got = fulltext.fulltext_matches(lex, vec, ["url"], "content_vector", ranked=False)
+    postings = fulltext.vector_postings(vec, ["url"], "content_vector")
+    got = fulltext.fulltext_matches(lex, postings, ["url"], ranked=False)
     flat = vec.select("url", F.explode(F.map_keys("content_vector")).alias("lexeme"))
     q = lex.where(F.size("lexemes") > 0).select("query_id", F.size("lexemes").alias("n"),
                                                F.explode("lexemes").alias("lexeme"))

@@ -52,7 +52,7 @@ def test_new_ids_are_unique_and_continue(spark):
     new_docs = loads.new_documents(decoded, spark.createDataFrame([], "url string"))
     max_id = spark.createDataFrame([(41,)], "max_id long")
     rows = loads.document_rows(new_docs, max_id, F.lit("2026-03-01 00:00:00")).orderBy("id").collect()
-    assert [r.id for r in rows] == [42, 43, 44]
+    assert [(r.id, r.url) for r in rows] == [(42, "https://a.test/1"), (44, "https://a.test/2"), (52, "https://a.test/5")]
     assert {r.title for r in rows} == {""}
 
 

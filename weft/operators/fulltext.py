@@ -5,9 +5,10 @@ vector holds every one of the query's lexemes. Ranking follows the default ranki
 full-text engine without length normalisation: term frequency for one lexeme, proximity of
 position pairs for several.
 
-Matching starts from each query's rarest lexeme (fewest texts), the way an inverted-index
-engine intersects posting lists from the shortest, then checks the remaining lexemes with map
-lookups. Queries with the same lexeme set are answered once.
+Search works on posting rows ``(id, lexeme, positions)``, never on whole vectors. Matching
+starts from each query's rarest lexeme (fewest texts), the way an inverted-index engine
+intersects posting lists from the shortest, then checks the remaining lexemes with an
+equi-join on ``(lexeme, id)``. Queries with the same lexeme set are answered once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.ranking import rank_udf
 from weft.functions.stemming import snowball_udf
 from weft.functions.text import (
     FULLTEXT_MAX_POSITION,
@@ -54,14 +56,14 @@ def fulltext_stems(*texts: DataFrame) -> DataFrame:
     return lexeme_dictionary(words)
 
 
-def text_vectors(df: DataFrame, keys: Sequence[str], text_col: str, vector_col: str,
-                 dictionary: DataFrame | None = None) -> DataFrame:
-    """One row per input row: ``keys..., vector_col`` mapping lexeme to ascending positions.
+def text_postings(df: DataFrame, keys: Sequence[str], text_col: str,
+                  dictionary: DataFrame | None = None) -> DataFrame:
+    """``keys..., _null, lexeme, positions``: one row per text and lexeme, plus one row with a
+    null lexeme for a text that has none (``_null`` marks null text).
 
     Positions count every token from 1 (stop words use one up), are capped at 16383, and a
-    lexeme keeps its first 255 distinct positions. Null text gives a null vector and text
-    without lexemes an empty map. ``dictionary`` (``word, lexeme``) defaults to one built from
-    the same texts.
+    lexeme keeps its first 255 distinct positions. ``dictionary`` (``word, lexeme``) defaults
+    to one built from the same texts.
     """
     keys = list(keys)
     exploded = df.select(
@@ -80,16 +82,36 @@ def text_vectors(df: DataFrame, keys: Sequence[str], text_col: str, vector_col:
     if dictionary is None:
         dictionary = lexeme_dictionary(per_word)
     stemmed = per_word.join(dictionary, "word", "left").repartition(*keys)
-    per_lexeme = stemmed.groupBy(*keys, "_null", "lexeme").agg(
+    return stemmed.groupBy(*keys, "_null", "lexeme").agg(
         F.slice(F.array_distinct(F.array_sort(F.flatten(F.collect_list("p")))), 1,
                 FULLTEXT_MAX_POSITIONS_PER_LEXEME).alias("positions")
     )
+
+
+def text_vectors(df: DataFrame, keys: Sequence[str], text_col: str, vector_col: str,
+                 dictionary: DataFrame | None = None) -> DataFrame:
+    """One row per input row: ``keys..., vector_col`` mapping lexeme to ascending positions.
+
+    Null text gives a null vector and text without lexemes an empty map.
+    """
+    keys = list(keys)
+    per_lexeme = text_postings(df, keys, text_col, dictionary)
     entry = F.when(F.col("lexeme").isNotNull(), F.struct("lexeme", "positions"))
     return per_lexeme.groupBy(*keys).agg(
         F.when(F.max("_null"), F.lit(None)).otherwise(F.map_from_entries(F.collect_list(entry))).alias(vector_col)
     )
 
 
+def lexeme_postings(df: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
+    """``keys..., lexeme, positions`` of every lexeme of every text: the full-text index."""
+    return text_postings(df, keys, text_col).where(F.col("lexeme").isNotNull()).drop("_null")
+
+
+def vector_postings(vectors: DataFrame, keys: Sequence[str], vector_col: str) -> DataFrame:
+    """The posting rows ``keys..., lexeme, positions`` of stored vectors."""
+    return vectors.select(*keys, F.explode(vector_col).alias("lexeme", "positions"))
+
+
 def query_lexemes(queries: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """``query_id, lexemes``: the sorted distinct lexemes of every non-null ``q``; an empty
     array when ``q`` has none."""
@@ -113,87 +135,51 @@ def _query_keys(lexemes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.select("query_id", "qkey"), keyed.select("qkey", "lexemes").distinct()
 
 
-def match_keys(keys: DataFrame, vectors: DataFrame, id_cols: Sequence[str], vector_col: str) -> DataFrame:
-    """``qkey, lexemes, id_cols..., vector``: every text whose vector holds all of a key's
-    lexemes. Candidates come from the key's rarest lexeme only."""
+def match_keys(keys: DataFrame, postings: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """``qkey, id_cols..., positions``: every text holding all of a key's lexemes, with the
+    position arrays in the key's lexeme order."""
     id_cols = list(id_cols)
-    v = vectors.where(F.col(vector_col).isNotNull())
-    postings = v.select(*id_cols, F.explode(F.map_keys(vector_col)).alias("lexeme"))
-    dfs = postings.groupBy("lexeme").agg(F.count(F.lit(1)).alias("df"))
-    per_lexeme = keys.select("qkey", F.explode("lexemes").alias("lexeme")).join(dfs, "lexeme", "left")
-    rarest = per_lexeme.groupBy("qkey").agg(
+    p = postings.select(*id_cols, "lexeme", "positions")
+    dfs = p.groupBy("lexeme").agg(F.count(F.lit(1)).alias("df"))
+    per = keys.select("qkey", F.size("lexemes").alias("n"), F.posexplode("lexemes").alias("li", "lexeme"))
+    rarest = per.join(dfs, "lexeme", "left").groupBy("qkey").agg(
         F.min_by("lexeme", F.struct(F.coalesce("df", F.lit(0)), "lexeme")).alias("lexeme"),
         F.min(F.coalesce("df", F.lit(0))).alias("min_df"),
     ).where(F.col("min_df") > 0)
-    candidates = rarest.join(postings, "lexeme").select("qkey", *id_cols)
-    return (
-        candidates.join(keys, "qkey")
-        .join(v, id_cols)
-        .where(F.forall("lexemes", lambda l: F.map_contains_key(F.col(vector_col), l)))
-    )
-
-
-# Ranking of one match from the positions of the query's lexemes (an array of position arrays).
-# One lexeme with n positions: 0.1 * sum(1/j^2, j=1..n) / 1.64493406685 (that is, pi^2 / 6).
-# Several: every pair of positions of two different lexemes at distance d > 0 gives
-# c = 0.1 * sqrt(w) with w = 1 / (1.005 + 0.05 * exp(d / 1.5 - 2)), or w = 1e-30 when d > 100;
-# the rank is 1 - product(1 - c), or 1e-20 without any such pair.
-_RANK_SQL = """
-CASE WHEN size({pos}) = 1 THEN
-  0.1D * aggregate(sequence(1, size({pos}[0])), 0D, (acc, j) -> acc + 1D / (CAST(j AS DOUBLE) * j))
-  / 1.64493406685D
-ELSE (
-  CASE WHEN {pairs}.n = 0 THEN 1e-20D ELSE 1D - {pairs}.p END
-) END
-"""
-
-_PAIRS_SQL = """
-aggregate(sequence(0, size({pos}) - 1), named_struct('p', 1D, 'n', 0L), (acc, i) ->
-  aggregate(filter(sequence(0, size({pos}) - 1), j -> j > i), acc, (acc2, j) ->
-    aggregate({pos}[i], acc2, (acc3, a) ->
-      aggregate({pos}[j], acc3, (acc4, b) ->
-        CASE WHEN a = b THEN acc4
-        ELSE named_struct(
-          'p', acc4.p * (1D - 0.1D * sqrt(CASE WHEN abs(a - b) > 100 THEN 1e-30D
-                 ELSE 1D / (1.005D + 0.05D * exp(abs(a - b) / 1.5D - 2D)) END)),
-          'n', acc4.n + 1L)
-        END))))
-"""
+    candidates = rarest.join(p.select("lexeme", *id_cols), "lexeme").select("qkey", *id_cols)
+    needed = candidates.join(per, "qkey")
+    hits = needed.join(p, ["lexeme", *id_cols])
+    grouped = hits.groupBy("qkey", *id_cols, "n").agg(
+        F.count(F.lit(1)).alias("found"),
+        F.array_sort(F.collect_list(F.struct("li", "positions"))).alias("_p"),
+    ).where(F.col("found") == F.col("n"))
+    return grouped.select("qkey", *id_cols, F.transform("_p", lambda x: x["positions"]).alias("positions"))
 
 
-def rank_expr(positions_col: str):
-    """Column expression of the rank for an array-of-position-arrays column."""
-    pairs = "(" + _PAIRS_SQL.format(pos=positions_col) + ")"
-    return F.expr(_RANK_SQL.format(pos=positions_col, pairs=pairs))
-
-
-def rank_matches(matches: DataFrame, vector_col: str) -> DataFrame:
-    """Add ``score`` to matches carrying ``lexemes`` and the text's vector."""
-    with_pos = matches.withColumn(
-        "_pos", F.transform("lexemes", lambda l: F.element_at(F.col(vector_col), l))
-    )
-    return with_pos.withColumn("score", rank_expr("_pos")).drop("_pos")
+def rank_matches(matches: DataFrame) -> DataFrame:
+    """Add ``score`` to matches carrying ``positions`` (one ascending array per lexeme)."""
+    return matches.withColumn("score", rank_udf("positions"))
 
 
-def fulltext_matches(lexemes: DataFrame, vectors: DataFrame, id_cols: Sequence[str],
-                     vector_col: str, ranked: bool) -> DataFrame:
+def fulltext_matches(lexemes: DataFrame, postings: DataFrame, id_cols: Sequence[str],
+                     ranked: bool) -> DataFrame:
     """``query_id, id_cols...[, score]`` for every query and every text holding all its
-    lexemes."""
+    lexemes; ``postings`` are the full-text index rows ``id_cols..., lexeme, positions``."""
     by_query, keys = _query_keys(lexemes)
-    m = match_keys(keys, vectors, id_cols, vector_col)
+    m = match_keys(keys, postings, id_cols)
     if ranked:
-        m = rank_matches(m, vector_col)
+        m = rank_matches(m)
     cols = ["qkey", *id_cols] + (["score"] if ranked else [])
     return by_query.join(m.select(*cols), "qkey").drop("qkey")
 
 
-def ranked_top(lexemes: DataFrame, vectors: DataFrame, id_cols: Sequence[str], vector_col: str,
+def ranked_top(lexemes: DataFrame, postings: DataFrame, id_cols: Sequence[str],
                limit: int, tie_breakers: Sequence[str]) -> DataFrame:
     """``query_id, rank, id_cols..., score``: the ``limit`` best texts per query; ranking is
     done once per distinct lexeme set, before joining back to the query ids."""
     from weft.operators.fuzzy import top_k
 
     by_query, keys = _query_keys(lexemes)
-    scored = rank_matches(match_keys(keys, vectors, id_cols, vector_col), vector_col)
+    scored = rank_matches(match_keys(keys, postings, id_cols))
     best = top_k(scored.select("qkey", *id_cols, "score"), "qkey", "score", limit, *tie_breakers)
     return by_query.join(best, "qkey").drop("qkey").withColumn("rank", F.col("rank").cast("int"))

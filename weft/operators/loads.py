@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.functions.ordering import number_rows
 from weft.operators import analysis
 
 IMAGE_KEY = ["image_url", "document_url"]
@@ -32,11 +31,15 @@ def new_documents(entries: DataFrame, known_urls: DataFrame) -> DataFrame:
 
 
 def document_rows(new_docs: DataFrame, max_known_id: DataFrame, load_time) -> DataFrame:
-    """``id, url, title, content, created_at`` for new documents; ids continue after the
-    largest stored id, in arrival order. ``max_known_id`` is a one-row ``max_id`` table."""
-    numbered = number_rows(new_docs, ["msg_id", "url"], "_n")
-    return numbered.crossJoin(F.broadcast(max_known_id)).select(
-        (F.coalesce(F.col("max_id"), F.lit(0)) + F.col("_n")).cast("long").alias("id"),
+    """``id, url, title, content, created_at`` for new documents.
+
+    A new document's id is the largest stored id plus the ``msg_id`` of the message that
+    brought it. Each new URL comes from exactly one first-arrival message, so ids are unique,
+    follow arrival order, stay the same when a batch is replayed, and need no global sort.
+    ``max_known_id`` is a one-row ``max_id`` table.
+    """
+    return new_docs.crossJoin(F.broadcast(max_known_id)).select(
+        (F.coalesce(F.col("max_id"), F.lit(0)) + F.col("msg_id")).cast("long").alias("id"),
         "url",
         F.lit("").alias("title"),
         "content",

@@ -91,16 +91,21 @@ def query_lexemes(spark: SparkSession, tables: str) -> DataFrame:
     return _lexemes(spark, tables)
 
 
+def document_postings(docs: DataFrame) -> DataFrame:
+    """The full-text index of documents: ``url, lexeme, positions``."""
+    return fulltext.lexeme_postings(docs.select("url", F.col("content").alias("text")), ["url"], "text")
+
+
 def fulltext_match(spark: SparkSession, tables: str) -> DataFrame:
     """``query_id, url`` for every logged query and document holding all its lexemes."""
-    return fulltext.fulltext_matches(_lexemes(spark, tables), _document_vectors(spark, tables),
-                                     ["url"], "content_vector", ranked=False)
+    return fulltext.fulltext_matches(_lexemes(spark, tables), document_postings(t.doc_store(spark, tables)),
+                                     ["url"], ranked=False)
 
 
 def fulltext_rank(spark: SparkSession, tables: str) -> DataFrame:
     """``query_id, url, score`` of every full-text match."""
-    return fulltext.fulltext_matches(_lexemes(spark, tables), _document_vectors(spark, tables),
-                                     ["url"], "content_vector", ranked=True)
+    return fulltext.fulltext_matches(_lexemes(spark, tables), document_postings(t.doc_store(spark, tables)),
+                                     ["url"], ranked=True)
 
 
 def _snippets(docs: DataFrame) -> DataFrame:
@@ -110,32 +115,34 @@ def _snippets(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class SearchIndex:
-    """What the search service reads: TF-IDF weights, document vectors and snippets."""
+    """What the search service reads: TF-IDF weights, the full-text index and snippets."""
 
     weights: DataFrame  # document_url, term, tf_idf
-    vectors: DataFrame  # url, content_vector
+    postings: DataFrame  # url, lexeme, positions
     snippets: DataFrame  # doc_url, snippet
 
     @staticmethod
     def build(postings: DataFrame, docs: DataFrame) -> "SearchIndex":
         return SearchIndex(
             weights=index.tf_idf(index.index_merge(postings)).select("document_url", "term", "tf_idf"),
-            vectors=fulltext.text_vectors(docs.select("url", F.col("content").alias("text")),
-                                          ["url"], "text", "content_vector"),
+            postings=document_postings(docs),
             snippets=_snippets(docs),
         )
 
     def save(self, spark: SparkSession, folder: str) -> "SearchIndex":
-        """Write the three tables and return the index as read back."""
-        for name in ("weights", "vectors", "snippets"):
-            getattr(self, name).write.parquet(f"{folder}/{name}")
-        return SearchIndex(*(spark.read.parquet(f"{folder}/{n}") for n in ("weights", "vectors", "snippets")))
+        """Write the three tables and return the index as read back; the full-text index is
+        clustered by lexeme so lookups of a lexeme read few row groups."""
+        self.weights.write.parquet(f"{folder}/weights")
+        self.postings.repartitionByRange("lexeme").sortWithinPartitions("lexeme", "url").write.parquet(
+            f"{folder}/postings")
+        self.snippets.write.parquet(f"{folder}/snippets")
+        return SearchIndex(*(spark.read.parquet(f"{folder}/{n}") for n in ("weights", "postings", "snippets")))
 
 
-def fulltext_top(lexemes: DataFrame, vectors: DataFrame, snippets: DataFrame,
+def fulltext_top(lexemes: DataFrame, postings: DataFrame, snippets: DataFrame,
                  limit: int = RESULTS_PER_QUERY) -> DataFrame:
     """``query_id, rank, doc_url, score, snippet``: the best all-words matches per query."""
-    best = fulltext.ranked_top(lexemes, vectors, ["url"], "content_vector", limit, ["url"])
+    best = fulltext.ranked_top(lexemes, postings, ["url"], limit, ["url"])
     best = best.select("query_id", "rank", F.col("url").alias("doc_url"), "score")
     return best.join(snippets, "doc_url").select("query_id", "rank", "doc_url", "score", "snippet")
 
@@ -143,7 +150,7 @@ def fulltext_top(lexemes: DataFrame, vectors: DataFrame, snippets: DataFrame,
 def search_fulltext(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten all-words matches per logged query, with a 50-character snippet."""
     docs = t.doc_store(spark, tables)
-    return fulltext_top(_lexemes(spark, tables), _document_vectors(spark, tables), _snippets(docs))
+    return fulltext_top(_lexemes(spark, tables), document_postings(docs), _snippets(docs))
 
 
 def image_index(images: DataFrame) -> DataFrame:
@@ -154,16 +161,24 @@ def image_index(images: DataFrame) -> DataFrame:
     )
 
 
-def images_top(lexemes: DataFrame, vectors: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
+def image_postings(images: DataFrame) -> DataFrame:
+    """The full-text index of stored images: ``image_url, document_url, lexeme, positions``."""
+    return fulltext.lexeme_postings(
+        images.select("image_url", "document_url", image_search_text().alias("text")),
+        ["image_url", "document_url"], "text",
+    )
+
+
+def images_top(lexemes: DataFrame, postings: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
     """``query_id, rank, doc_url, image_url, score``: the best image matches per query."""
-    best = fulltext.ranked_top(lexemes, vectors, ["image_url", "document_url"], "image_vector",
+    best = fulltext.ranked_top(lexemes, postings, ["image_url", "document_url"],
                                limit, ["document_url", "image_url"])
     return best.select("query_id", "rank", F.col("document_url").alias("doc_url"), "image_url", "score")
 
 
 def search_images(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten stored images per logged query: ``query_id, rank, doc_url, image_url, score``."""
-    return images_top(_lexemes(spark, tables), image_index(t.image_records(spark, tables)))
+    return images_top(_lexemes(spark, tables), image_postings(t.image_records(spark, tables)))
 
 
 def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
@@ -180,7 +195,7 @@ def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
         F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("snippet"),
         F.lit("Missing query").alias("error"),
     )
-    ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), idx.vectors, idx.snippets)
+    ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), idx.postings, idx.snippets)
     ft = ft.withColumn("error", F.lit(None).cast("string"))
     fz = fuzzy.search_fuzzy(analysis.query_terms(log.where(~missing & ~full)), idx.weights,
                             MAX_DISTANCE, SERVICE_PENALTY, RESULTS_PER_QUERY)

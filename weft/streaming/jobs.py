@@ -125,13 +125,14 @@ def run_search_stream(spark: SparkSession, source: str, idx: "search_plans.Searc
     return _run(writer, available_now)
 
 
-def run_image_search_stream(spark: SparkSession, source: str, image_vectors: DataFrame,
+def run_image_search_stream(spark: SparkSession, source: str, image_postings: DataFrame,
                             results_dir: str, checkpoint: str, max_files: int = 1,
                             available_now: bool = True):
-    """Answer arriving image-search requests against a fixed image index."""
+    """Answer arriving image-search requests against a fixed image index (posting rows
+    ``image_url, document_url, lexeme, positions``)."""
     from weft.operators import fulltext
 
-    each = _batch_writer(results_dir, lambda b: search_plans.images_top(fulltext.query_lexemes(b), image_vectors))
+    each = _batch_writer(results_dir, lambda b: search_plans.images_top(fulltext.query_lexemes(b), image_postings))
     writer = _source(spark, source, SEARCH_LOG_SCHEMA, max_files).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint)
     return _run(writer, available_now)
