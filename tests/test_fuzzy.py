@@ -69,3 +69,16 @@ def test_long_terms_are_excluded(spark):
     weights = index.tf_idf(postings)
     got = fuzzy.fuzzy_match(_terms(spark, [long_word, "a" * 255]), weights, 2).count()
     assert got == 0
+
+
+@pytest.mark.parametrize("penalty", [0.1, 0.8, 0.001])
+def test_pruned_top_equals_full_scoring(spark, sf001, penalty):
+    from weft.plans import search
+
+    terms = search.query_terms(spark, sf001)
+    weights = search._weights(spark, sf001)
+    full = fuzzy.search_fuzzy(terms, weights, 2, penalty, 10, prune=False)
+    pruned = fuzzy.search_fuzzy(terms, weights, 2, penalty, 10, prune=True, long_list=2)
+    a = {(r.query_id, r.rank): (r.doc_url, round(r.total_score, 9)) for r in full.collect()}
+    b = {(r.query_id, r.rank): (r.doc_url, round(r.total_score, 9)) for r in pruned.collect()}
+    assert a and a == b

@@ -180,6 +180,14 @@ def ranked_top(lexemes: DataFrame, postings: DataFrame, id_cols: Sequence[str],
     from weft.operators.fuzzy import top_k
 
     by_query, keys = _query_keys(lexemes)
-    scored = rank_matches(match_keys(keys, postings, id_cols))
+    # One lexeme: the rank grows strictly with the number of positions, so the best texts are
+    # those with the most positions; a per-lexeme top-k replaces scoring every match.
+    single = keys.where(F.size("lexemes") == 1).select("qkey", F.col("lexemes")[0].alias("lexeme"))
+    counts = postings.select(*id_cols, "lexeme", F.size("positions").alias("n"), F.array("positions").alias("positions"))
+    top_single = single.join(counts, "lexeme")
+    top_single = top_k(top_single, "qkey", "n", limit, *tie_breakers).drop("rank")
+    top_single = rank_matches(top_single.select("qkey", *id_cols, "positions"))
+    several = rank_matches(match_keys(keys.where(F.size("lexemes") > 1), postings, id_cols))
+    scored = top_single.unionByName(several)
     best = top_k(scored.select("qkey", *id_cols, "score"), "qkey", "score", limit, *tie_breakers)
     return by_query.join(best, "qkey").drop("qkey").withColumn("rank", F.col("rank").cast("int"))
