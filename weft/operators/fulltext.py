@@ -27,6 +27,7 @@ from weft.functions.text import (
     fulltext_tokens,
     has_digit,
 )
+from weft.session import stable
 
 
 def _not_stop(word):
@@ -128,10 +129,13 @@ def query_lexemes(queries: DataFrame, dictionary: DataFrame | None = None) -> Da
 
 
 def _query_keys(lexemes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(query_id -> qkey) for queries with lexemes, and the distinct ``qkey, lexemes``."""
-    keyed = lexemes.where(F.size("lexemes") > 0).select(
+    """(query_id -> qkey) for queries with lexemes, and the distinct ``qkey, lexemes``.
+
+    The keyed log feeds several branches, so it is materialised once (it grows with the log
+    only)."""
+    keyed = stable(lexemes.where(F.size("lexemes") > 0).select(
         "query_id", F.array_join("lexemes", " ").alias("qkey"), "lexemes"
-    )
+    ))
     return keyed.select("query_id", "qkey"), keyed.select("qkey", "lexemes").distinct()
 
 

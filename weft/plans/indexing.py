@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import analysis, index
-from weft.session import run_dir
+from weft.session import run_dir, stable
 from weft.sources import tables as t
 
 
@@ -65,13 +65,13 @@ def corpus_size(spark: SparkSession, tables: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF weights of the merged index."""
-    return index.tf_idf(index.index_merge(t.postings(spark, tables)))
+    return index.tf_idf(stable(index.index_merge(t.postings(spark, tables))))
 
 
 def tf_idf_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Fresh weights upserted into the stored weights, with the kind of change per key; the
     result is written as a new snapshot, never over ``weight_rows``."""
-    new = index.tf_idf(index.index_merge(t.postings(spark, tables)))
+    new = index.tf_idf(stable(index.index_merge(t.postings(spark, tables))))
     result = index.tf_idf_upsert(new, t.weight_rows(spark, tables))
     path = run_dir(spark, "tf_idf_upsert") + "/weights"
     result.write.parquet(path)
@@ -81,7 +81,8 @@ def tf_idf_upsert(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Merge partial indexes, recompute every weight and upsert into the stored weights; the
     refreshed weights are written as a new snapshot."""
-    result = index.refresh_weights(t.postings(spark, tables), t.weight_rows(spark, tables))
+    new = index.tf_idf(stable(index.index_merge(t.postings(spark, tables))))
+    result = index.tf_idf_upsert(new, t.weight_rows(spark, tables)).drop("change")
     path = run_dir(spark, "refresh_weights") + "/weights"
     result.write.parquet(path)
     return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import analysis, fulltext, fuzzy, index
+from weft.session import stable
 from weft.sources import tables as t
 
 # Penalty per edit of the typo-tolerant search: the stored routine's default and the value the
@@ -23,8 +24,14 @@ MAX_DISTANCE = 2
 RESULTS_PER_QUERY = 10
 
 
+def weights_of(postings: DataFrame) -> DataFrame:
+    """Materialised TF-IDF weights of partial indexes (merged first); several branches of a
+    search read them."""
+    return stable(index.tf_idf(stable(index.index_merge(postings))))
+
+
 def _weights(spark: SparkSession, tables: str) -> DataFrame:
-    return index.tf_idf(index.index_merge(t.postings(spark, tables)))
+    return weights_of(t.postings(spark, tables))
 
 
 def query_terms(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,13 +105,13 @@ def document_postings(docs: DataFrame) -> DataFrame:
 
 def fulltext_match(spark: SparkSession, tables: str) -> DataFrame:
     """``query_id, url`` for every logged query and document holding all its lexemes."""
-    return fulltext.fulltext_matches(_lexemes(spark, tables), document_postings(t.doc_store(spark, tables)),
+    return fulltext.fulltext_matches(_lexemes(spark, tables), stable(document_postings(t.doc_store(spark, tables))),
                                      ["url"], ranked=False)
 
 
 def fulltext_rank(spark: SparkSession, tables: str) -> DataFrame:
     """``query_id, url, score`` of every full-text match."""
-    return fulltext.fulltext_matches(_lexemes(spark, tables), document_postings(t.doc_store(spark, tables)),
+    return fulltext.fulltext_matches(_lexemes(spark, tables), stable(document_postings(t.doc_store(spark, tables))),
                                      ["url"], ranked=True)
 
 
@@ -124,8 +131,8 @@ class SearchIndex:
     @staticmethod
     def build(postings: DataFrame, docs: DataFrame) -> "SearchIndex":
         return SearchIndex(
-            weights=index.tf_idf(index.index_merge(postings)).select("document_url", "term", "tf_idf"),
-            postings=document_postings(docs),
+            weights=weights_of(postings).select("document_url", "term", "tf_idf"),
+            postings=stable(document_postings(docs)),
             snippets=_snippets(docs),
         )
 
@@ -150,7 +157,7 @@ def fulltext_top(lexemes: DataFrame, postings: DataFrame, snippets: DataFrame,
 def search_fulltext(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten all-words matches per logged query, with a 50-character snippet."""
     docs = t.doc_store(spark, tables)
-    return fulltext_top(_lexemes(spark, tables), document_postings(docs), _snippets(docs))
+    return fulltext_top(_lexemes(spark, tables), stable(document_postings(docs)), _snippets(docs))
 
 
 def image_index(images: DataFrame) -> DataFrame:
@@ -178,7 +185,7 @@ def images_top(lexemes: DataFrame, postings: DataFrame, limit: int = RESULTS_PER
 
 def search_images(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten stored images per logged query: ``query_id, rank, doc_url, image_url, score``."""
-    return images_top(_lexemes(spark, tables), image_postings(t.image_records(spark, tables)))
+    return images_top(_lexemes(spark, tables), stable(image_postings(t.image_records(spark, tables))))
 
 
 def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:

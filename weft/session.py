@@ -92,3 +92,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def stable(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan (merged postings,
+    weights, the full-text index), so it is computed once instead of once per branch, and a
+    lost executor re-reads it instead of recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
