@@ -90,6 +90,9 @@ def test_integrity_finds_planted_violations(spark):
 
 
 ORACLES = [
+    (indexing.corpus_clean, indexing.CORPUS_CLEAN_SQL),
+    (indexing.corpus_tokens, indexing.CORPUS_TOKENS_SQL),
+    (indexing.stopword_filter, indexing.STOPWORD_FILTER_SQL),
     (indexing.index_merge, indexing.INDEX_MERGE_SQL),
     (indexing.document_lengths, indexing.DOCUMENT_LENGTHS_SQL),
     (indexing.document_frequency, indexing.DOCUMENT_FREQUENCY_SQL),

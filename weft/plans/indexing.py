@@ -200,3 +200,21 @@ UNION ALL SELECT 'image_records', 'duplicate_key',
 UNION ALL SELECT 'image_records', 'null_key',
        (SELECT count(*) FROM image_records WHERE image_url IS NULL OR document_url IS NULL)
 """
+
+CORPUS_CLEAN_SQL = r"""
+SELECT url,
+       regexp_replace(lower(translate(coalesce(content, ''), 'İΣ', 'iσ')),
+                      '[^\p{L}\p{N}\p{Z}\t\n\x0B\f\r\x{85}]', '', 'g') AS clean
+FROM doc_store
+"""
+
+CORPUS_TOKENS_SQL = r"""
+SELECT url, CAST(generate_subscripts(words, 1) - 1 AS INTEGER) AS position, unnest(words) AS word
+FROM (SELECT url, regexp_extract_all(clean, '[^\p{Z}\t\n\x0B\f\r\x{85}]+') AS words
+      FROM (""" + CORPUS_CLEAN_SQL + """))
+"""
+
+STOPWORD_FILTER_SQL = """
+SELECT url, position, word FROM (""" + CORPUS_TOKENS_SQL + """)
+WHERE word NOT IN ('the', 'and', 'is', 'in', 'to', 'a')
+"""
