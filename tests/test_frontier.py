@@ -82,3 +82,34 @@ def test_crawl_over_fetches(spark, sf001):
     assert rows and len({r.url for r in rows}) == len(rows)
     assert sorted(r.visit_rank for r in rows) == list(range(1, len(rows) + 1))
     assert res.where(F.col("depth") == 0).count() == 9  # ten seeds, one repeated
+
+
+def test_crawl_equals_sequential_crawl_over_fetches(spark, sf001):
+    import duckdb
+
+    from weft.functions.html import extract_page
+
+    con = duckdb.connect()
+    seeds = con.execute(f"select url from '{sf001}/crawl_seeds.parquet' order by seed_id").fetchall()
+    rows = con.execute(f"select url, fetch_id, fetched_at, html from '{sf001}/fetch_log.parquet'").fetchall()
+    latest = {}
+    for url, fid, at, html in rows:
+        if url not in latest or (at, fid) > latest[url][0]:
+            latest[url] = ((at, fid), html)
+    order, seen, queue = [], set(), collections.deque()
+    for (u,) in seeds:
+        if u not in seen:
+            seen.add(u)
+            order.append((u, 0))
+            queue.append((u, 0))
+    while queue and len(order) < 1010:
+        u, d = queue.popleft()
+        html = latest[u][1] if u in latest else None
+        for v in extract_page(u, html)[1]:
+            if v not in seen:
+                seen.add(v)
+                order.append((v, d + 1))
+                queue.append((v, d + 1))
+    want = sorted((u, d, i + 1, u in latest) for i, (u, d) in enumerate(order[:1010]))
+    got = sorted((r.url, r.depth, r.visit_rank, r.fetched) for r in crawl.crawl_from_seeds(spark, sf001).collect())
+    assert got == want

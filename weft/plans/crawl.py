@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import extract, frontier
-from weft.session import run_dir
+from weft.session import run_dir, stable
 from weft.sources import entries as entry_io
 from weft.sources import tables as t
 
@@ -80,23 +80,33 @@ def crawl(spark: SparkSession, seeds: DataFrame, fetches: DataFrame, budget: int
           state_dir: str) -> DataFrame:
     """Crawl from ``seeds`` over stored fetches: a URL's links are those of its latest fetch.
 
-    Only the pages of each level are parsed. Every visited URL gets one entry (an empty one
-    when it was never fetched), appended to ``state_dir/entries`` as JSON records. Returns
+    The latest fetch id of every URL is computed once from the narrow columns (no HTML is read
+    for it) and materialised; each level then reads the HTML of its own URLs only, through
+    broadcast joins bounded by the budget. Every visited URL gets one entry (an empty one when
+    it was never fetched), appended to ``state_dir/entries`` as JSON records. Returns
     ``url, depth, visit_rank, fetched``.
     """
-    latest = extract.latest_versions(fetches.select("url", "fetch_id", "fetched_at", "status", "html"))
+    latest_ids = stable(
+        fetches.groupBy("url").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+    )
+    bounded = budget is not None and budget <= frontier.BROADCAST_LEVEL_LIMIT
+
+    def pages_of(urls: DataFrame) -> DataFrame:
+        wanted = latest_ids.join(F.broadcast(urls) if bounded else urls, "url").select("fetch_id")
+        html = fetches.select("fetch_id", "url", "html").join(
+            F.broadcast(wanted) if bounded else wanted, "fetch_id")
+        return urls.join(html.select("url", "html"), "url", "left")
 
     def out_links(level: DataFrame) -> DataFrame:
-        pages = latest.join(F.broadcast(level), "url").select("url", "html")
-        return extract.page_links(extract.page_entries(pages, key=None).withColumn("k", F.lit(0)), "k").select(
+        entries = extract.page_entries(pages_of(level.select("url")), key=None)
+        return extract.page_links(entries.withColumn("k", F.lit(0)), "k").select(
             F.col("url").alias("from_url"), F.col("link").alias("to_url"), F.col("ordinal").cast("long").alias("lorder")
         )
 
     visits = frontier.breadth_first(spark, seeds, out_links, budget, state_dir)
-    pages = visits.join(latest.select("url", "html"), "url", "left")
-    entries = extract.page_entries(pages.select("url", "html"), key=None)
+    entries = extract.page_entries(pages_of(visits.select("url")), key=None)
     entry_io.append_entries(entries, state_dir + "/entries")
-    flags = fetches.select("url").distinct().withColumn("fetched", F.lit(True))
+    flags = latest_ids.select("url", F.lit(True).alias("fetched"))
     return visits.join(flags, "url", "left").select(
         "url", "depth", "visit_rank", F.coalesce("fetched", F.lit(False)).alias("fetched")
     )
