@@ -88,3 +88,35 @@ def test_entries_round_trip(spark, sf001, scratch):
     assert back.count() == entries.count() > 0
     assert back.exceptAll(entries).count() == 0
     assert back.where(F.col("text").rlike("[^\\x00-\\x7f]")).count() > 0
+
+
+def test_text_and_links_match_a_regex_reading(sf001):
+    """On well-formed raw-text elements, visible text equals splitting on tags outside script,
+    style, comments, pre, code and noscript; anchors equal a regex scan outside comments and
+    raw-text elements."""
+    import html as html_lib
+    import re
+
+    import duckdb
+
+    from weft.functions.html import strip_ws, unescape_attribute
+
+    skip = re.compile(r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|"
+                      r"<pre\b.*?</pre\s*>|<code\b.*?</code\s*>|<noscript\b.*?</noscript\s*>|<[^>]*>")
+    drop = re.compile(r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<noscript\b.*?</noscript\s*>")
+    anchor = re.compile(r"""(?is)<a\s[^>]*?\bhref\s*=\s*("([^"]*)"|'([^']*)'|([^\s>]+))""")
+    rows = duckdb.connect().execute(
+        f"select url, html from '{sf001}/fetch_log.parquet' where html is not null").fetchall()
+    assert rows
+    for url, page in rows:
+        text, links, _ = extract_page(url, page)
+        pieces = (strip_ws(html_lib.unescape(p)) for p in skip.split(page))
+        assert text == "".join(p + " " for p in pieces if p), url
+        base = parse(url)
+        want = []
+        for m in anchor.finditer(drop.sub(" ", page)):
+            value = next(g for g in m.groups()[1:] if g is not None)
+            value = strip_ws(unescape_attribute(value))
+            if value not in ("", "#") and (link := resolve_http_link(base, value)):
+                want.append(link)
+        assert links == want, url
