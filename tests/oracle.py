@@ -20,7 +20,9 @@ def duck(tables_dir):
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 5)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from weft.operators import analysis, index, integrity
-from weft.plans import crawl, extraction, indexing
+from weft.plans import crawl, extraction, indexing, loading
 
 GOLDEN_DOCS = [("d1", "The cat and the cat, dog."), ("d2", "A dog is in fog"), ("d3", "Cot!"),
                ("d4", "bird bird bird dog"), ("d5", "The and a")]
@@ -106,6 +106,9 @@ ORACLES = [
     (crawl.frontier_admit, crawl.FRONTIER_ADMIT_SQL),
     (crawl.frontier_take, crawl.FRONTIER_TAKE_SQL),
     (crawl.link_graph_merge, crawl.LINK_GRAPH_MERGE_SQL),
+    (loading.entries_read, loading.ENTRIES_READ_SQL),
+    (loading.links_load, loading.LINKS_LOAD_SQL),
+    (loading.images_load, loading.IMAGES_LOAD_SQL),
 ]
 
 
@@ -121,3 +124,13 @@ def test_against_reference_sql(spark, data_root, job, sql, which):
 def test_postings_load_layout(spark, sf001):
     df = indexing.postings_load(spark, sf001)
     assert_same(df, duck(sf001), indexing.POSTINGS_LOAD_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_documents_load_against_reference_sql(spark, data_root, which):
+    import os
+
+    tables = os.path.join(data_root, which)
+    df = loading.documents_load(spark, tables)
+    assert_same(df, duck(tables), loading.DOCUMENTS_LOAD_WITHOUT_TIME_SQL, ["id", "url", "title", "content"])
+    assert df.select("created_at").distinct().count() == 1

@@ -169,3 +169,75 @@ def entry_postings(spark: SparkSession, tables: str) -> DataFrame:
 def index_entry_queue(spark: SparkSession, tables: str) -> DataFrame:
     """Load the whole queue into a fresh store and report what each table gained."""
     return _load_all(spark, tables, "index_entry_queue").gains()
+
+
+# Reference SQL over the stored tables (registered as views under their own names). It decodes
+# the queue with the SQL engine's own JSON functions, independently of the job's decoder.
+_QUEUE_CHECKED_SQL = """
+msgs AS (SELECT DISTINCT ON (msg_id) msg_id, enqueued_at, payload FROM entry_queue),
+typed AS (
+  SELECT msg_id, enqueued_at, j, json_type(j) AS kind
+  FROM (SELECT msg_id, enqueued_at, CASE WHEN json_valid(payload) THEN payload END AS j FROM msgs)
+),
+checked AS (
+  SELECT *,
+    coalesce(kind = 'OBJECT'
+    AND json_type(j, '$.url') = 'VARCHAR' AND json_extract_string(j, '$.url') <> ''
+    AND coalesce(json_type(j, '$.text'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND (coalesce(json_type(j, '$.outLinks'), 'NULL') = 'NULL'
+         OR (json_type(j, '$.outLinks') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(j, '$.outLinks[*]'),
+                   lambda x: json_type(x) = 'VARCHAR')), true)))
+    AND (coalesce(json_type(j, '$.imageLinks'), 'NULL') = 'NULL'
+         OR (json_type(j, '$.imageLinks') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(j, '$.imageLinks[*]'),
+                   lambda x: json_type(x) = 'OBJECT'
+                   AND coalesce(json_type(x, '$.document_url'), 'VARCHAR') = 'VARCHAR'
+                   AND coalesce(json_type(x, '$.alt_text'), 'VARCHAR') = 'VARCHAR'
+                   AND coalesce(json_type(x, '$.image_url'), 'VARCHAR') = 'VARCHAR'
+                   AND coalesce(json_type(x, '$.nearby_text'), 'VARCHAR') = 'VARCHAR')), true))),
+    false) AS ok
+  FROM typed
+)"""
+
+ENTRIES_READ_SQL = "WITH " + _QUEUE_CHECKED_SQL + """
+SELECT msg_id, enqueued_at, ok AS valid,
+       CASE WHEN ok THEN json_extract_string(j, '$.url') END AS url,
+       CASE WHEN ok THEN coalesce(json_extract_string(j, '$.text'), '') END AS text,
+       CASE WHEN ok THEN coalesce(json_extract_string(j, '$.outLinks[*]'), []) END AS "outLinks",
+       CASE WHEN ok THEN coalesce(list_transform(json_extract(j, '$.imageLinks[*]'), lambda x: {
+           'document_url': coalesce(json_extract_string(x, '$.document_url'), ''),
+           'alt_text': coalesce(json_extract_string(x, '$.alt_text'), ''),
+           'image_url': coalesce(json_extract_string(x, '$.image_url'), ''),
+           'nearby_text': coalesce(json_extract_string(x, '$.nearby_text'), '')}), []) END AS "imageLinks"
+FROM checked
+"""
+
+LINKS_LOAD_SQL = """
+SELECT DISTINCT from_doc, to_doc FROM (
+  SELECT url AS from_doc, unnest("outLinks") AS to_doc FROM (""" + ENTRIES_READ_SQL + """) WHERE valid)
+"""
+
+IMAGES_LOAD_SQL = """
+WITH flat AS (
+  SELECT msg_id, generate_subscripts("imageLinks", 1) AS ordinal, unnest("imageLinks") AS img
+  FROM (""" + ENTRIES_READ_SQL + """) WHERE valid
+)
+SELECT img.image_url AS image_url, img.document_url AS document_url,
+       arg_min(img.alt_text, (msg_id, ordinal)) AS alt_text,
+       arg_min(img.nearby_text, (msg_id, ordinal)) AS nearby_text
+FROM flat
+WHERE NOT EXISTS (SELECT 1 FROM image_records r
+                  WHERE r.image_url = img.image_url AND r.document_url = img.document_url)
+GROUP BY img.image_url, img.document_url
+"""
+
+# Without the load time, which is the clock of the run.
+DOCUMENTS_LOAD_WITHOUT_TIME_SQL = """
+WITH first AS (
+  SELECT url, min(msg_id) AS msg_id, arg_min(text, msg_id) AS content
+  FROM (""" + ENTRIES_READ_SQL + """) WHERE valid GROUP BY url
+)
+SELECT (SELECT max(id) FROM doc_store) + msg_id AS id, url, '' AS title, content
+FROM first WHERE url NOT IN (SELECT url FROM doc_store)
+"""
