@@ -15,6 +15,25 @@ from weft.operators import analysis
 IMAGE_KEY = ["image_url", "document_url"]
 
 
+# Largest number of distinct new keys that is broadcast to probe the stored keys.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def not_yet_stored(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose key is not among ``stored``'s keys.
+
+    A micro-batch brings few keys while the store keeps growing, so when the batch's distinct
+    keys are few enough (counted first) they are broadcast to find which of them are stored
+    (the store is scanned, never shuffled), and the batch is anti-joined with that small set.
+    Larger inputs use a plain shuffled anti-join.
+    """
+    new_keys = new.select(*keys).distinct()
+    if new_keys.count() <= BROADCAST_KEYS_LIMIT:
+        present = stored.select(*keys).join(F.broadcast(new_keys), keys, "left_semi")
+        return new.join(present, keys, "left_anti")
+    return new.join(stored.select(*keys), keys, "left_anti")
+
+
 def first_entries(entries: DataFrame) -> DataFrame:
     """``url, msg_id, text``: per URL the valid entry with the lowest ``msg_id``."""
     valid = entries.where(F.col("valid"))
@@ -25,9 +44,7 @@ def first_entries(entries: DataFrame) -> DataFrame:
 def new_documents(entries: DataFrame, known_urls: DataFrame) -> DataFrame:
     """``url, msg_id, content``: first entries whose URL is not stored yet."""
     first = first_entries(entries)
-    return first.join(known_urls.select("url"), "url", "left_anti").select(
-        "url", "msg_id", F.col("text").alias("content")
-    )
+    return not_yet_stored(first, known_urls, ["url"]).select("url", "msg_id", F.col("text").alias("content"))
 
 
 def document_rows(new_docs: DataFrame, max_known_id: DataFrame, load_time) -> DataFrame:
@@ -70,7 +87,8 @@ def image_candidates(entries: DataFrame) -> DataFrame:
 
 
 def new_images(entries: DataFrame, known_keys: DataFrame) -> DataFrame:
-    return image_candidates(entries).join(known_keys.select(*IMAGE_KEY), IMAGE_KEY, "left_anti")
+    """First-arrival image candidates whose key is not stored yet."""
+    return not_yet_stored(image_candidates(entries), known_keys, IMAGE_KEY)
 
 
 def entry_postings(new_docs: DataFrame) -> DataFrame:

@@ -75,8 +75,7 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     decoded = entry_io.entries_read(queue).persist()
     try:
-        bad = entry_io.quarantine(queue).join(
-            store.before("quarantine", batch_id).select("msg_id"), "msg_id", "left_anti")
+        bad = loads.not_yet_stored(entry_io.quarantine(queue), store.before("quarantine", batch_id), ["msg_id"])
         store.write(bad, "quarantine", batch_id)
 
         earlier_docs = store.before("documents", batch_id)
@@ -94,8 +93,8 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
             index.postings_layout(loads.entry_postings(added_docs.select("url", "content"))),
             "postings", batch_id)
 
-        links = loads.link_pairs(decoded).join(
-            store.before("links", batch_id).select("from_doc", "to_doc"), ["from_doc", "to_doc"], "left_anti")
+        links = loads.not_yet_stored(loads.link_pairs(decoded), store.before("links", batch_id),
+                                     ["from_doc", "to_doc"])
         store.write(links, "links", batch_id)
 
         known_images = image_records.select(*loads.IMAGE_KEY).unionByName(
