@@ -43,11 +43,6 @@ def lexeme_dictionary(words: DataFrame) -> DataFrame:
     )
 
 
-def text_words(df: DataFrame, text_col: str) -> DataFrame:
-    """``word`` column of every token of a text column (first million characters)."""
-    return df.select(F.explode(fulltext_tokens(F.col(text_col))).alias("word"))
-
-
 def fulltext_stems(*texts: DataFrame) -> DataFrame:
     """The shared dictionary from each distinct token of the given ``text`` columns to its
     lexeme."""
