@@ -26,7 +26,7 @@ import re
 from html.entities import html5 as _HTML5_ENTITIES
 from html.parser import HTMLParser
 
-from weft.functions.urls import InvalidURL, URL, parse, resolve_http_link
+from weft.functions.urls import InvalidURL, parse, resolve_http_link
 
 # White space trimmed from text nodes and attribute values: Unicode white space.
 _WS = " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -438,10 +438,6 @@ def visible_text(node: Element) -> str:
     return "".join(out)
 
 
-def _host(base: URL) -> str:
-    return base.host
-
-
 def extract_page(url: str, html: str | None) -> tuple[str, list[str], list[dict]]:
     """``(text, links, images)`` of one page; images are dicts with ``document_url``,
     ``alt_text``, ``image_url`` and ``nearby_text``."""
@@ -472,7 +468,7 @@ def extract_page(url: str, html: str | None) -> tuple[str, list[str], list[dict]
         if image_url is None:
             continue
         images.append({
-            "document_url": _host(base),
+            "document_url": base.host,
             "alt_text": strip_ws(attrs.get("alt") or ""),
             "image_url": image_url,
             "nearby_text": strip_ws(visible_text(el.parent)) if el.parent is not None else "",
