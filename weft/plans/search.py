@@ -2,7 +2,7 @@
 
 Typo-tolerant search scores documents by TF-IDF weights of the merged ``index_postings``;
 full-text and image search match the lexemes of ``doc_store`` content and ``image_records``
-text. ``search`` routes every logged request the way the search service does.
+text. ``search`` answers every logged request, routing it by its full-text flag.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from weft.operators import analysis, fulltext, fuzzy, index
 from weft.session import stable
 from weft.sources import tables as t
 
-# Penalty per edit of the typo-tolerant search: the stored routine's default and the value the
-# search service passes.
-ROUTINE_PENALTY = 0.1
-SERVICE_PENALTY = 0.8
+# Penalty per edit of the typo-tolerant search: the default, and the one used when answering
+# the request log (which lets almost only exact matches score).
+DEFAULT_PENALTY = 0.1
+REQUEST_PENALTY = 0.8
 MAX_DISTANCE = 2
 RESULTS_PER_QUERY = 10
 
@@ -45,14 +45,14 @@ def fuzzy_match(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fuzzy_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """``query_id, document_url, score`` with the routine's penalty of 0.1 per edit."""
-    return fuzzy.fuzzy_scores(fuzzy_match(spark, tables), ROUTINE_PENALTY)
+    """``query_id, document_url, score`` with the default penalty of 0.1 per edit."""
+    return fuzzy.fuzzy_scores(fuzzy_match(spark, tables), DEFAULT_PENALTY)
 
 
 def search_fuzzy(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten documents per logged query by typo-tolerant TF-IDF (penalty 0.1)."""
     return fuzzy.search_fuzzy(query_terms(spark, tables), _weights(spark, tables),
-                              MAX_DISTANCE, ROUTINE_PENALTY, RESULTS_PER_QUERY)
+                              MAX_DISTANCE, DEFAULT_PENALTY, RESULTS_PER_QUERY)
 
 
 def _lexemes(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,7 +122,7 @@ def _snippets(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class SearchIndex:
-    """What the search service reads: TF-IDF weights, the full-text index and snippets."""
+    """What answering searches reads: TF-IDF weights, the full-text index and snippets."""
 
     weights: DataFrame  # document_url, term, tf_idf
     postings: DataFrame  # url, lexeme, positions
@@ -189,11 +189,11 @@ def search_images(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
-    """Answer search requests as the service does.
+    """Answer search requests.
 
     Missing ``q`` (null or '') gives one ``Missing query`` error row. A ``ts`` flag whose lower
     case is exactly ``true`` selects full-text search; anything else selects typo-tolerant
-    search with the service's penalty of 0.8 per edit.
+    search with a penalty of 0.8 per edit.
     """
     missing = F.col("q").isNull() | (F.col("q") == "")
     full = F.coalesce(F.lower(F.col("ts")) == "true", F.lit(False))
@@ -205,7 +205,7 @@ def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
     ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), idx.postings, idx.snippets)
     ft = ft.withColumn("error", F.lit(None).cast("string"))
     fz = fuzzy.search_fuzzy(analysis.query_terms(log.where(~missing & ~full)), idx.weights,
-                            MAX_DISTANCE, SERVICE_PENALTY, RESULTS_PER_QUERY)
+                            MAX_DISTANCE, REQUEST_PENALTY, RESULTS_PER_QUERY)
     fz = fz.select("query_id", "rank", "doc_url", F.col("total_score").alias("score"),
                    F.lit(None).cast("string").alias("snippet"), F.lit(None).cast("string").alias("error"))
     return errors.unionByName(ft).unionByName(fz)
