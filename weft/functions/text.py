@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as the indexer understands it: Unicode space separators (which include the
+# White space for the TF-IDF analyzer: Unicode space separators (which include the
 # no-break space) plus tab, line feed, vertical tab, form feed, carriage return and U+0085.
 WHITE_SPACE = r"\p{Z}\t\n\x0B\f\r\x{85}"
 

@@ -1,5 +1,5 @@
 """Link resolution with the semantics of Go's ``net/url`` (``Parse``, ``ResolveReference`` and
-``String``), which the crawler used to turn anchors into absolute URLs.
+``String``), which turns anchors into the absolute URLs the crawl tables hold.
 
 What this means for a link, beyond RFC 3986 reference resolution:
 

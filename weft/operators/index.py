@@ -1,6 +1,6 @@
 """Inverted-index maintenance and TF-IDF weights.
 
-Weights follow the stored-procedure definition: ``tf = count / document length``,
+Weights are ``tf = count / document length``,
 ``idf = log10(N / df)`` without smoothing, where document length, ``df`` and ``N`` all come
 from the postings themselves; values are computed in double and stored as 32-bit floats.
 """
