@@ -19,6 +19,18 @@ def test_frontier_stream_admits_once_across_restarts(spark, scratch):
     assert rows == [("a", 1), ("b", 2), ("c", 5)]
 
 
+def test_frontier_batch_replay_admits_nothing_twice(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1)
+    out = scratch + "/frontier"
+    first = spark.createDataFrame([(1, "p", "a", t0), (2, "p", "a", t0)], jobs.LINK_FINDS_SCHEMA)
+    second = spark.createDataFrame([(3, "p", "a", t0), (4, "q", "b", t0)], jobs.LINK_FINDS_SCHEMA)
+    jobs.admit_batch(first, 0, out)
+    jobs.admit_batch(second, 1, out)
+    jobs.admit_batch(second, 1, out)  # replayed
+    rows = sorted((r.url, r.first_seq, r.batch_id) for r in spark.read.parquet(out).collect())
+    assert rows == [("a", 1, 0), ("b", 4, 1)]
+
+
 def test_search_stream_equals_batch(spark, sf001, scratch):
     from weft.plans import search
     from weft.sources import tables as t

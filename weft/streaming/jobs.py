@@ -4,10 +4,10 @@ Sources are folders of Parquet files that arrive over time (a crawler or a messa
 drops them); files are taken oldest first, ``max_files`` per micro-batch. Every job keeps its
 progress in a checkpoint folder, so a restart resumes after the last committed batch:
 
-* frontier admission keeps the set of admitted URLs as streaming state (RocksDB at scale) and
-  emits a URL the first time it is seen; the Parquet sink commits each batch exactly once;
-* indexing, search and image search run a batch job per micro-batch (``foreachBatch``) that
-  overwrites only its own ``batch_id`` partitions, so a replayed batch writes nothing twice;
+* frontier admission, indexing, search and image search run a batch job per micro-batch
+  (``foreachBatch``) that overwrites only its own ``batch_id`` partitions and compares only with
+  earlier batches, so a replayed batch writes nothing twice; the admitted-URL table is the
+  frontier's durable state;
 * extraction parses pages inside the stream and appends JSON entries through the file sink.
 
 ``available_now`` runs until the files present at start are consumed, then stops; otherwise the
@@ -16,14 +16,11 @@ query keeps running and the caller manages it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from weft.operators import extract
+from weft.operators.loads import not_yet_stored
 from weft.plans import search as search_plans
 from weft.plans.loading import IndexStore, index_batch
 from weft.session import ship_package
@@ -50,35 +47,37 @@ def _run(writer, available_now: bool):
     return query
 
 
-def _admit_first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a URL once: on its first batch, with the row of smallest ``seq``."""
-    best = None
-    for pdf in batches:
-        i = pdf["seq"].idxmin()
-        row = pdf.loc[i]
-        if best is None or row["seq"] < best["seq"]:
-            best = row
-    if state.exists or best is None:
-        return
-    state.update((int(best["seq"]),))
-    yield pd.DataFrame({"url": [key[0]], "first_seq": [int(best["seq"])],
-                        "first_found_at": [best["found_at"]]})
-
-
-def admit_stream(links: DataFrame) -> DataFrame:
-    """Streaming frontier: ``url, first_seq, first_found_at`` for each target URL, once."""
-    rows = links.select(F.col("to_url").alias("url"), "seq", "found_at")
-    return rows.groupBy("url").applyInPandasWithState(
-        _admit_first, FRONTIER_SCHEMA, "first_seq long", "append", GroupStateTimeout.NoTimeout,
-    )
+def admit_batch(links: DataFrame, batch_id: int, frontier_dir: str) -> None:
+    """Admit one micro-batch of discovered links (``link_finds`` rows) into the frontier table.
+
+    The first row of each target URL in the batch (smallest ``seq``) is found with a grouped
+    ``min_by``, aggregated on each partition before the shuffle so a hub URL does not gather its
+    rows in one task. URLs admitted by earlier batches are dropped, and the result overwrites
+    only this batch's partition, so a replayed batch admits the same URLs again, once.
+    """
+    spark = links.sparkSession
+    firsts = links.groupBy(F.col("to_url").alias("url")).agg(
+        F.min_by(F.struct("seq", "found_at"), F.col("seq")).alias("f")
+    ).select("url", F.col("f.seq").alias("first_seq"), F.col("f.found_at").alias("first_found_at"))
+    try:
+        stored = spark.read.schema(FRONTIER_SCHEMA + ", batch_id long").parquet(frontier_dir)
+    except Exception as err:  # nothing admitted yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        stored = spark.createDataFrame([], FRONTIER_SCHEMA + ", batch_id long")
+    new = not_yet_stored(firsts, stored.where(F.col("batch_id") < batch_id), ["url"])
+    (new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(frontier_dir))
 
 
 def run_frontier_stream(spark: SparkSession, source: str, frontier_dir: str, checkpoint: str,
                         max_files: int = 1, available_now: bool = True):
-    """Admit discovered links (``link_finds`` rows) into a frontier table, exactly once."""
-    admitted = admit_stream(_source(spark, source, LINK_FINDS_SCHEMA, max_files))
-    writer = admitted.writeStream.format("parquet").option("path", frontier_dir).option(
-        "checkpointLocation", checkpoint).outputMode("append")
+    """Admit discovered links (``link_finds`` rows, arriving in ``seq`` order) into a frontier
+    table ``url, first_seq, first_found_at, batch_id``; each URL is admitted once."""
+    writer = _source(spark, source, LINK_FINDS_SCHEMA, max_files).writeStream.foreachBatch(
+        lambda batch, batch_id: admit_batch(batch, batch_id, frontier_dir)
+    ).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
