@@ -75,13 +75,15 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     decoded = entry_io.entries_read(queue).persist()
     try:
-        bad = loads.not_yet_stored(entry_io.quarantine(queue), store.before("quarantine", batch_id), ["msg_id"])
+        bounds = loads.batch_bounds(decoded)
+        bad = loads.not_yet_stored(entry_io.quarantine(queue), store.before("quarantine", batch_id), ["msg_id"],
+                                   bounds["quarantine"])
         store.write(bad, "quarantine", batch_id)
 
         earlier_docs = store.before("documents", batch_id)
         known_urls = doc_store.select("url").unionByName(earlier_docs.select("url"))
         max_id = doc_store.select("id").unionByName(earlier_docs.select("id")).agg(F.max("id").alias("max_id"))
-        new_docs = loads.new_documents(decoded, known_urls)
+        new_docs = loads.new_documents(decoded, known_urls, bounds["documents"])
         store.write(loads.document_rows(new_docs, max_id, F.lit(load_time)), "documents", batch_id)
         added_docs = store.read("documents").where(F.col("batch_id") == batch_id)
 
@@ -94,12 +96,12 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
             "postings", batch_id)
 
         links = loads.not_yet_stored(loads.link_pairs(decoded), store.before("links", batch_id),
-                                     ["from_doc", "to_doc"])
+                                     ["from_doc", "to_doc"], bounds["links"])
         store.write(links, "links", batch_id)
 
         known_images = image_records.select(*loads.IMAGE_KEY).unionByName(
             store.before("images", batch_id).select(*loads.IMAGE_KEY))
-        images = loads.new_images(decoded, known_images).drop("msg_id")
+        images = loads.new_images(decoded, known_images, bounds["images"]).drop("msg_id")
         store.write(images, "images", batch_id)
         added_images = store.read("images").where(F.col("batch_id") == batch_id)
         store.write(

@@ -65,7 +65,7 @@ def admit_batch(links: DataFrame, batch_id: int, frontier_dir: str) -> None:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         stored = spark.createDataFrame([], FRONTIER_SCHEMA + ", batch_id long")
-    new = not_yet_stored(firsts, stored.where(F.col("batch_id") < batch_id), ["url"])
+    new = not_yet_stored(firsts, stored.where(F.col("batch_id") < batch_id), ["url"], links.count())
     (new.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(frontier_dir))
