@@ -1,5 +1,7 @@
 import collections
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from weft.operators import frontier
@@ -113,3 +115,41 @@ def test_crawl_equals_sequential_crawl_over_fetches(spark, sf001):
     want = sorted((u, d, i + 1, u in latest) for i, (u, d) in enumerate(order[:1010]))
     got = sorted((r.url, r.depth, r.visit_rank, r.fetched) for r in crawl.crawl_from_seeds(spark, sf001).collect())
     assert got == want
+
+
+def _fifo(seeds, edges, budget):
+    out = collections.defaultdict(list)
+    for seq, f, t in sorted(edges):
+        out[f].append(t)
+    order, seen, queue = [], set(), collections.deque()
+    for u in seeds:
+        if u not in seen:
+            seen.add(u)
+            order.append((u, 0))
+            queue.append((u, 0))
+    while queue:
+        u, d = queue.popleft()
+        for v in out[u]:
+            if v not in seen:
+                seen.add(v)
+                order.append((v, d + 1))
+                queue.append((v, d + 1))
+    return [(u, d, i + 1) for i, (u, d) in enumerate(order[:budget])]
+
+
+nodes = st.sampled_from(list("abcdefghij"))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(nodes, nodes), min_size=0, max_size=25),
+       st.lists(nodes, min_size=1, max_size=4), st.integers(min_value=1, max_value=12))
+def test_reach_equals_fifo_on_random_graphs(spark, pairs, seeds, budget):
+    import tempfile
+
+    edges = [(i, f, t) for i, (f, t) in enumerate(pairs)]
+    edf = spark.createDataFrame(edges, "seq long, from_url string, to_url string") if edges else \
+        spark.createDataFrame([], "seq long, from_url string, to_url string")
+    sdf = spark.createDataFrame([(u, i + 1) for i, u in enumerate(seeds)], "url string, seed_pos long")
+    got = sorted((r.url, r.depth, r.visit_rank)
+                 for r in crawl.reach_over_links(spark, sdf, edf, budget, tempfile.mkdtemp(prefix="weft-bfs-")).collect())
+    assert got == sorted(_fifo(seeds, edges, budget))
