@@ -73,11 +73,11 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
                 image_records: DataFrame, load_time: dt.datetime | None = None) -> None:
     """Load one batch of queued messages ``(msg_id, enqueued_at, payload)`` into the store."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    decoded = entry_io.entries_read(queue).persist()
+    decoded = entry_io.entries_read(queue, keep_payload=True).persist()
     try:
         bounds = loads.batch_bounds(decoded)
-        bad = loads.not_yet_stored(entry_io.quarantine(queue), store.before("quarantine", batch_id), ["msg_id"],
-                                   bounds["quarantine"])
+        bad = loads.not_yet_stored(decoded.where(~F.col("valid")).select("msg_id", "payload"),
+                                   store.before("quarantine", batch_id), ["msg_id"], bounds["quarantine"])
         store.write(bad, "quarantine", batch_id)
 
         earlier_docs = store.before("documents", batch_id)

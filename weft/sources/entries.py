@@ -102,12 +102,14 @@ def decode_payload(payload: Column) -> Column:
     )
 
 
-def entries_read(queue: DataFrame) -> DataFrame:
+def entries_read(queue: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One row per distinct ``msg_id`` (replays count once): ``msg_id, enqueued_at, valid,
-    url, text, outLinks, imageLinks``; invalid messages carry nulls."""
+    url, text, outLinks, imageLinks`` (and ``payload`` when asked); invalid messages carry
+    nulls."""
     distinct = queue.dropDuplicates(["msg_id"])
-    return distinct.select("msg_id", "enqueued_at", decode_payload(F.col("payload")).alias("e")).select(
-        "msg_id", "enqueued_at", "e.valid", "e.url", "e.text", "e.outLinks", "e.imageLinks"
+    extra = ["payload"] if keep_payload else []
+    return distinct.select("msg_id", "enqueued_at", *extra, decode_payload(F.col("payload")).alias("e")).select(
+        "msg_id", "enqueued_at", "e.valid", "e.url", "e.text", "e.outLinks", "e.imageLinks", *extra
     )
 
 
