@@ -82,3 +82,41 @@ def test_pruned_top_equals_full_scoring(spark, sf001, penalty):
     a = {(r.query_id, r.rank): (r.doc_url, round(r.total_score, 9)) for r in full.collect()}
     b = {(r.query_id, r.rank): (r.doc_url, round(r.total_score, 9)) for r in pruned.collect()}
     assert a and a == b
+
+
+@st.composite
+def _near_vocabularies(draw):
+    """Two vocabularies of long words built from shared base words, each copy changed by up to
+    three random edits, so many pairs lie within two edits."""
+    alphabet = "abø"
+    base = draw(st.lists(st.text(alphabet=alphabet, min_size=9, max_size=24), min_size=1, max_size=4))
+
+    def variants():
+        out = set()
+        for w in base:
+            for _ in range(draw(st.integers(min_value=1, max_value=4))):
+                chars = list(w)
+                for _ in range(draw(st.integers(min_value=0, max_value=3))):
+                    pos = draw(st.integers(min_value=0, max_value=max(len(chars) - 1, 0)))
+                    op = draw(st.sampled_from(["ins", "del", "sub"]))
+                    if op == "ins":
+                        chars.insert(pos, draw(st.sampled_from(alphabet)))
+                    elif chars and op == "del":
+                        chars.pop(pos)
+                    elif chars:
+                        chars[pos] = draw(st.sampled_from(alphabet))
+                out.add("".join(chars))
+        return sorted(out)
+
+    return variants(), variants()
+
+
+@settings(max_examples=10, deadline=None)
+@given(_near_vocabularies())
+def test_segment_join_equals_all_pairs_for_long_terms(spark, vocabularies):
+    q, t = vocabularies
+    qdf = spark.createDataFrame([(x,) for x in q], "query_term string")
+    tdf = spark.createDataFrame([(x,) for x in t], "term string")
+    got = {(r.query_term, r.term, r.distance) for r in fuzzy.term_pairs(qdf, tdf, 2).collect()}
+    want = _naive_pairs(q, t, 2)
+    assert got == want
