@@ -153,3 +153,18 @@ def test_reach_equals_fifo_on_random_graphs(spark, pairs, seeds, budget):
     got = sorted((r.url, r.depth, r.visit_rank)
                  for r in crawl.reach_over_links(spark, sdf, edf, budget, tempfile.mkdtemp(prefix="weft-bfs-")).collect())
     assert got == sorted(_fifo(seeds, edges, budget))
+
+
+def test_resumed_crawl_publishes_each_url_once(spark, sf001, scratch):
+    from weft.sources import entries as entry_io
+    from weft.sources import tables as t
+
+    seeds = t.first_seeds(t.crawl_seeds(spark, sf001))
+    fetches = t.fetch_log(spark, sf001)
+    state = scratch + "/crawl"
+    crawl.crawl(spark, seeds, fetches, 1010, state, max_levels=2).count()  # stopped after two levels
+    resumed = crawl.crawl(spark, seeds, fetches, 1010, state)
+    fresh = crawl.crawl(spark, seeds, fetches, 1010, scratch + "/fresh")
+    assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
+    published = entry_io.read_entries(spark, state + "/entries")
+    assert published.count() == published.select("url").distinct().count() == fresh.count()

@@ -59,13 +59,14 @@ def _rank_level(best: DataFrame, remaining: int | None) -> DataFrame:
 
 def breadth_first(spark: SparkSession, seeds: DataFrame,
                   out_links: Callable[[DataFrame], DataFrame],
-                  budget: int | None, state_dir: str) -> DataFrame:
+                  budget: int | None, state_dir: str, max_levels: int | None = None) -> DataFrame:
     """Visit URLs breadth-first from ``seeds`` (``url, seed_pos``).
 
     ``out_links(level)`` maps a level (``url``) to its links ``from_url, to_url, lorder``, where
     ``lorder`` orders a page's links. Each level is written to ``state_dir/level=<d>`` before the
-    next is computed; a run that finds levels already written resumes after the last one. The
-    result is ``url, depth, visit_rank`` for at most ``budget`` URLs.
+    next is computed; a run that finds levels already written resumes after the last one, and
+    ``max_levels`` stops a run after that many new levels (to be resumed later). The result is
+    ``url, depth, visit_rank`` for at most ``budget`` URLs, over the levels written so far.
     """
     levels_path = os.path.join(state_dir, "levels")
     schema = "url string, rank long, prank long, lorder long, depth int"
@@ -97,7 +98,11 @@ def breadth_first(spark: SparkSession, seeds: DataFrame,
     depth = stats[-1]["depth"]
     last_count = stats[-1]["count"]
 
+    computed = 0
     while last_count > 0 and (budget is None or visited_count < budget):
+        if max_levels is not None and computed >= max_levels:
+            break
+        computed += 1
         remaining = None if budget is None else budget - visited_count
         visited = read_levels().select("url")
         frontier = read_levels().where(F.col("depth") == depth).select("url", "rank")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators import extract, frontier
+from weft.operators import extract, frontier, loads
 from weft.session import run_dir, stable
 from weft.sources import entries as entry_io
 from weft.sources import tables as t
@@ -59,7 +59,7 @@ def _seeds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reach_over_links(spark: SparkSession, seeds: DataFrame, links: DataFrame, budget: int | None,
-                     state_dir: str) -> DataFrame:
+                     state_dir: str, max_levels: int | None = None) -> DataFrame:
     """Breadth-first reach over a link table ``from_url, to_url, seq``; a page's links are
     ordered by ``seq``."""
     edges = links.select("from_url", "to_url", F.col("seq").alias("lorder"))
@@ -67,7 +67,7 @@ def reach_over_links(spark: SparkSession, seeds: DataFrame, links: DataFrame, bu
     def out_links(level: DataFrame) -> DataFrame:
         return edges
 
-    return frontier.breadth_first(spark, seeds, out_links, budget, state_dir)
+    return frontier.breadth_first(spark, seeds, out_links, budget, state_dir, max_levels)
 
 
 def seed_reach(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,14 +77,15 @@ def seed_reach(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def crawl(spark: SparkSession, seeds: DataFrame, fetches: DataFrame, budget: int | None,
-          state_dir: str) -> DataFrame:
+          state_dir: str, max_levels: int | None = None) -> DataFrame:
     """Crawl from ``seeds`` over stored fetches: a URL's links are those of its latest fetch.
 
     The latest fetch id of every URL is computed once from the narrow columns (no HTML is read
     for it) and materialised; each level then reads the HTML of its own URLs only, through
-    broadcast joins bounded by the budget. Every visited URL gets one entry (an empty one when
-    it was never fetched), appended to ``state_dir/entries`` as JSON records. Returns
-    ``url, depth, visit_rank, fetched``.
+    broadcast joins bounded by the budget. Levels are kept in ``state_dir``: ``max_levels`` stops
+    this run early, and calling again with the same folder resumes without revisiting or skipping
+    URLs. Every visited URL gets one entry (an empty one when it was never fetched), appended
+    once to ``state_dir/entries`` as JSON records. Returns ``url, depth, visit_rank, fetched``.
     """
     latest_ids = stable(
         fetches.groupBy("url").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
@@ -103,9 +104,17 @@ def crawl(spark: SparkSession, seeds: DataFrame, fetches: DataFrame, budget: int
             F.col("url").alias("from_url"), F.col("link").alias("to_url"), F.col("ordinal").cast("long").alias("lorder")
         )
 
-    visits = frontier.breadth_first(spark, seeds, out_links, budget, state_dir)
-    entries = extract.page_entries(pages_of(visits.select("url")), key=None)
-    entry_io.append_entries(entries, state_dir + "/entries")
+    visits = frontier.breadth_first(spark, seeds, out_links, budget, state_dir, max_levels)
+    # A resumed crawl publishes only the URLs no earlier run of it has published.
+    entries_dir = state_dir + "/entries"
+    try:
+        published = entry_io.read_entries(spark, entries_dir).select("url")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        published = spark.createDataFrame([], "url string")
+    unpublished = loads.not_yet_stored(visits.select("url"), published, ["url"], budget)
+    entry_io.append_entries(extract.page_entries(pages_of(unpublished), key=None), entries_dir)
     flags = latest_ids.select("url", F.lit(True).alias("fetched"))
     return visits.join(flags, "url", "left").select(
         "url", "depth", "visit_rank", F.coalesce("fetched", F.lit(False)).alias("fetched")
