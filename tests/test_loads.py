@@ -74,3 +74,28 @@ def test_batches_equal_one_load(spark, sf001, scratch):
     pa = whole.read("postings").drop("batch_id")
     pb = split.read("postings").drop("batch_id")
     assert pa.exceptAll(pb).count() == 0 and pb.exceptAll(pa).count() == 0
+
+
+def test_store_keeps_vectors_of_new_documents_and_images(spark, sf001, scratch):
+    from weft.operators import fulltext
+    from weft.plans.loading import IndexStore, index_batch
+    from weft.plans.search import image_index
+    from weft.sources import tables as t
+
+    store = IndexStore(spark, scratch + "/store")
+    index_batch(store, t.entry_queue(spark, sf001), 0, t.doc_store(spark, sf001), t.image_records(spark, sf001))
+    docs = store.read("documents")
+    want_docs = fulltext.text_vectors(docs.select("url", F.col("content").alias("text")), ["url"], "text",
+                                      "content_vector")
+    got_docs = store.read("document_vectors").drop("batch_id")
+
+    def entries(df, col):
+        return df.withColumn(col, F.array_sort(F.map_entries(col)))
+
+    assert got_docs.count() == docs.count() > 0
+    assert entries(got_docs, "content_vector").exceptAll(entries(want_docs, "content_vector")).count() == 0
+    images = store.read("images").drop("batch_id")
+    got_images = store.read("image_vectors").drop("batch_id")
+    assert got_images.count() == images.count() > 0
+    want_images = image_index(images)
+    assert entries(got_images, "image_vector").exceptAll(entries(want_images, "image_vector")).count() == 0
