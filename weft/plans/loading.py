@@ -86,11 +86,6 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
         new_docs = loads.new_documents(decoded, known_urls, bounds["documents"])
         store.write(loads.document_rows(new_docs, max_id, F.lit(load_time)), "documents", batch_id)
         added_docs = store.read("documents").where(F.col("batch_id") == batch_id)
-
-        store.write(
-            fulltext.text_vectors(added_docs.select("url", F.col("content").alias("text")),
-                                  ["url"], "text", "content_vector"),
-            "document_vectors", batch_id)
         store.write(
             index.postings_layout(loads.entry_postings(added_docs.select("url", "content"))),
             "postings", batch_id)
@@ -104,11 +99,25 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
         images = loads.new_images(decoded, known_images, bounds["images"]).drop("msg_id")
         store.write(images, "images", batch_id)
         added_images = store.read("images").where(F.col("batch_id") == batch_id)
-        store.write(
-            fulltext.text_vectors(
-                added_images.select(*loads.IMAGE_KEY, image_search_text().alias("text")),
-                loads.IMAGE_KEY, "text", "image_vector"),
-            "image_vectors", batch_id)
+
+        # Vectors of the batch's new documents and images in one pass: one shared word
+        # dictionary and one stemming pass, then split into the two tables.
+        texts = added_docs.select(
+            F.lit("d").alias("kind"), F.col("url").alias("k1"), F.lit(None).cast("string").alias("k2"),
+            F.col("content").alias("text"),
+        ).unionByName(added_images.select(
+            F.lit("i").alias("kind"), F.col("image_url").alias("k1"), F.col("document_url").alias("k2"),
+            image_search_text().alias("text"),
+        ))
+        vectors = fulltext.text_vectors(texts, ["kind", "k1", "k2"], "text", "vector").persist()
+        try:
+            store.write(vectors.where(F.col("kind") == "d").select(
+                F.col("k1").alias("url"), F.col("vector").alias("content_vector")), "document_vectors", batch_id)
+            store.write(vectors.where(F.col("kind") == "i").select(
+                F.col("k1").alias("image_url"), F.col("k2").alias("document_url"),
+                F.col("vector").alias("image_vector")), "image_vectors", batch_id)
+        finally:
+            vectors.unpersist()
     finally:
         decoded.unpersist()
 
