@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
@@ -134,3 +136,42 @@ def test_documents_load_against_reference_sql(spark, data_root, which):
     df = loading.documents_load(spark, tables)
     assert_same(df, duck(tables), loading.DOCUMENTS_LOAD_WITHOUT_TIME_SQL, ["id", "url", "title", "content"])
     assert df.select("created_at").distinct().count() == 1
+
+
+def _python_weights(docs):
+    import math
+    import re
+
+    from weft.functions.porter import porter_stem
+
+    counts = {}
+    for url, text in docs:
+        clean = re.sub(r"[^\w\s]|_", "", (text or "").lower())
+        for word in clean.split():
+            if word in ("the", "and", "is", "in", "to", "a"):
+                continue
+            key = (url, porter_stem(word))
+            counts[key] = counts.get(key, 0) + 1
+    lengths, dfs = {}, {}
+    for (url, term), n in counts.items():
+        lengths[url] = lengths.get(url, 0) + n
+        dfs[term] = dfs.get(term, 0) + 1
+    n_docs = len(lengths)
+    return {(url, term): (n / lengths[url], math.log10(n_docs / dfs[term]), n / lengths[url] * math.log10(n_docs / dfs[term]))
+            for (url, term), n in counts.items()}
+
+
+_words = st.sampled_from(["cats", "cat", "running", "runs", "the", "a", "is", "dog!", "Dog,", "e-mail", "fog", "x2", ""])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.lists(_words, max_size=8).map(" ".join)), min_size=1, max_size=6))
+def test_weights_equal_python_on_random_corpora(spark, texts):
+    docs = [(f"d{i}", t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(docs, "url string, content string")
+    got = {(r.document_url, r.term): (r.tf, r.idf, r.tf_idf)
+           for r in index.tf_idf(analysis.term_frequency(df)).collect()}
+    want = _python_weights(docs)
+    assert set(got) == set(want)
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values, abs=1e-6)
