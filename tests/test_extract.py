@@ -120,3 +120,21 @@ def test_text_and_links_match_a_regex_reading(sf001):
             if value not in ("", "#") and (link := resolve_http_link(base, value)):
                 want.append(link)
         assert links == want, url
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_href = st.lists(st.sampled_from(["a", "b", "ü", " ", "%41", "%zz", ".", "..", "/", "//", "?", "#", "&", "=",
+                                  "x.test", "https:", "HTTP://Y.TEST", ":", "~"]), max_size=10).map("".join)
+
+
+@settings(max_examples=300, deadline=None)
+@given(_href)
+def test_resolved_links_are_fixed_points(href):
+    base = parse("https://a.test/d/p?q=1#f")
+    link = resolve_http_link(base, href)
+    if link is not None:
+        assert link.startswith(("http:", "https:"))
+        assert resolve_http_link(base, link) == link
+        assert resolve_http_link(parse("http://other.test/x/y"), link) == link
