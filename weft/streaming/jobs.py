@@ -56,6 +56,14 @@ def admit_batch(links: DataFrame, batch_id: int, frontier_dir: str) -> None:
     only this batch's partition, so a replayed batch admits the same URLs again, once.
     """
     spark = links.sparkSession
+    links = links.persist()  # read twice: for the key bound and for the first rows
+    try:
+        _admit(spark, links, batch_id, frontier_dir)
+    finally:
+        links.unpersist()
+
+
+def _admit(spark: SparkSession, links: DataFrame, batch_id: int, frontier_dir: str) -> None:
     firsts = links.groupBy(F.col("to_url").alias("url")).agg(
         F.min_by(F.struct("seq", "found_at"), F.col("seq")).alias("f")
     ).select("url", F.col("f.seq").alias("first_seq"), F.col("f.found_at").alias("first_found_at"))
