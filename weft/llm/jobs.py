@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import decontaminate, packing, simhash, token_store, warc
+from weft.llm import decontaminate, multiset_hash, packing, quality, simhash, token_store, toxicity, warc
+from weft.llm.labelled import is_held_out
 from weft.session import run_dir
 from weft.sources.tables import read_table
 
@@ -57,3 +58,27 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for quality, learning from labels outside the test fold."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    scored = quality.with_scores(docs, quality.fit(docs, read_table(spark, tables, "labels")))
+    return _judged(scored, 0.3)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity, learning from labels outside the test fold."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    scored = toxicity.with_scores(docs, toxicity.fit(docs, read_table(spark, tables, "labels")))
+    return _judged(scored, 0.5)
+
+
+def _judged(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, with their likeness."""
+    return multiset_hash.compare_edited(read_table(spark, tables, "documents"))
