@@ -141,3 +141,11 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
         else:
             out.append((start, end))
     return out
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+    """``docs`` without the rows that hold a window of ``benchmark``; all columns are kept."""
+    columns = docs.columns
+    own = docs.toDF(*[f"c{i}" if name != "text" else name for i, name in enumerate(columns)])
+    found = find_benchmark_passages(own, benchmark, width)
+    return found.where("n_hit = 0").select(*own.columns).toDF(*columns)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import decontaminate, multiset_hash, packing, quality, simhash, token_store, toxicity, warc
+from weft.llm import (decontaminate, main_text, multiset_hash, packing, passages, quality, simhash, token_store, toxicity,
+                      warc)
 from weft.llm.labelled import is_held_out
 from weft.session import run_dir
 from weft.sources.tables import read_table
@@ -82,3 +83,14 @@ def _judged(scored: DataFrame, threshold: float) -> DataFrame:
 def text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint every document and an edited version of it, with their likeness."""
     return multiset_hash.compare_edited(read_table(spark, tables, "documents"))
+
+
+def page_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, without menus, notices and other surroundings."""
+    pages = read_table(spark, tables, "pages")
+    return main_text.extract(pages, main_text.fit(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return passages.find_repeated_passages(read_table(spark, tables, "documents"))

@@ -120,13 +120,15 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring(F.coalesce("next", F.lit("")), F.lit(1), half))
     rows = rows.select("doc_id", "stretch", "copy", "place", length.cast("long").alias("n_chars"), "text", edited.alias("edited"))
-    rows = rows.select("stretch", "place", "doc_id", "copy", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+    # what is computed once a text is selected before its rows are multiplied
+    rows = rows.withColumn("edited_sha256", F.sha2(F.encode("edited", "UTF-8"), 256))
+    rows = rows.select("stretch", "place", "doc_id", "copy", "n_chars", "edited_sha256",
                        F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("body")),
                                          F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("body")))).alias("version"))
     rows = rows.where("not (copy and version.is_edited)")
     keys = ["stretch", "place", "doc_id", "copy", "n_chars", "edited_sha256", "is_edited", "identity"]
-    pairs = rows.select(*keys[:6], "version.is_edited", _identity(F.col("version.body")).alias("identity"),
-                        F.explode_outer(F.regexp_extract_all("version.body", F.lit(_PAIRS), F.lit(0))).alias("pair"))
+    rows = rows.select(*keys[:6], "version.is_edited", _identity(F.col("version.body")).alias("identity"), "version.body")
+    pairs = rows.select(*keys, F.explode_outer(F.regexp_extract_all("body", F.lit(_PAIRS), F.lit(0))).alias("pair"))
     summed = pairs.groupBy(*keys).agg(F.count("pair").alias("pairs"), *_bit_counts(F.col("pair")))
     prints = summed.select(*keys, _signed_sums(F.col("pairs")).alias("sums"))
     prints = prints.select(*keys[:-1], "sums", F.lower(F.concat("identity", _hex(F.col("sums")))).alias("fingerprint"))

@@ -112,3 +112,10 @@ def with_scores(docs: DataFrame, weights: np.ndarray, text: str = "text", name:
             yield scored if at_least is None else scored.filter(pa.array(scores >= at_least))
 
     return map_arrow(docs, work, T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
+
+
+def drop_low_quality(docs: DataFrame, weights: np.ndarray, at_least: float) -> DataFrame:
+    """``docs`` without the rows that score less than ``at_least``; all columns are kept."""
+    columns = docs.columns
+    own = docs.toDF(*[f"c{i}" for i in range(len(columns))])
+    return with_scores(own, weights, f"c{columns.index('text')}", at_least=at_least).drop("score").toDF(*columns)
