@@ -59,7 +59,7 @@ def compact_windows(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
 
 def _pieces(shingles: np.ndarray, length: int, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(key, first start, last start, centre)`` of the pieces under one pair of hash functions."""
-    found = [compact_windows(mixed(shingles + np.uint64(2 * band + i + 1) * np.uint64(0x9E3779B97F4A7C15)), length)
+    found = [compact_windows(mixed(shingles + np.uint64((2 * band + i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))), length)
              for i in range(2)]
     starts = np.union1d(found[0][0], found[1][0])
     at = [np.searchsorted(f[0], starts, "right") - 1 for f in found]
@@ -188,9 +188,10 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: flo
     filed = map_arrow(docs, _file_passages(length), _FILED).repartition("key").sortWithinPartitions("key", "doc", "place")
     links = map_arrow(filed, _link_leaders, "doc long, place long, first long, first_place long")
     pairs = links.groupBy("doc", "first").agg(F.collect_list(F.struct("place", "first_place")).alias("links"))
-    texts = docs.where("text is not null")
-    both = (pairs.join(texts.toDF("doc", "text"), "doc")
-            .join(texts.toDF("first", "first_text"), "first").select("doc", "first", "links", "text", "first_text"))
+    texts = docs.where(F.char_length("text") >= 2 * min_words - 1)
+    # joined twice under the same names, so that Spark shuffles the texts once
+    both = pairs.withColumnRenamed("doc", "doc_id").join(texts, "doc_id").toDF("doc", "doc_id", "links", "doc_text")
+    both = both.join(texts, "doc_id").select("doc", F.col("doc_id").alias("first"), "links", "doc_text", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
