@@ -22,7 +22,7 @@ from weft.llm.labelled import training_sample
 
 BITS = 18
 #: Labelled documents of each class that the classifier learns from, at most.
-SAMPLE_PER_CLASS = 4000
+SAMPLE_PER_CLASS = 2500
 
 _KINDS = np.array([0 if c <= 32 else 1 if chr(c).isalnum() and c < 128 or c >= 128 else 2 for c in range(256)], np.uint8)
 
