@@ -99,3 +99,14 @@ def test_store_keeps_vectors_of_new_documents_and_images(spark, sf001, scratch):
     assert got_images.count() == images.count() > 0
     want_images = image_index(images)
     assert entries(got_images, "image_vector").exceptAll(entries(want_images, "image_vector")).count() == 0
+
+
+def test_only_one_json_value_is_a_message(spark):
+    from weft.sources.entries import decode_payload
+
+    # made up for the test: text after the object, two objects, a closing bracket too many
+    rows = ['{"url":"u"}', ' {"url":"u"} ', '{"url":"u"} trailing', '{"url":"u"}{"url":"v"}', '{"url":"u"},{"url":"v"}',
+            '{"url":"u"}],[1', '', None]
+    got = spark.createDataFrame([(r,) for r in rows], "payload string").select(
+        decode_payload(F.col("payload"))["valid"].alias("valid")).collect()
+    assert [r.valid for r in got] == [True, True, False, False, False, False, False, False]

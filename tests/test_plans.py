@@ -29,11 +29,12 @@ def test_latest_fetch_ids_do_not_read_html(spark, sf001):
     assert scan and all("html" not in line for line in scan)
 
 
-def test_stored_keys_are_probed_by_broadcast(spark):
-    new = spark.createDataFrame([("a",), ("b",)], "url string")
+def test_no_join_with_stored_keys_is_forced(spark):
+    new = spark.createDataFrame([("a",), ("5",)], "url string")
     stored = spark.range(100000).selectExpr("cast(id as string) as url")
-    text = plan(loads.not_yet_stored(new, stored, ["url"]))
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    fresh = loads.not_yet_stored(new, stored, ["url"])
+    assert "strategy=broadcast" not in fresh._jdf.queryExecution().analyzed().toString()
+    assert [r.url for r in fresh.collect()] == ["a"]
 
 
 def test_weights_plan_has_no_cartesian_product(spark, sf001):

@@ -46,11 +46,8 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give Python work at least one partition per core; large inputs keep their file splits."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    """Deal pages evenly over tasks: parsing costs far more than moving them, and files differ in size."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def page_entries(pages: DataFrame, key: str | None = "fetch_id") -> DataFrame:

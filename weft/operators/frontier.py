@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.ordering import number_rows
-
-# A level of the crawl is broadcast to the link table when the budget bounds its size.
-BROADCAST_LEVEL_LIMIT = 100_000
+from weft.session import is_missing_path
 
 
 def frontier_admit(candidates: DataFrame, visited: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def breadth_first(spark: SparkSession, seeds: DataFrame,
         try:
             return spark.read.schema(schema).parquet(levels_path)
         except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not is_missing_path(err):
                 raise
             return spark.createDataFrame([], schema)
 
@@ -106,11 +104,10 @@ def breadth_first(spark: SparkSession, seeds: DataFrame,
         remaining = None if budget is None else budget - visited_count
         visited = read_levels().select("url")
         frontier = read_levels().where(F.col("depth") == depth).select("url", "rank")
-        small = budget is not None and budget <= BROADCAST_LEVEL_LIMIT
         links = out_links(frontier.select("url"))
         parents = frontier.select(F.col("url").alias("from_url"), F.col("rank").alias("prank"))
-        cand = links.join(F.broadcast(parents) if small else parents, "from_url")
-        cand = cand.join(F.broadcast(visited) if small else visited,
+        cand = links.join(parents, "from_url")
+        cand = cand.join(visited,
                          cand["to_url"] == visited["url"], "left_anti")
         best = cand.groupBy(F.col("to_url").alias("url")).agg(
             F.min(F.struct("prank", "lorder")).alias("k")

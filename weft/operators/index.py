@@ -86,8 +86,8 @@ def refresh_weights(postings: DataFrame, old_weights: DataFrame) -> DataFrame:
 
 
 def postings_layout(merged: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Postings with empty ``positions``, range-partitioned and sorted by term so a term lookup
-    reads few files and row groups."""
+    """Postings with empty ``positions``, range-partitioned and sorted by term and document, so a
+    lookup reads few files and row groups, and a very common term spreads over several tasks."""
     rows = merged.select(*POSTING_KEY, "tf", F.array().cast("array<int>").alias("positions"))
-    ranged = rows.repartitionByRange(partitions, "term") if partitions else rows.repartitionByRange("term")
+    ranged = rows.repartitionByRange(partitions, *POSTING_KEY) if partitions else rows.repartitionByRange(*POSTING_KEY)
     return ranged.sortWithinPartitions(*POSTING_KEY)

@@ -15,25 +15,8 @@ from weft.operators import analysis
 IMAGE_KEY = ["image_url", "document_url"]
 
 
-# Largest number of distinct new keys that is broadcast to probe the stored keys.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def not_yet_stored(new: DataFrame, stored: DataFrame, keys: list[str],
-                   max_new_keys: int | None = None) -> DataFrame:
-    """Rows of ``new`` whose key is not among ``stored``'s keys.
-
-    A micro-batch brings few keys while the store keeps growing, so when the batch's distinct
-    keys are few enough they are broadcast to find which of them are stored (the store is
-    scanned, never shuffled), and the batch is anti-joined with that small set. Larger inputs
-    use a plain shuffled anti-join. ``max_new_keys`` is a known upper bound on the number of
-    distinct keys; without it they are counted.
-    """
-    new_keys = new.select(*keys).distinct()
-    bound = new_keys.count() if max_new_keys is None else max_new_keys
-    if bound <= BROADCAST_KEYS_LIMIT:
-        present = stored.select(*keys).join(F.broadcast(new_keys), keys, "left_semi")
-        return new.join(present, keys, "left_anti")
+def not_yet_stored(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose key is not among ``stored``'s keys; Spark picks the join by real sizes."""
     return new.join(stored.select(*keys), keys, "left_anti")
 
 
@@ -44,10 +27,10 @@ def first_entries(entries: DataFrame) -> DataFrame:
     return first.select("url", "e.msg_id", "e.text")
 
 
-def new_documents(entries: DataFrame, known_urls: DataFrame, max_new: int | None = None) -> DataFrame:
+def new_documents(entries: DataFrame, known_urls: DataFrame) -> DataFrame:
     """``url, msg_id, content``: first entries whose URL is not stored yet."""
     first = first_entries(entries)
-    return not_yet_stored(first, known_urls, ["url"], max_new).select(
+    return not_yet_stored(first, known_urls, ["url"]).select(
         "url", "msg_id", F.col("text").alias("content"))
 
 
@@ -90,22 +73,9 @@ def image_candidates(entries: DataFrame) -> DataFrame:
     return firsts.select(*IMAGE_KEY, "f.alt_text", "f.nearby_text", "f.msg_id")
 
 
-def new_images(entries: DataFrame, known_keys: DataFrame, max_new: int | None = None) -> DataFrame:
+def new_images(entries: DataFrame, known_keys: DataFrame) -> DataFrame:
     """First-arrival image candidates whose key is not stored yet."""
-    return not_yet_stored(image_candidates(entries), known_keys, IMAGE_KEY, max_new)
-
-
-def batch_bounds(entries: DataFrame) -> dict:
-    """Upper bounds on the new keys one batch of decoded entries can bring, from one pass:
-    valid entries (documents), listed out-links (links), listed images (images) and invalid
-    messages (quarantine)."""
-    row = entries.agg(
-        F.sum(F.when(F.col("valid"), 1).otherwise(0)).alias("documents"),
-        F.sum(F.when(F.col("valid"), F.size("outLinks")).otherwise(0)).alias("links"),
-        F.sum(F.when(F.col("valid"), F.size("imageLinks")).otherwise(0)).alias("images"),
-        F.sum(F.when(F.col("valid"), 0).otherwise(1)).alias("quarantine"),
-    ).first()
-    return {k: int(row[k] or 0) for k in ("documents", "links", "images", "quarantine")}
+    return not_yet_stored(image_candidates(entries), known_keys, IMAGE_KEY)
 
 
 def entry_postings(new_docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import extract, frontier, loads
-from weft.session import run_dir, stable
+from weft.session import is_missing_path, run_dir, stable
 from weft.sources import entries as entry_io
 from weft.sources import tables as t
 
@@ -81,8 +81,7 @@ def crawl(spark: SparkSession, seeds: DataFrame, fetches: DataFrame, budget: int
     """Crawl from ``seeds`` over stored fetches: a URL's links are those of its latest fetch.
 
     The latest fetch id of every URL is computed once from the narrow columns (no HTML is read
-    for it) and materialised; each level then reads the HTML of its own URLs only, through
-    broadcast joins bounded by the budget. Levels are kept in ``state_dir``: ``max_levels`` stops
+    for it) and materialised; each level then joins the fetches of its own URLs. Levels are kept in ``state_dir``: ``max_levels`` stops
     this run early, and calling again with the same folder resumes without revisiting or skipping
     URLs. Every visited URL gets one entry (an empty one when it was never fetched), appended
     once to ``state_dir/entries`` as JSON records. Returns ``url, depth, visit_rank, fetched``.
@@ -90,12 +89,10 @@ def crawl(spark: SparkSession, seeds: DataFrame, fetches: DataFrame, budget: int
     latest_ids = stable(
         fetches.groupBy("url").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
     )
-    bounded = budget is not None and budget <= frontier.BROADCAST_LEVEL_LIMIT
 
     def pages_of(urls: DataFrame) -> DataFrame:
-        wanted = latest_ids.join(F.broadcast(urls) if bounded else urls, "url").select("fetch_id")
-        html = fetches.select("fetch_id", "url", "html").join(
-            F.broadcast(wanted) if bounded else wanted, "fetch_id")
+        wanted = latest_ids.join(urls, "url").select("fetch_id")
+        html = fetches.select("fetch_id", "url", "html").join(wanted, "fetch_id")
         return urls.join(html.select("url", "html"), "url", "left")
 
     def out_links(level: DataFrame) -> DataFrame:
@@ -110,10 +107,10 @@ def crawl(spark: SparkSession, seeds: DataFrame, fetches: DataFrame, budget: int
     try:
         published = entry_io.read_entries(spark, entries_dir).select("url")
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        if not is_missing_path(err):
             raise
         published = spark.createDataFrame([], "url string")
-    unpublished = loads.not_yet_stored(visits.select("url"), published, ["url"], budget)
+    unpublished = loads.not_yet_stored(visits.select("url"), published, ["url"])
     entry_io.append_entries(extract.page_entries(pages_of(unpublished), key=None), entries_dir)
     flags = latest_ids.select("url", F.lit(True).alias("fetched"))
     return visits.join(flags, "url", "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import fulltext, index, loads
 from weft.plans.search import image_search_text
-from weft.session import run_dir
+from weft.session import is_missing_path, run_dir
 from weft.sources import entries as entry_io
 from weft.sources import tables as t
 
@@ -47,7 +47,7 @@ class IndexStore:
         try:
             return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(self.path(table))
         except Exception as err:  # a table no batch has written yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not is_missing_path(err):
                 raise
             return self.spark.createDataFrame([], STORE_SCHEMAS[table])
 
@@ -75,15 +75,14 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     decoded = entry_io.entries_read(queue, keep_payload=True).persist()
     try:
-        bounds = loads.batch_bounds(decoded)
         bad = loads.not_yet_stored(decoded.where(~F.col("valid")).select("msg_id", "payload"),
-                                   store.before("quarantine", batch_id), ["msg_id"], bounds["quarantine"])
+                                   store.before("quarantine", batch_id), ["msg_id"])
         store.write(bad, "quarantine", batch_id)
 
         earlier_docs = store.before("documents", batch_id)
         known_urls = doc_store.select("url").unionByName(earlier_docs.select("url"))
         max_id = doc_store.select("id").unionByName(earlier_docs.select("id")).agg(F.max("id").alias("max_id"))
-        new_docs = loads.new_documents(decoded, known_urls, bounds["documents"])
+        new_docs = loads.new_documents(decoded, known_urls)
         store.write(loads.document_rows(new_docs, max_id, F.lit(load_time)), "documents", batch_id)
         added_docs = store.read("documents").where(F.col("batch_id") == batch_id)
         store.write(
@@ -91,12 +90,12 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
             "postings", batch_id)
 
         links = loads.not_yet_stored(loads.link_pairs(decoded), store.before("links", batch_id),
-                                     ["from_doc", "to_doc"], bounds["links"])
+                                     ["from_doc", "to_doc"])
         store.write(links, "links", batch_id)
 
         known_images = image_records.select(*loads.IMAGE_KEY).unionByName(
             store.before("images", batch_id).select(*loads.IMAGE_KEY))
-        images = loads.new_images(decoded, known_images, bounds["images"]).drop("msg_id")
+        images = loads.new_images(decoded, known_images).drop("msg_id")
         store.write(images, "images", batch_id)
         added_images = store.read("images").where(F.col("batch_id") == batch_id)
 

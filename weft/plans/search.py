@@ -140,7 +140,7 @@ class SearchIndex:
         """Write the three tables and return the index as read back; the full-text index is
         clustered by lexeme so lookups of a lexeme read few row groups."""
         self.weights.write.parquet(f"{folder}/weights")
-        self.postings.repartitionByRange("lexeme").sortWithinPartitions("lexeme", "url").write.parquet(
+        self.postings.repartitionByRange("lexeme", "url").sortWithinPartitions("lexeme", "url").write.parquet(
             f"{folder}/postings")
         self.snippets.write.parquet(f"{folder}/snippets")
         return SearchIndex(*(spark.read.parquet(f"{folder}/{n}") for n in ("weights", "postings", "snippets")))

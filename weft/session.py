@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every weft job relies on. Adaptive execution re-plans joins at runtime, coalesces
@@ -19,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -40,8 +42,8 @@ def build_session(master: str | None = None, app_name: str = "weft",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system. When it is unset (a local run or a
-    test), a fresh private folder is created and registered as the checkpoint folder.
+    On a cluster this must be set to a shared file system, and it is an error when it is not. In a
+    local run, a fresh private folder is created and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -51,11 +53,18 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="weft-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def is_missing_path(err: Exception) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return isinstance(err, AnalysisException) and err.getCondition() == "PATH_NOT_FOUND"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/weft-runs/{job}/{uuid.uuid4().hex}"

@@ -43,7 +43,10 @@ def decode_payload(payload: Column) -> Column:
     Anything else is invalid and decodes to nulls. JSON is parsed into Spark's VARIANT type, so
     every check runs in the JVM.
     """
-    v = F.call_function("try_parse_json", payload)
+    # in an array of two, a second value or stray text after the message shows
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), payload, F.lit(",0]")))
+    parts = F.call_function("try_variant_get", pair, F.lit("$"), F.lit("array<variant>"))
+    v = F.when(F.size(parts) == 2, F.call_function("variant_get", pair, F.lit("$[0]")))
 
     def field(path: str) -> Column:
         return F.call_function("variant_get", v, F.lit(path))

@@ -23,7 +23,7 @@ from weft.operators import extract
 from weft.operators.loads import not_yet_stored
 from weft.plans import search as search_plans
 from weft.plans.loading import IndexStore, index_batch
-from weft.session import ship_package
+from weft.session import is_missing_path, ship_package
 
 LINK_FINDS_SCHEMA = "seq long, from_url string, to_url string, found_at timestamp_ntz"
 ENTRY_QUEUE_SCHEMA = "msg_id long, enqueued_at timestamp_ntz, payload string"
@@ -70,10 +70,10 @@ def _admit(spark: SparkSession, links: DataFrame, batch_id: int, frontier_dir: s
     try:
         stored = spark.read.schema(FRONTIER_SCHEMA + ", batch_id long").parquet(frontier_dir)
     except Exception as err:  # nothing admitted yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        if not is_missing_path(err):
             raise
         stored = spark.createDataFrame([], FRONTIER_SCHEMA + ", batch_id long")
-    new = not_yet_stored(firsts, stored.where(F.col("batch_id") < batch_id), ["url"], links.count())
+    new = not_yet_stored(firsts, stored.where(F.col("batch_id") < batch_id), ["url"])
     (new.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(frontier_dir))
