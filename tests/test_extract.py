@@ -1,9 +1,19 @@
-import pytest
-
-from weft.functions.html import extract_page
-from weft.functions.urls import parse, resolve_http_link
+from weft.functions.html import read_page
 from weft.operators import extract
 
+
+def entries_of(spark, pages):
+    """``(text, links, images)`` of each ``(url, html)``, from one job."""
+    rows = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "fetch_id long, url string, html string")
+    found = extract.page_entries(rows).orderBy("fetch_id").collect()
+    return [(r.text, r.outLinks, [i.asDict() for i in r.imageLinks]) for r in found]
+
+
+def resolve(spark, page_url, hrefs):
+    """The link that each href gives on a page, or None."""
+    found = entries_of(spark, [(page_url, f'<a href="{href}">x</a>') for href in hrefs])
+    return [links[0] if links else None for _, links, _ in found]
+
 PAGE = """<html><head><title>Pets</title><style>p{}</style></head><body><!-- note -->
 <script>var t="</p>";</script><p>Cats &amp; do<b>gs</b></p><pre>skip <a href="/raw">me</a></pre>
 <div><img src="c.png" alt=" A cat ">Sleeping <i>kitten</i></div>
@@ -11,8 +21,8 @@ PAGE = """<html><head><title>Pets</title><style>p{}</style></head><body><!-- not
 <div><img src="data:image/png;base64,AA"><img alt="none"></div></body></html>"""
 
 
-def test_worked_page():
-    text, links, images = extract_page("https://a.test/d/p", PAGE)
+def test_worked_page(spark):
+    [(text, links, images)] = entries_of(spark, [("https://a.test/d/p", PAGE)])
     assert text == "Pets Cats & do gs Sleeping kitten Running dogs "
     assert links == ["https://a.test/raw"]
     assert images == [
@@ -31,28 +41,71 @@ LINKS = [
 ]
 
 
-@pytest.mark.parametrize("href,link", LINKS)
-def test_link_resolution(href, link):
-    if href in ("", "#"):
-        _, links, _ = extract_page("https://a.test/d/p", f'<a href="{href}">x</a>')
-        assert links == []
-    else:
-        assert resolve_http_link(parse("https://a.test/d/p"), href) == link
+def test_link_resolution(spark):
+    assert resolve(spark, "https://a.test/d/p", [href for href, _ in LINKS]) == [link for _, link in LINKS]
+
+
+# Examples of RFC 3986, section 5.4, seen from http://a/b/c/d;p?q
+REFERENCES = {
+    "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g",
+    "?y": "http://a/b/c/d;p?y", "g?y": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q#s", "g#s": "http://a/b/c/g#s",
+    "g?y#s": "http://a/b/c/g?y#s", ";x": "http://a/b/c/;x", "g;x": "http://a/b/c/g;x", ".": "http://a/b/c/",
+    "./": "http://a/b/c/", "..": "http://a/b/", "../": "http://a/b/", "../g": "http://a/b/g", "../..": "http://a/",
+    "../../g": "http://a/g", "../../../g": "http://a/g", "/./g": "http://a/g", "/../g": "http://a/g", "g.": "http://a/b/c/g.",
+    "..g": "http://a/b/c/..g", "./../g": "http://a/b/g", "./g/.": "http://a/b/c/g/", "g/./h": "http://a/b/c/g/h",
+    "g/../h": "http://a/b/c/h", "g;x=1/../y": "http://a/b/c/y", "g?y/../x": "http://a/b/c/g?y/../x",
+}
+
+
+def test_reference_resolution(spark):
+    assert dict(zip(REFERENCES, resolve(spark, "http://a/b/c/d;p?q", REFERENCES))) == REFERENCES
+
+
+# Pages with misnested tags, and their texts as browsers build the tree.
+MISNESTED = [
+    ("<code>x<p>y</code>z</p>w", "z w "),
+    ("<a href='/x'>one<div>two</a>three</div>", "one two three "),
+    ("do<?x?>gs", "do gs "),
+    ("do<!x>gs", "do gs "),
+    ("<table>out<tr><td>cell</td></tr></table>", "out cell "),
+    ("<table><tr><td>cell</td></tr>out</table>", "out cell "),
+    ("<table><tr><td><code>a</td><td>b</td></tr></table>", "b "),
+    ("a</p>b", "a b "),
+    ("<p><b>one<p>two</b>three", "one two three "),
+    ("<b><p>one</b>two</p>", "one two "),
+    ("<code><b><p>x</code>y</b>z", "y z "),
+    ("<title>a &amp; b</title><p>c", "a & b c "),
+]
+
+
+def test_misnested_markup(spark):
+    found = entries_of(spark, [("https://a.test/", page) for page, _ in MISNESTED])
+    assert [text for text, _, _ in found] == [text for _, text in MISNESTED]
 
 
-def test_broken_markup():
+def test_anchor_continues_in_the_next_paragraph(spark):
+    [(_, links, _)] = entries_of(spark, [("https://a.test/", "<p><a href='/x'>one<p>two</p>")])
+    assert links == ["https://a.test/x"] * 2
+
+
+def test_references_in_attributes():
+    page = "<a href='?a=1&copy=2&copy3&amp;b&lt'>x</a><A HREF=/y/ >y</A><a title=\"href='n'\" href = z>z</a>"
+    assert read_page(page)["hrefs"] == ["?a=1&copy=2&copy3&b<", "/y/", "z"]
+
+
+def test_broken_markup(spark):
     page = ("<HTML><BODY><P>one<p>two <B>bold<p>three</B> &copy 2026<!-- <a href='/hidden'>x</a> -->"
             "<ul><li>a<li>b</ul><A HREF=' /up '>up</A><code>f()</code><noscript>ns</noscript>"
             "<a href='?id=1&amp=2'>q</a></BODY>")
-    text, links, images = extract_page("https://a.test/x/", page)
+    [(text, links, images)] = entries_of(spark, [("https://a.test/x/", page)])
     assert text == "one two bold three © 2026 a b up q "
     assert links == ["https://a.test/up", "https://a.test/x/?id=1&amp=2"]
     assert images == []
 
 
-def test_image_parent_text_and_host_port():
+def test_image_parent_text_and_host_port(spark):
     page = '<p>before <img src="/i.png" alt="x"> after</p><pre><img src="/j.png"></pre>'
-    _, _, images = extract_page("http://h.test:8080/a", page)
+    [(_, _, images)] = entries_of(spark, [("http://h.test:8080/a", page)])
     assert [(i["document_url"], i["nearby_text"], i["image_url"]) for i in images] == [
         ("h.test:8080", "before after", "http://h.test:8080/i.png"),
         ("h.test:8080", "", "http://h.test:8080/j.png"),
@@ -90,7 +143,7 @@ def test_entries_round_trip(spark, sf001, scratch):
     assert back.where(F.col("text").rlike("[^\\x00-\\x7f]")).count() > 0
 
 
-def test_text_and_links_match_a_regex_reading(sf001):
+def test_text_and_links_match_a_regex_reading(spark, sf001):
     """On well-formed raw-text elements, visible text equals splitting on tags outside script,
     style, comments, pre, code and noscript; anchors equal a regex scan outside comments and
     raw-text elements."""
@@ -98,8 +151,10 @@ def test_text_and_links_match_a_regex_reading(sf001):
     import re
 
     import duckdb
+    from pyspark.sql import functions as F
 
-    from weft.functions.html import strip_ws, unescape_attribute
+    from weft.functions.html import attribute_text
+    from weft.functions.urls import resolve_links, url_parts
 
     skip = re.compile(r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|"
                       r"<pre\b.*?</pre\s*>|<code\b.*?</code\s*>|<noscript\b.*?</noscript\s*>|<[^>]*>")
@@ -108,33 +163,40 @@ def test_text_and_links_match_a_regex_reading(sf001):
     rows = duckdb.connect().execute(
         f"select url, html from '{sf001}/fetch_log.parquet' where html is not null").fetchall()
     assert rows
-    for url, page in rows:
-        text, links, _ = extract_page(url, page)
-        pieces = (strip_ws(html_lib.unescape(p)) for p in skip.split(page))
+    wanted, got = [], []
+    for (url, page), (text, links, _) in zip(rows, entries_of(spark, rows)):
+        pieces = (html_lib.unescape(p).strip() for p in skip.split(page))
         assert text == "".join(p + " " for p in pieces if p), url
-        base = parse(url)
         want = []
         for m in anchor.finditer(drop.sub(" ", page)):
             value = next(g for g in m.groups()[1:] if g is not None)
-            value = strip_ws(unescape_attribute(value))
-            if value not in ("", "#") and (link := resolve_http_link(base, value)):
-                want.append(link)
-        assert links == want, url
-
-
-from hypothesis import given, settings
+            value = attribute_text(value).strip()
+            if value not in ("", "#"):
+                want.append((url, value))
+        wanted.append(want)
+        got.append(links)
+    hrefs = spark.createDataFrame([(i, n, u, h) for i, want in enumerate(wanted) for n, (u, h) in enumerate(want)],
+                                  "page int, n int, url string, href string")
+    resolved = hrefs.select("page", "n", "href", url_parts(F.col("url")).alias("base")).select(
+        "page", "n", resolve_links(F.array("href"), F.col("base"))[0].alias("link")).where("link is not null")
+    by_page = [[] for _ in got]
+    for r in resolved.orderBy("page", "n").collect():
+        by_page[r.page].append(r.link)
+    assert got == by_page
+
+
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 _href = st.lists(st.sampled_from(["a", "b", "ü", " ", "%41", "%zz", ".", "..", "/", "//", "?", "#", "&", "=",
                                   "x.test", "https:", "HTTP://Y.TEST", ":", "~"]), max_size=10).map("".join)
 
 
-@settings(max_examples=300, deadline=None)
-@given(_href)
-def test_resolved_links_are_fixed_points(href):
-    base = parse("https://a.test/d/p?q=1#f")
-    link = resolve_http_link(base, href)
-    if link is not None:
-        assert link.startswith(("http:", "https:"))
-        assert resolve_http_link(base, link) == link
-        assert resolve_http_link(parse("http://other.test/x/y"), link) == link
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_href, min_size=60, max_size=100))
+def test_resolved_links_are_fixed_points(spark, hrefs):
+    links = [link for link in resolve(spark, "https://a.test/d/p?q=1#f", hrefs) if link]
+    assert all(link.startswith(("http:", "https:")) for link in links)
+    as_written = [link.replace("&", "&amp;") for link in links]
+    assert resolve(spark, "https://a.test/d/p?q=1#f", as_written) == links
+    assert resolve(spark, "http://other.test/x/y", as_written) == links

@@ -89,7 +89,7 @@ def test_crawl_over_fetches(spark, sf001):
 def test_crawl_equals_sequential_crawl_over_fetches(spark, sf001):
     import duckdb
 
-    from weft.functions.html import extract_page
+    from weft.operators.extract import page_entries
 
     con = duckdb.connect()
     seeds = con.execute(f"select url from '{sf001}/crawl_seeds.parquet' order by seed_id").fetchall()
@@ -98,6 +98,8 @@ def test_crawl_equals_sequential_crawl_over_fetches(spark, sf001):
     for url, fid, at, html in rows:
         if url not in latest or (at, fid) > latest[url][0]:
             latest[url] = ((at, fid), html)
+    pages = spark.createDataFrame([(u, html) for u, (_, html) in latest.items()], "url string, html string")
+    links = {r.url: r.outLinks for r in page_entries(pages, key=None).collect()}
     order, seen, queue = [], set(), collections.deque()
     for (u,) in seeds:
         if u not in seen:
@@ -106,8 +108,7 @@ def test_crawl_equals_sequential_crawl_over_fetches(spark, sf001):
             queue.append((u, 0))
     while queue and len(order) < 1010:
         u, d = queue.popleft()
-        html = latest[u][1] if u in latest else None
-        for v in extract_page(u, html)[1]:
+        for v in links.get(u, []):
             if v not in seen:
                 seen.add(v)
                 order.append((v, d + 1))

@@ -1,476 +1,335 @@
-"""Extraction of visible text, links and images from one stored HTML page.
-
-This is the per-page helper behind ``weft.operators.extract``; Spark partitions the pages and
-calls it once per page inside Arrow batches.
-
-Pages are tokenized by Python's ``html.parser`` and assembled into a tree with the HTML5
-tree-construction rules that decide where text lands: implied end tags (``p`` closed by a
-block, ``li`` by the next ``li``), void elements, scoped end tags, raw-text elements (script,
-style, noscript, ...) and reconstruction of unclosed formatting elements such as ``b`` or
-``code``. Full HTML5 repair (table foster parenting, misnested formatting across blocks) is
-not reproduced; it can only move text between parents.
-
-* Text: walk the tree in document order, skip script, style, noscript, code and pre subtrees
-  and comments, trim each text node of white space and append each non-empty one followed by
-  one space.
-* Links: every ``a`` element's ``href`` (trimmed; ``''`` and ``'#'`` skipped) resolved against
-  the page URL, kept when it is http(s).
-* Images: every ``img`` with a non-empty trimmed ``src`` resolving to http(s), with the page's
-  host, the trimmed alt text and the trimmed text of the image's parent element.
+"""What a browser finds in a stored page: its text nodes, the links of its anchors and its images.
+
+Python's ``html.parser`` splits the page into tags and text; ``PageTree`` puts them together by the
+tree-construction rules of the HTML standard that decide where text lands: implied end tags, raw
+text, formatting that continues in the next block, misnested formatting, and content that a table
+cannot hold, which moves before it. Not covered: frames, tags that a ``select`` ignores, and
+templates as documents of their own.
+
+Everything after the parse (trimming, joining, resolving links) is left to Spark columns; see
+``weft.operators.extract``.
 """
 
 from __future__ import annotations
 
-import html as html_lib
 import re
-from html.entities import html5 as _HTML5_ENTITIES
+from collections.abc import Iterator
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
-from weft.functions.urls import InvalidURL, parse, resolve_http_link
-
-# White space trimmed from text nodes and attribute values: Unicode white space.
-_WS = " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-
-SKIPPED = frozenset(["script", "style", "noscript", "code", "pre"])
-VOID = frozenset(["area", "base", "basefont", "bgsound", "br", "col", "embed", "frame", "hr", "img",
-                  "input", "keygen", "link", "meta", "param", "source", "track", "wbr"])
-FORMATTING = frozenset(["a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike",
-                        "strong", "tt", "u"])
-CLOSES_P = frozenset(["address", "article", "aside", "blockquote", "center", "details", "dialog",
-                      "dir", "div", "dl", "fieldset", "figcaption", "figure", "footer", "header",
-                      "hgroup", "main", "menu", "nav", "ol", "p", "search", "section", "summary",
-                      "ul", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "listing", "form", "table",
-                      "hr", "xmp", "plaintext"])
-HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
-IMPLIED_END = frozenset(["dd", "dt", "li", "optgroup", "option", "p", "rb", "rp", "rt", "rtc"])
-SCOPE_BOUNDARY = frozenset(["applet", "caption", "html", "table", "td", "th", "marquee", "object",
-                            "template"])
-SPECIAL = frozenset(
-    ["address", "applet", "area", "article", "aside", "base", "basefont", "bgsound", "blockquote",
-     "body", "br", "button", "caption", "center", "col", "colgroup", "dd", "details", "dir", "div",
-     "dl", "dt", "embed", "fieldset", "figcaption", "figure", "footer", "form", "frame", "frameset",
-     "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup", "hr", "html", "iframe", "img",
-     "input", "keygen", "li", "link", "listing", "main", "marquee", "menu", "meta", "nav",
-     "noembed", "noframes", "noscript", "object", "ol", "p", "param", "plaintext", "pre", "script",
-     "search", "section", "select", "source", "style", "summary", "table", "tbody", "td",
-     "template", "textarea", "tfoot", "th", "thead", "title", "tr", "track", "ul", "wbr", "xmp"])
-HEAD_CONTENT = frozenset(["base", "basefont", "bgsound", "link", "meta", "title", "style", "script",
-                          "noscript", "template", "noframes"])
-RAW_TEXT = ("script", "style", "noscript", "xmp", "iframe", "noembed", "noframes", "title",
-            "textarea")
-ESCAPABLE_RAW_TEXT = frozenset(["title", "textarea"])
-
-_ATTR = re.compile(
-    r"((?<=['\"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|\"[^\"]*\"|(?!['\"])[^>\s]*))?(?:\s|/(?!>))*"
-)
-_TAG_NAME = re.compile(r"[a-zA-Z][^\t\n\r\f />\x00]*(?:\s|/(?!>))*")
-_CHARREF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)")
-
-
-def strip_ws(s: str) -> str:
-    return s.strip(_WS)
-
-
-def _attr_charref(m: re.Match) -> str:
-    """Decode one character reference inside an attribute value, as browsers do: a named
-    reference without ';' followed by '=' or a letter or digit stays as written."""
-    s = m.group(1)
-    if s[0] == "#":
-        return html_lib.unescape(m.group(0))
-    if s in _HTML5_ENTITIES:
-        return _HTML5_ENTITIES[s]
-    for x in range(len(s) - 1, 1, -1):
-        name = s[:x]
-        if name in _HTML5_ENTITIES:
-            nxt = s[x : x + 1]
-            if nxt == "=" or nxt.isalnum():
-                return m.group(0)
-            return _HTML5_ENTITIES[name] + s[x:]
-    return m.group(0)
-
-
-def unescape_attribute(value: str) -> str:
-    if "&" not in value:
-        return value
-    return _CHARREF.sub(_attr_charref, value)
+# Elements whose text does not show.
+HIDDEN = frozenset("script style noscript code pre".split())
+# Element groups of the HTML standard.
+VOID = frozenset("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ENDS_PARAGRAPH = HEADINGS | frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header "
+    "hgroup hr li dd dt listing main menu nav ol p plaintext pre search section summary table ul xmp".split())
+IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
+SCOPE_ENDS = frozenset("applet caption html table td th marquee object template".split())
+SPECIAL = ENDS_PARAGRAPH | SCOPE_ENDS | frozenset(
+    "area base basefont bgsound body br button col colgroup embed frame frameset head iframe img input keygen link meta "
+    "noembed noframes noscript param script select source style tbody textarea tfoot thead title tr track wbr".split())
+HEAD_CONTENT = frozenset("base basefont bgsound link meta title style script noscript template noframes".split())
+TABLE_LEVELS = frozenset("table tbody tfoot thead tr".split())
+IN_TABLE = frozenset("caption colgroup col tbody tfoot thead tr td th style script template".split())
+# Formatting does not continue into or out of these.
+CLOSED_OFF = frozenset("applet marquee object td th caption template".split())
+# What a new cell, row or group of rows ends.
+TABLE_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "tbody": ("tbody", "thead", "tfoot"),
+              "thead": ("tbody", "thead", "tfoot"), "tfoot": ("tbody", "thead", "tfoot")}
+
+_ATTRIBUTE = re.compile(
+    r"""(?P<name>=?[^\s/>=]+)(?:\s*=\s*(?:"(?P<double>[^"]*)"|'(?P<single>[^']*)'|(?P<bare>[^\s>"'][^\s>]*)))?""")
+_NAMED_REFERENCE = re.compile("&([A-Za-z][A-Za-z0-9]*)([;=]?)")
+
+
+def attribute_text(value: str) -> str:
+    """An attribute's value with references decoded; ``&copy=1`` and ``&copy2`` stay, as they are parts of links."""
+    def guard(found: re.Match) -> str:
+        name, end = found.groups()
+        is_reference = name + ";" in html5 if end == ";" else name in html5 and not end
+        return found[0] if is_reference else "&amp;" + found[0][1:]
+
+    return unescape(_NAMED_REFERENCE.sub(guard, value))
+
+
+def read_attributes(start_tag: str) -> dict[str, str]:
+    """Names, in lower case, and values of a start tag's attributes; the first of a name counts."""
+    out: dict[str, str] = {}
+    for found in _ATTRIBUTE.finditer(start_tag, re.match("<[^\\s/>]*", start_tag).end()):
+        value = found["double"] or found["single"] or found["bare"] or ""
+        out.setdefault(found["name"].lower(), attribute_text(value))
+    return out
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "attrs")
+    __slots__ = ("tag", "attributes", "parent", "children")
 
-    def __init__(self, tag: str, parent: "Element | None", attrs=None):
+    def __init__(self, tag: str, attributes: dict[str, str] | None = None):
         self.tag = tag
-        self.parent = parent
-        self.children: list = []
-        self.attrs = attrs or {}
-
-
-class Text:
-    __slots__ = ("data",)
-
-    def __init__(self, data: str):
-        self.data = data
-
-
-class Comment:
-    __slots__ = ()
-
-
-_MARKER = object()
-
-
-class _TreeBuilder(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = RAW_TEXT
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.document = Element("#document", None)
-        self.html = Element("html", self.document)
-        self.document.children.append(self.html)
-        self.head = Element("head", self.html)
-        self.html.children.append(self.head)
-        self.body: Element | None = None
-        self.stack: list[Element] = []  # open elements below html/head/body
-        self.formatting: list = []  # active formatting elements and markers
-        self.anchors: list[str] = []  # href values of a elements, in document order
-        self.images: list[tuple[Element, dict]] = []
-        self.in_raw: str | None = None
-
-    # -- insertion helpers -------------------------------------------------------------
-    def _ensure_body(self) -> Element:
-        if self.body is None:
-            self.body = Element("body", self.html)
-            self.html.children.append(self.body)
-        return self.body
-
-    def _current(self) -> Element:
-        if self.stack:
-            return self.stack[-1]
-        return self.body if self.body is not None else self.head
-
-    def _insert(self, tag: str, attrs: dict, push: bool = True) -> Element:
-        parent = self._current()
-        el = Element(tag, parent, attrs)
-        parent.children.append(el)
-        if push:
-            self.stack.append(el)
-        return el
-
-    def _insert_text(self, data: str) -> None:
-        parent = self._current()
-        if parent.children and isinstance(parent.children[-1], Text):
-            parent.children[-1].data += data
+        self.attributes = attributes or {}
+        self.parent: Element | None = None
+        self.children: list[Element | list[str]] = []  # a text node is a list of its pieces
+
+    def add(self, child: Element | list[str], before: Element | None = None) -> None:
+        if isinstance(child, Element):
+            if child.parent:
+                child.parent.children.remove(child)
+            child.parent = self
+        place = self.children.index(before) if before else len(self.children)
+        if isinstance(child, list) and place and isinstance(self.children[place - 1], list):
+            self.children[place - 1].extend(child)
         else:
-            parent.children.append(Text(data))
-
-    def _in_scope(self, tags, extra=frozenset()) -> bool:
-        for el in reversed(self.stack):
-            if el.tag in tags:
+            self.children.insert(place, child)
+
+
+class PageTree(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "noscript", "xmp", "iframe", "noembed", "noframes", "title", "textarea")
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.root = Element("html")
+        self.open = [Element("head")]
+        self.root.add(self.open[0])
+        self.formatting: list[Element | None] = []  # formatting that continues; None closes off what is before it
+        self.feed(page)
+        self.close()
+
+    # -- open elements
+    def _enter_body(self) -> None:
+        if self.open[0].tag == "head":
+            self.open = [Element("body")]
+            self.root.add(self.open[0])
+
+    def _place(self, node: Element | list[str], parent: Element | None = None) -> None:
+        """Add a node to the current element, or before the table if that cannot hold it."""
+        parent = parent or self.open[-1]
+        fits = isinstance(node, Element) and node.tag in IN_TABLE or isinstance(node, list) and not "".join(node).strip()
+        if parent.tag in TABLE_LEVELS and not fits:
+            table = next((e for e in reversed(self.open) if e.tag == "table"), None)
+            if table:
+                table.parent.add(node, before=table)
+                return
+        parent.add(node)
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> Element:
+        element = Element(tag, attributes)
+        self._place(element)
+        if tag not in VOID:
+            self.open.append(element)
+        if tag in CLOSED_OFF:
+            self.formatting.append(None)
+        return element
+
+    def _end_from(self, place: int) -> None:
+        """Close the open elements from a place on; the first, head or body, stays open."""
+        place = max(place, 1)
+        for element in self.open[place:]:
+            if element.tag in CLOSED_OFF and None in self.formatting:
+                while self.formatting.pop():
+                    pass
+        del self.open[place:]
+
+    def _end(self, tags, barriers: frozenset[str] = SCOPE_ENDS) -> bool:
+        """Close the nearest open element of these tags, unless a barrier lies before it."""
+        for place in range(len(self.open) - 1, 0, -1):
+            if self.open[place].tag in tags:
+                self._end_from(place)
                 return True
-            if el.tag in SCOPE_BOUNDARY or el.tag in extra:
-                return False
+            if self.open[place].tag in barriers:
+                break
         return False
 
-    def _pop_until(self, tags) -> None:
-        while self.stack:
-            el = self.stack.pop()
-            if el.tag in tags:
-                return
-
-    def _generate_implied_end_tags(self, exclude: str | None = None) -> None:
-        while self.stack and self.stack[-1].tag in IMPLIED_END and self.stack[-1].tag != exclude:
-            self.stack.pop()
-
-    def _close_p(self) -> None:
-        if self._in_scope(("p",), frozenset(["button"])):
-            self._generate_implied_end_tags("p")
-            self._pop_until(("p",))
-
-    def _reconstruct(self) -> None:
-        afe = self.formatting
-        if not afe or afe[-1] is _MARKER or afe[-1] in self.stack:
-            return
-        i = len(afe) - 1
-        while i > 0:
-            entry = afe[i - 1]
-            if entry is _MARKER or entry in self.stack:
-                break
-            i -= 1
-        for j in range(i, len(afe)):
-            old = afe[j]
-            afe[j] = self._insert(old.tag, old.attrs)
-
-    def _formatting_end(self, tag: str) -> None:
-        node = None
-        for entry in reversed(self.formatting):
-            if entry is _MARKER:
+    def _end_paragraph(self) -> bool:
+        return self._end(("p",), SCOPE_ENDS | {"button"})
+
+    # -- formatting elements
+    def _continue_formatting(self) -> None:
+        """Open again the formatting that the end of a block has closed."""
+        place = len(self.formatting)
+        while place and self.formatting[place - 1] and self.formatting[place - 1] not in self.open:
+            place -= 1
+        for i in range(place, len(self.formatting)):
+            self.formatting[i] = self._start(self.formatting[i].tag, self.formatting[i].attributes)
+
+    def _start_formatting(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag == "a" and (link := self._continuing("a")):
+            self._end_formatting("a")
+            if link in self.formatting:
+                self.formatting.remove(link)
+            if link in self.open:
+                self.open.remove(link)
+        self._continue_formatting()
+        alike = []
+        for element in reversed(self.formatting):
+            if element is None:
                 break
-            if entry.tag == tag:
-                node = entry
-                break
-        if node is None:
-            self._other_end(tag)
-            return
-        if node not in self.stack:
-            self.formatting.remove(node)
-            return
-        if not self._in_scope((tag,)):
-            return
-        idx = self.stack.index(node)
-        deeper_special = any(el.tag in SPECIAL for el in self.stack[idx + 1 :])
-        if deeper_special:
-            # Misnested across a block: close the formatting element, keep the block open.
-            del self.stack[idx]
-        else:
-            del self.stack[idx:]
-        self.formatting.remove(node)
-
-    def _other_end(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            el = self.stack[i]
-            if el.tag == tag:
-                self._generate_implied_end_tags(tag)
-                del self.stack[i:]
+            if element.tag == tag and element.attributes == attributes:
+                alike.append(element)
+        if len(alike) == 3:  # more of a kind do not continue
+            self.formatting.remove(alike[-1])
+        self.formatting.append(self._start(tag, attributes))
+
+    def _continuing(self, tag: str) -> Element | None:
+        for element in reversed(self.formatting):
+            if element is None or element.tag == tag:
+                return element
+        return None
+
+    def _end_formatting(self, tag: str) -> None:
+        """Close a formatting element; blocks opened inside it move out and keep its formatting inside them."""
+        for _ in range(8):  # the standard's limit
+            element = self._continuing(tag)
+            if element is None:
+                self._end((tag,), SPECIAL)
                 return
-            if el.tag in SPECIAL:
+            if element not in self.open:
+                self.formatting.remove(element)
                 return
-
-    # -- tokenizer callbacks -----------------------------------------------------------
+            at = self.open.index(element)
+            if any(e.tag in SCOPE_ENDS for e in self.open[at + 1:]):
+                return
+            block_at = next((i for i in range(at + 1, len(self.open)) if self.open[i].tag in SPECIAL), None)
+            if block_at is None:
+                self._end_from(at)
+                self.formatting.remove(element)
+                return
+            self._move_block_out(element, at, block_at)
+
+    def _move_block_out(self, element: Element, at: int, block_at: int) -> None:
+        block, parent = self.open[block_at], self.open[at - 1]
+        moved, follows = block, element
+        for depth, between in enumerate(reversed(self.open[at + 1:block_at]), 1):
+            if between in self.formatting and depth > 3:
+                self.formatting.remove(between)
+            if between not in self.formatting:
+                self.open.remove(between)
+                continue
+            copy = Element(between.tag, between.attributes)
+            self.formatting[self.formatting.index(between)] = copy
+            self.open[self.open.index(between)] = copy
+            if moved is block:
+                follows = copy
+            copy.add(moved)
+            moved = copy
+        if moved.parent:
+            moved.parent.children.remove(moved)
+            moved.parent = None
+        self._place(moved, parent)
+        inner = Element(element.tag, element.attributes)
+        inner.children, block.children = block.children, []
+        for child in inner.children:
+            if isinstance(child, Element):
+                child.parent = inner
+        block.add(inner)
+        self.formatting.insert(self.formatting.index(follows) + 1, inner)
+        self.formatting.remove(element)
+        self.open.remove(element)
+        self.open.insert(self.open.index(block) + 1, inner)
+
+    # -- what the parser meets
     def handle_starttag(self, tag, attrs):
-        if tag in ("a", "img"):
-            attrs = self._raw_attrs(attrs)
-        amap: dict = {}
-        for k, v in attrs:
-            if k not in amap:
-                amap[k] = v if v is not None else ""
-        if tag == "html":
-            return
-        if tag == "head":
+        if tag in ("html", "head"):
             return
+        if tag == "body" or self.open[0].tag == "head" and len(self.open) == 1 and tag not in HEAD_CONTENT:
+            self._enter_body()
         if tag == "body":
-            self._ensure_body()
             return
-        if self.body is None and not self.stack and tag in HEAD_CONTENT:
-            self._insert(tag, amap, push=tag not in VOID)
-            self._after_raw_start(tag)
+        attributes = read_attributes(self.get_starttag_text()) if attrs else {}
+        if tag in ("li", "dd", "dt"):
+            self._end(("li",) if tag == "li" else ("dd", "dt"), SPECIAL - {"address", "div", "p"})
+        elif tag in TABLE_ENDS:
+            self._end(TABLE_ENDS[tag], frozenset(["table"]))
+            while self.open[-1].tag not in TABLE_LEVELS and any(e.tag == "table" for e in self.open):
+                self._end_from(len(self.open) - 1)
+        elif tag == "option" and self.open[-1].tag == "option":
+            self._end_from(len(self.open) - 1)
+        if tag in ENDS_PARAGRAPH:
+            self._end_paragraph()
+            if tag in HEADINGS and self.open[-1].tag in HEADINGS:
+                self._end_from(len(self.open) - 1)
+        if tag in FORMATTING:
+            self._start_formatting(tag, attributes)
             return
-        self._ensure_body()
-
-        if tag in CLOSES_P:
-            self._close_p()
-            if tag in HEADINGS and self.stack and self.stack[-1].tag in HEADINGS:
-                self.stack.pop()
-            self._insert(tag, amap, push=tag not in VOID)
-        elif tag in ("li", "dd", "dt"):
-            closes = ("li",) if tag == "li" else ("dd", "dt")
-            for el in reversed(self.stack):
-                if el.tag in closes:
-                    self._generate_implied_end_tags(el.tag)
-                    self._pop_until((el.tag,))
-                    break
-                if el.tag in SPECIAL and el.tag not in ("address", "div", "p"):
-                    break
-            self._close_p()
-            self._insert(tag, amap)
-        elif tag in FORMATTING:
-            if tag == "a":
-                for entry in reversed(self.formatting):
-                    if entry is _MARKER:
-                        break
-                    if entry.tag == "a":
-                        self._formatting_end("a")
-                        if entry in self.formatting:
-                            self.formatting.remove(entry)
-                        if entry in self.stack:
-                            self.stack.remove(entry)
-                        break
-            self._reconstruct()
-            el = self._insert(tag, amap)
-            self.formatting.append(el)
-            if tag == "a" and "href" in amap:
-                self.anchors.append(amap["href"])
-        elif tag in ("td", "th"):
-            if self._in_scope(("td", "th"), frozenset()):
-                self._pop_until(("td", "th"))
-            self._insert(tag, amap)
-        elif tag == "tr":
-            if self._in_scope(("tr",)):
-                self._pop_until(("tr",))
-            self._insert(tag, amap)
-        elif tag in ("applet", "marquee", "object"):
-            self._reconstruct()
-            self._insert(tag, amap)
-            self.formatting.append(_MARKER)
-        elif tag == "option":
-            if self.stack and self.stack[-1].tag == "option":
-                self.stack.pop()
-            self._reconstruct()
-            self._insert(tag, amap)
-        elif tag in VOID:
-            if tag in ("img", "br", "embed", "area", "wbr", "input", "keygen"):
-                self._reconstruct()
-            el = self._insert(tag, amap, push=False)
-            if tag == "img":
-                self.images.append((el, amap))
-        else:
-            self._reconstruct()
-            self._insert(tag, amap)
-        self._after_raw_start(tag)
-
-    def _after_raw_start(self, tag):
-        if tag in RAW_TEXT:
-            self.in_raw = tag
-
-    def _raw_attrs(self, parsed):
-        """Attributes re-read from the raw start tag, with browser rules for references."""
-        raw = self.get_starttag_text()
-        if not raw:
-            return parsed
-        m = _TAG_NAME.match(raw, 1)
-        if not m:
-            return parsed
-        k = m.end()
-        out = []
-        end = len(raw) - 1
-        while k < end:
-            am = _ATTR.match(raw, k)
-            if not am:
-                break
-            name, rest, value = am.group(1, 2, 3)
-            if not rest:
-                value = None
-            elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
-                value = value[1:-1]
-            if value:
-                value = unescape_attribute(value)
-            out.append((name.lower(), value))
-            k = am.end()
-        return out
+        if tag not in SPECIAL or tag in ("img", "br", "embed", "area", "wbr", "input", "button", "select"):
+            self._continue_formatting()
+        self._start(tag, attributes)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+        elif self.open[-1].tag == tag and any(e.tag in ("svg", "math") for e in self.open):
+            self._end_from(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        if self.in_raw is not None and tag == self.in_raw:
-            self.in_raw = None
-            self._other_end(tag)
-            return
-        if tag in ("html", "body", "head"):
-            return
-        if tag == "p":
-            if self._in_scope(("p",), frozenset(["button"])):
-                self._generate_implied_end_tags("p")
-                self._pop_until(("p",))
-            return
-        if tag == "li":
-            if self._in_scope(("li",), frozenset(["ol", "ul"])):
-                self._generate_implied_end_tags("li")
-                self._pop_until(("li",))
-            return
-        if tag in ("dd", "dt"):
-            if self._in_scope((tag,)):
-                self._generate_implied_end_tags(tag)
-                self._pop_until((tag,))
-            return
-        if tag in HEADINGS:
-            if self._in_scope(HEADINGS):
-                self._generate_implied_end_tags()
-                self._pop_until(HEADINGS)
+        if tag in ("html", "head", "body"):
             return
         if tag in FORMATTING:
-            self._formatting_end(tag)
-            return
-        if tag in ("applet", "marquee", "object"):
-            if self._in_scope((tag,)):
-                self._generate_implied_end_tags()
-                self._pop_until((tag,))
-                while self.formatting:
-                    if self.formatting.pop() is _MARKER:
-                        break
-            return
-        if tag == "br":
-            return
-        if tag in SPECIAL and tag not in SKIPPED:
-            if self._in_scope((tag,)):
-                self._generate_implied_end_tags()
-                self._pop_until((tag,))
-            return
-        self._other_end(tag)
+            self._end_formatting(tag)
+        elif tag == "br" or tag == "p" and not self._end_paragraph():
+            self._enter_body()
+            self._place(Element(tag))
+        elif tag in HEADINGS:
+            self._end(HEADINGS)
+        elif tag == "li":
+            self._end(("li",), SCOPE_ENDS | {"ol", "ul"})
+        elif tag in TABLE_LEVELS or tag in ("td", "th", "caption"):
+            self._end((tag,), frozenset(["table"]))
+        elif tag in SPECIAL:
+            self._end((tag,))
+        elif tag != "p":
+            self._end((tag,), SPECIAL)
 
     def handle_data(self, data):
-        if self.in_raw in ESCAPABLE_RAW_TEXT:
-            data = html_lib.unescape(data)
-        if self.body is None and not self.stack:
-            if not strip_ws(data):
-                self._insert_text(data)
-                return
-            self._ensure_body()
-        if self.in_raw is None:
-            self._reconstruct()
-        self._insert_text(data)
+        raw = self.open[-1].tag in self.CDATA_CONTENT_ELEMENTS
+        if self.open[-1].tag in ("title", "textarea"):
+            data = unescape(data)
+        if not raw and data.strip():
+            if len(self.open) == 1:
+                self._enter_body()
+            self._continue_formatting()
+        self._place([data])
 
     def handle_comment(self, data):
-        self._current().children.append(Comment())
-
-    def unknown_decl(self, data):
-        pass
-
-
-def visible_text(node: Element) -> str:
-    """Trimmed non-empty text nodes under node, each followed by one space; skipped elements
-    (and a skipped node itself) contribute nothing."""
-    if node.tag in SKIPPED:
-        return ""
-    out: list[str] = []
-    stack = [iter(node.children)]
-    while stack:
-        child = next(stack[-1], None)
-        if child is None:
-            stack.pop()
-            continue
-        if isinstance(child, Text):
-            s = strip_ws(child.data)
-            if s:
-                out.append(s)
-                out.append(" ")
-        elif isinstance(child, Element) and child.tag not in SKIPPED:
-            stack.append(iter(child.children))
-    return "".join(out)
-
-
-def extract_page(url: str, html: str | None) -> tuple[str, list[str], list[dict]]:
-    """``(text, links, images)`` of one page; images are dicts with ``document_url``,
-    ``alt_text``, ``image_url`` and ``nearby_text``."""
-    if not html:
-        return "", [], []
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    text = visible_text(builder.document)
-    try:
-        base = parse(url)
-    except InvalidURL:
-        return text, [], []
-    links = []
-    for href in builder.anchors:
-        href = strip_ws(href or "")
-        if href == "" or href == "#":
-            continue
-        link = resolve_http_link(base, href)
-        if link is not None:
-            links.append(link)
-    images = []
-    for el, attrs in builder.images:
-        src = strip_ws(attrs.get("src") or "")
-        if not src:
-            continue
-        image_url = resolve_http_link(base, src)
-        if image_url is None:
-            continue
-        images.append({
-            "document_url": base.host,
-            "alt_text": strip_ws(attrs.get("alt") or ""),
-            "image_url": image_url,
-            "nearby_text": strip_ws(visible_text(el.parent)) if el.parent is not None else "",
-        })
-    return text, links, images
+        self._place(Element("#comment"))
+
+    handle_pi = unknown_decl = handle_comment
+
+
+def walk(top: Element) -> Iterator[Element | str]:
+    """Elements and visible texts under an element, itself included, in the order of the page."""
+    todo: list[tuple[Element | list[str], bool]] = [(top, False)]
+    while todo:
+        node, hidden = todo.pop()
+        if isinstance(node, Element):
+            yield node
+            hidden = hidden or node.tag in HIDDEN
+            todo += [(child, hidden) for child in reversed(node.children)]
+        elif not hidden:
+            yield "".join(node)
+
+
+def read_page(page: str | None) -> dict[str, list]:
+    """``texts``, ``hrefs``, ``images`` (``src, alt, around``) and ``surroundings`` of a page, all as written.
+
+    ``around`` numbers the image's parent in ``surroundings``, which holds the texts of each parent once.
+    """
+    found: dict[str, list] = {"texts": [], "hrefs": [], "images": [], "surroundings": []}
+    if not page:
+        return found
+    parents: dict[Element, int] = {}
+    for node in walk(PageTree(page).root):
+        if isinstance(node, str):
+            found["texts"].append(node)
+        elif node.tag == "a" and "href" in node.attributes:
+            found["hrefs"].append(node.attributes["href"])
+        elif node.tag == "img":
+            around = parents.setdefault(node.parent, len(parents))
+            found["images"].append({"src": node.attributes.get("src", ""), "alt": node.attributes.get("alt", ""),
+                                    "around": around})
+    found["surroundings"] = [[t for t in walk(parent) if isinstance(t, str)] for parent in parents]
+    return found

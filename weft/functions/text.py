@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # no-break space) plus tab, line feed, vertical tab, form feed, carriage return and U+0085.
 WHITE_SPACE = r"\p{Z}\t\n\x0B\f\r\x{85}"
 
+# The same characters one by one, as trimming takes them.
+UNICODE_SPACES = (" \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                  "\u2028\u2029\u202f\u205f\u3000")
+
 # Stop words the TF-IDF indexer drops before stemming.
 INDEX_STOP_WORDS = ("the", "and", "is", "in", "to", "a")
 

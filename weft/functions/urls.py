@@ -1,255 +1,83 @@
-"""Link resolution with the semantics of Go's ``net/url`` (``Parse``, ``ResolveReference`` and
-``String``), which turns anchors into the absolute URLs the crawl tables hold.
-
-What this means for a link, beyond RFC 3986 reference resolution:
-
-* the scheme is lower-cased; host, path, query and fragment keep their case;
-* dot segments are removed from every resolved path, absolute links included, and empty
-  segments are kept;
-* a path keeps its escaping when it is validly escaped; otherwise (raw spaces or non-ASCII
-  characters) it is percent-encoded as UTF-8; the same holds for the fragment;
-* an invalid ``%`` escape in the path, a bad port, a control character or a scheme-less first
-  segment holding ``:`` makes the link unparsable, and it is dropped;
-* the query is kept exactly as written.
+"""Link resolution (RFC 3986, section 5) as column expressions.
+
+Scheme in lower case, other parts as written; dot segments go, the query stays as it is, and
+characters that a host, path or fragment may not hold are percent-encoded as UTF-8. Links with
+control characters, a bad ``%`` escape in path or fragment, or no valid host give null, and so do
+links that lead elsewhere than to http or https.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-
-_HEX = "0123456789ABCDEF"
-_BAD_ESCAPE = re.compile(r"%(?![0-9A-Fa-f]{2})")
-_ALNUM = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
-
-# Characters left unescaped, per part of a URL.
-_PATH_SAFE = _ALNUM | frozenset(b"-_.~$&+,/:;=@")
-_FRAGMENT_SAFE = _ALNUM | frozenset(b"-_.~$&+,/:;=?@!()*")
-_HOST_SAFE = _ALNUM | frozenset(b"-_.~!$&'()*+,;=:[]<>\"")
-# Characters a validly escaped path or fragment may hold besides the safe ones.
-_VALID_EXTRA = frozenset(b"!$&'()*+,;=:@[]%")
-
-
-class InvalidURL(ValueError):
-    pass
-
-
-def _unescape(s: str, host: bool = False) -> bytes:
-    if _BAD_ESCAPE.search(s):
-        raise InvalidURL(s)
-    raw = s.encode("utf-8", "surrogatepass")
-    if host:
-        for b in raw:
-            if b < 0x80 and b not in _HOST_SAFE and b != ord("%"):
-                raise InvalidURL(s)
-    out = bytearray()
-    i = 0
-    while i < len(raw):
-        b = raw[i]
-        if b == 0x25:  # '%'
-            out.append(int(raw[i + 1 : i + 3], 16))
-            i += 3
-        else:
-            out.append(b)
-            i += 1
-    return bytes(out)
-
-
-def _escape(data: bytes, safe: frozenset) -> str:
-    return "".join(chr(b) if b in safe else "%" + _HEX[b >> 4] + _HEX[b & 15] for b in data)
-
-
-def _valid_encoded(s: str, safe: frozenset) -> bool:
-    for ch in s:
-        o = ord(ch)
-        if o >= 0x80 or (o not in safe and o not in _VALID_EXTRA):
-            return False
-    return True
-
-
-def _escaped(raw: str, safe: frozenset) -> str:
-    """The escaped form Go prints for a path or fragment given as written."""
-    if _valid_encoded(raw, safe):
-        return raw
-    return _escape(_unescape(raw), safe)
-
-
-@dataclass
-class URL:
-    scheme: str = ""
-    opaque: str = ""
-    userinfo: str | None = None
-    host: str = ""
-    path: str = ""  # escaped form, validated
-    force_query: bool = False
-    raw_query: str = ""
-    fragment: str | None = None  # escaped form, validated
-
-    def string(self) -> str:
-        out = []
-        if self.scheme:
-            out.append(self.scheme + ":")
-        if self.opaque:
-            out.append(self.opaque)
-        else:
-            if self.scheme or self.host or self.userinfo is not None:
-                if self.host or self.path or self.userinfo is not None:
-                    out.append("//")
-                if self.userinfo is not None:
-                    out.append(self.userinfo + "@")
-                if self.host:
-                    out.append(_escape(self.host.encode("utf-8", "surrogatepass"), _HOST_SAFE))
-            path = _escaped(self.path, _PATH_SAFE) if self.path else ""
-            if path and not path.startswith("/") and self.host:
-                out.append("/")
-            if not out and ":" in path.split("/", 1)[0]:
-                out.append("./")
-            out.append(path)
-        if self.force_query or self.raw_query:
-            out.append("?" + self.raw_query)
-        if self.fragment:
-            out.append("#" + _escaped(self.fragment, _FRAGMENT_SAFE))
-        return "".join(out)
-
-
-def _split_scheme(raw: str) -> tuple[str, str]:
-    for i, ch in enumerate(raw):
-        if ch.isascii() and ch.isalpha():
-            continue
-        if ch.isascii() and (ch.isdigit() or ch in "+-."):
-            if i == 0:
-                return "", raw
-            continue
-        if ch == ":":
-            if i == 0:
-                raise InvalidURL("missing protocol scheme")
-            return raw[:i], raw[i + 1 :]
-        return "", raw
-    return "", raw
-
-
-def _valid_port(port: str) -> bool:
-    return port == "" or (port.startswith(":") and port[1:].isdigit() and port[1:].isascii()) or port == ":"
-
-
-def _parse_host(host: str) -> str:
-    if host.startswith("["):
-        end = host.find("]")
-        if end < 0 or not _valid_port(host[end + 1 :]):
-            raise InvalidURL(host)
-    else:
-        i = host.rfind(":")
-        if i >= 0 and not _valid_port(host[i:]):
-            raise InvalidURL(host)
-    return _unescape(host, host=True).decode("utf-8", "surrogateescape")
-
-
-def parse(raw: str) -> URL:
-    """Parse a URL or reference the way Go's ``url.Parse`` does."""
-    if any(ord(c) < 0x20 or ord(c) == 0x7F for c in raw):
-        raise InvalidURL("control character")
-    rest, sep, frag = raw.partition("#")
-    u = URL()
-    if sep:
-        _unescape(frag)  # validates the fragment's escapes
-        u.fragment = frag
-    if rest == "*":
-        u.path = "*"
-        return u
-    scheme, rest = _split_scheme(rest)
-    u.scheme = scheme.lower()
-    if rest.endswith("?") and rest.count("?") == 1:
-        u.force_query = True
-        rest = rest[:-1]
-    else:
-        rest, _, u.raw_query = rest.partition("?")
-    if not rest.startswith("/"):
-        if u.scheme:
-            u.opaque = rest
-            return u
-        if ":" in rest.split("/", 1)[0]:
-            raise InvalidURL("first path segment in URL cannot contain colon")
-    if (u.scheme or not rest.startswith("///")) and rest.startswith("//"):
-        authority, slash, tail = rest[2:].partition("/")
-        rest = slash + tail
-        at = authority.rfind("@")
-        if at >= 0:
-            u.userinfo = authority[:at]
-            authority = authority[at + 1 :]
-        u.host = _parse_host(authority)
-    _unescape(rest)  # validates the path's escapes
-    u.path = rest
-    return u
-
-
-def _remove_dot_segments(full: str) -> str:
-    """Remove '.' and '..' segments; the result always starts with one '/'."""
-    if full == "":
-        return ""
-    dst = "/"
-    first = True
-    elem = ""
-    for elem in full.split("/"):
-        if elem == ".":
-            first = False
-            continue
-        if elem == "..":
-            body = dst[1:]
-            cut = body.rfind("/")
-            dst = "/" + (body[:cut] if cut >= 0 else "")
-            first = cut < 0
-            continue
-        if not first:
-            dst += "/"
-        dst += elem
-        first = False
-    if elem in (".", ".."):
-        dst += "/"
-    if len(dst) > 1 and dst[1] == "/":
-        dst = dst[1:]
-    return dst
-
-
-def _resolve_path(base: str, ref: str) -> str:
-    if ref == "":
-        full = base
-    elif not ref.startswith("/"):
-        full = base[: base.rfind("/") + 1] + ref
-    else:
-        full = ref
-    return _remove_dot_segments(full)
-
-
-def resolve(base: URL, ref: URL) -> URL:
-    """Go's ``URL.ResolveReference``."""
-    u = URL(scheme=ref.scheme or base.scheme, opaque=ref.opaque, userinfo=ref.userinfo,
-            host=ref.host, path=ref.path, force_query=ref.force_query,
-            raw_query=ref.raw_query, fragment=ref.fragment)
-    if ref.scheme or ref.host or ref.userinfo is not None:
-        u.path = _resolve_path(_escaped(ref.path, _PATH_SAFE) if ref.path else "", "")
-        return u
-    if ref.opaque:
-        u.userinfo, u.host, u.path = None, "", ""
-        return u
-    if ref.path == "" and not ref.force_query and ref.raw_query == "":
-        u.raw_query = base.raw_query
-        if not ref.fragment:
-            u.fragment = base.fragment
-    u.host = base.host
-    u.userinfo = base.userinfo
-    base_path = _escaped(base.path, _PATH_SAFE) if base.path else ""
-    ref_path = _escaped(ref.path, _PATH_SAFE) if ref.path else ""
-    u.path = _resolve_path(base_path, ref_path)
-    return u
-
-
-def resolve_http_link(base: URL, href: str) -> str | None:
-    """Absolute form of an href resolved against a page URL, or None when the href does not
-    parse or does not resolve to http or https."""
-    try:
-        u = resolve(base, parse(href))
-    except (InvalidURL, ValueError):
-        return None
-    if u.scheme not in ("http", "https"):
-        return None
-    return u.string()
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Scheme, authority, path, query and fragment (RFC 3986, appendix B), the last four with their delimiters.
+_PARTS = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$"
+_AUTHORITY = r"^//([^@]*@)?(\[[^\]]*\]|[^\s:@\[\]\\^`{|}]+)(:[0-9]*)?$"
+_BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+_DOT_SEGMENT = r"/\.\.?(/|$)"
+# Characters that stay as they are: unreserved and reserved ones, and the escapes already there.
+_KEPT = r"A-Za-z0-9\-._~:/?#\[\]@!$&'()*+,;=%"
+
+
+def url_parts(url: Column) -> Column:
+    """A struct of ``scheme, authority, path, query, fragment``; parts that are missing are ''."""
+    names = ["scheme", "authority", "path", "query", "fragment"]
+    return F.struct(*(F.regexp_extract(url, _PARTS, i + 1).alias(name) for i, name in enumerate(names)))
+
+
+def host(parts: Column) -> Column:
+    """The host of a URL, with its port if it names one."""
+    return F.regexp_replace(parts["authority"], "^//([^@]*@)?", "")
+
+
+def _encoded(part: Column) -> Column:
+    runs = F.regexp_extract_all(part, F.lit(f"[{_KEPT}]+|[^{_KEPT}]+"), F.lit(0))
+    encode = lambda run: F.when(run.rlike(f"^[{_KEPT}]"), run).otherwise(
+        F.regexp_replace(F.hex(F.encode(run, "UTF-8")), "(..)", "%$1"))
+    return F.when(part.rlike(f"[^{_KEPT}]"), F.array_join(F.transform(runs, encode), "")).otherwise(part)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """``/a/./b/../c`` as ``/a/c``; a path that ends in a dot segment ends in a slash."""
+    segments = F.split(F.substring(path, 2, 2**31 - 1), "/")
+    step = lambda kept, segment: (
+        F.when(segment == ".", kept)
+        .when(segment == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0))))
+        .otherwise(F.concat(kept, F.array(segment))))
+    kept = F.aggregate(segments, F.array().cast("array<string>"), step)
+    end = F.when(path.rlike(r"/\.\.?$"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    resolved = F.concat(F.lit("/"), F.array_join(F.concat(kept, end), "/"))
+    return F.when(path.rlike(_DOT_SEGMENT), resolved).otherwise(path)
+
+
+def _target(ref: Column, base: Column) -> Column:
+    """The parts of a reference seen from a page (RFC 3986, section 5.2.2)."""
+    own_host = (ref["scheme"] != "") | (ref["authority"] != "")
+    own_path = own_host | ref["path"].startswith("/")
+    folder = F.when(base["path"] == "", "/").otherwise(F.regexp_extract(base["path"], "(?s)^.*/", 0))
+    return F.struct(
+        F.lower(F.when(ref["scheme"] != "", ref["scheme"]).otherwise(base["scheme"])).alias("scheme"),
+        F.when(own_host, ref["authority"]).otherwise(base["authority"]).alias("authority"),
+        F.when(own_path, ref["path"]).when(ref["path"] == "", base["path"])
+        .otherwise(F.concat(folder, ref["path"])).alias("path"),
+        F.when(own_path | (ref["path"] != "") | (ref["query"] != ""), ref["query"])
+        .otherwise(base["query"]).alias("query"),
+        F.when(ref["fragment"] == "#", "").otherwise(ref["fragment"]).alias("fragment"),
+        # without a scheme, the first segment of a path may not hold a colon
+        ((ref["scheme"] == "") & (ref["authority"] == "") & ref["path"].rlike("^[^/]*:")).alias("unclear"),
+    )
+
+
+def resolve_links(refs: Column, base: Column) -> Column:
+    """The absolute http(s) URL of each reference in an array, null where there is none.
+
+    ``base`` holds the ``url_parts`` of the page; make it a column first, as each reference reads it.
+    """
+    parts = F.transform(refs, lambda ref: F.when(~ref.rlike(r"[\x00-\x1F\x7F]"), url_parts(ref)))
+    targets = F.transform(parts, lambda ref: F.when(ref.isNotNull(), _target(ref, base)))
+    fits = lambda t: (t["scheme"].isin("http", "https") & t["authority"].rlike(_AUTHORITY) & ~t["unclear"]
+                      & ~t["path"].rlike(_BAD_ESCAPE) & ~t["fragment"].rlike(_BAD_ESCAPE))
+    return F.transform(targets, lambda t: F.when(fits(t), F.concat(
+        t["scheme"], F.lit(":"), _encoded(t["authority"]), _encoded(_without_dot_segments(t["path"])), t["query"],
+        _encoded(t["fragment"]))))

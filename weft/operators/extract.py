@@ -1,7 +1,7 @@
 """Page extraction as a partition-parallel Spark job.
 
-Pages are parsed once each inside ``mapInPandas`` (Arrow batches, no shuffle); text, links and
-images are then plain DataFrame projections of the extracted entries.
+Pages are parsed once each inside ``mapInPandas``, which returns texts and attributes as written;
+trimming, joining and link resolution are column expressions.
 """
 
 from __future__ import annotations
@@ -9,40 +9,52 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weft.functions.html import read_page
+from weft.functions.text import UNICODE_SPACES
+from weft.functions.urls import host, resolve_links, url_parts
+
 IMAGE_TYPE = T.StructType([
     T.StructField("document_url", T.StringType()),
     T.StructField("alt_text", T.StringType()),
     T.StructField("image_url", T.StringType()),
     T.StructField("nearby_text", T.StringType()),
 ])
-ENTRY_FIELDS = [
+ENTRY_TYPE = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("outLinks", T.ArrayType(T.StringType())),
     T.StructField("imageLinks", T.ArrayType(IMAGE_TYPE)),
-]
-ENTRY_TYPE = T.StructType(ENTRY_FIELDS)
+])
+
+
+# What parsing finds in a page, before texts are joined and links resolved.
+FOUND_TYPE = T.StructType([
+    T.StructField("texts", T.ArrayType(T.StringType())),
+    T.StructField("hrefs", T.ArrayType(T.StringType())),
+    T.StructField("images", T.ArrayType(T.StructType([
+        T.StructField("src", T.StringType()), T.StructField("alt", T.StringType()), T.StructField("around", T.IntegerType()),
+    ]))),
+    T.StructField("surroundings", T.ArrayType(T.ArrayType(T.StringType()))),
+])
+
+
+def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pages in batches:
+        found = pd.DataFrame([read_page(html) for html in pages["html"]], index=pages.index, columns=FOUND_TYPE.names)
+        yield pages.drop(columns="html").join(found)
+
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(UNICODE_SPACES))
 
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from weft.functions.html import extract_page
 
-    for pdf in batches:
-        texts, links, images = [], [], []
-        for url, html in zip(pdf["url"], pdf["html"]):
-            text, out_links, image_links = extract_page(url, html if isinstance(html, str) else None)
-            texts.append(text)
-            links.append(out_links)
-            images.append(image_links)
-        out = pdf.drop(columns=["html"])
-        out["text"] = texts
-        out["outLinks"] = links
-        out["imageLinks"] = images
-        yield out
+def _joined(texts: Column) -> Column:
+    """Trimmed texts that are not empty, with a space between them."""
+    return F.array_join(F.filter(F.transform(texts, _trimmed), lambda text: text != ""), " ")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -54,12 +66,23 @@ def page_entries(pages: DataFrame, key: str | None = "fetch_id") -> DataFrame:
     """One entry per page row: ``[key,] url, text, outLinks, imageLinks``; null or empty HTML
     gives empty text and empty lists. ``pages`` holds ``url``, ``html`` and the key column."""
     keys = [key] if key else []
-    key_fields = [f for f in pages.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + ENTRY_FIELDS)
     rows = pages.select(*keys, "url", "html")
+    row_fields = rows.schema.fields[:-1]
     if not pages.isStreaming:
         rows = spread(rows)
-    return rows.mapInPandas(_extract_batches, schema)
+    found = rows.mapInPandas(_parse_batches, T.StructType([*row_fields, *FOUND_TYPE])).select(
+        *keys, "url", "hrefs", "images", url_parts(F.coalesce("url", F.lit(""))).alias("page"),
+        _joined(F.col("texts")).alias("text"), F.transform("surroundings", _joined).alias("surroundings"))
+
+    hrefs = F.filter(F.transform("hrefs", _trimmed), lambda href: ~href.isin("", "#"))
+    sources = F.transform("images", lambda image: F.nullif(_trimmed(image["src"]), F.lit("")))
+    images = F.zip_with("images", resolve_links(sources, F.col("page")), lambda image, link: F.struct(
+        host(F.col("page")).alias("document_url"), _trimmed(image["alt"]).alias("alt_text"), link.alias("image_url"),
+        F.get("surroundings", image["around"]).alias("nearby_text")))
+    return found.select(
+        *keys, "url", F.when(F.col("text") == "", "").otherwise(F.concat("text", F.lit(" "))).alias("text"),
+        F.filter(resolve_links(hrefs, F.col("page")), lambda link: link.isNotNull()).alias("outLinks"),
+        F.filter(images, lambda image: image["image_url"].isNotNull()).alias("imageLinks"))
 
 
 def page_text(entries: DataFrame, key: str = "fetch_id") -> DataFrame:
