@@ -6,7 +6,7 @@ import os
 import duckdb
 
 TABLES = ["crawl_seeds", "fetch_log", "entry_queue", "doc_store", "index_postings", "weight_rows",
-          "image_records", "link_finds", "search_log"]
+          "image_records", "link_finds", "search_log", "refetch_log"]
 
 
 def duck(tables_dir):

@@ -17,6 +17,11 @@ MESSAGES = [
     (11, '{"url": "https://a.test/5", "text": "caf\\u00e9"}'),
     (11, '{"url": "https://a.test/5", "text": "caf\\u00e9"}'),
     (12, '{"url": "https://a.test/6", "imageLinks": [{"image_url": 5}]}'),
+    (13, '{"url": "https://a.test/7"} trailing'),
+    (14, '{"url": "https://a.test/7"}{"url": "https://a.test/8"}'),
+    (15, '{"url": "https://a.test/7", "text": "x", "outLinks": [null]}'),
+    (16, '{"url": "https://a.test/7", "extra": NaN}'),
+    (17, None),
 ]
 
 
@@ -27,7 +32,7 @@ def _queue(spark):
 
 def test_decode(spark):
     rows = {r.msg_id: r for r in entry_io.entries_read(_queue(spark)).collect()}
-    assert len(rows) == 12
+    assert len(rows) == 17
     assert {m for m, r in rows.items() if r.valid} == {1, 2, 3, 11}
     assert rows[3].text == "" and rows[3].outLinks == []
     assert rows[1].imageLinks[0].nearby_text == ""
@@ -36,6 +41,25 @@ def test_decode(spark):
     assert rows[5].url is None and rows[5].text is None
 
 
+def test_extra_keys_may_hold_anything(spark):
+    digits = "1" * 5000
+    queue = spark.createDataFrame([
+        (1, '{"url": "u", "extra": 1, "extra": [2], "more": %s}' % digits, None),
+        (2, '{"url": "u", "text": "half a pair \\ud800 left"}', None),
+    ], "msg_id long, payload string, enqueued_at timestamp_ntz")
+    rows = {r.msg_id: r for r in entry_io.entries_read(queue).collect()}
+    assert rows[1].valid and rows[1].text == ""
+    assert rows[2].valid and rows[2].text == "half a pair ? left"
+
+
+def test_very_long_message_decodes(spark):
+    queue = spark.range(1).select(
+        F.col("id").alias("msg_id"), F.lit(None).cast("timestamp_ntz").alias("enqueued_at"),
+        F.concat(F.lit('{"url": "u", "text": "'), F.repeat(F.lit("long text "), (F.col("id") + (13 << 20)).cast("int")), F.lit('"}')).alias("payload"))
+    row = entry_io.entries_read(queue).select("valid", F.length("text").alias("n")).first()
+    assert row.valid and row.n == 130 << 20
+
+
 def test_first_arrival_wins(spark):
     decoded = entry_io.entries_read(_queue(spark))
     known = spark.createDataFrame([("https://a.test/2",)], "url string")

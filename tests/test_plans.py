@@ -29,6 +29,21 @@ def test_latest_fetch_ids_do_not_read_html(spark, sf001):
     assert scan and all("html" not in line for line in scan)
 
 
+def test_latest_pages_do_not_pass_an_aggregation(spark, sf001):
+    from weft.plans import extraction
+
+    text = plan(extraction.latest_page_versions(spark, sf001))
+    assert "html" not in "".join(part for part in text.split("\n\n") if "Aggregate" in part.split("\n")[0])
+
+
+def test_texts_are_split_once(spark, sf001):
+    from weft.operators import analysis, fulltext
+
+    docs = t.documents(spark, sf001)
+    for result in (analysis.term_frequency(docs), fulltext.text_vectors(docs, ["url"], "content", "v")):
+        assert "regexp_extract_all" not in plan(result)  # what is left to do starts from stored words
+
+
 def test_no_join_with_stored_keys_is_forced(spark):
     new = spark.createDataFrame([("a",), ("5",)], "url string")
     stored = spark.range(100000).selectExpr("cast(id as string) as url")

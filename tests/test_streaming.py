@@ -36,7 +36,7 @@ def test_search_stream_equals_batch(spark, sf001, scratch):
     from weft.sources import tables as t
 
     log = t.search_log(spark, sf001)
-    idx = search.SearchIndex.build(t.postings(spark, sf001), t.doc_store(spark, sf001)).save(spark, scratch + "/idx")
+    idx = search.SearchIndex.build(t.postings(spark, sf001), t.doc_store(spark, sf001))
     src = scratch + "/src"
     log.where("query_id <= 1000").write.parquet(src + "/a")
     log.where("query_id > 1000").write.parquet(src + "/b")

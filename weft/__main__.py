@@ -11,10 +11,10 @@ import argparse
 import inspect
 import sys
 
-from weft.plans import crawl, extraction, indexing, loading, search
+from weft.plans import crawl, extraction, freshness, indexing, loading, reports, search
 from weft.session import build_session
 
-MODULES = (extraction, loading, indexing, search, crawl)
+MODULES = (extraction, loading, indexing, search, crawl, freshness, reports)
 
 
 def jobs() -> dict:

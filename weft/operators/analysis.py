@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.stemming import porter_udf
 from weft.functions.text import INDEX_STOP_WORDS, clean_text, split_words
+from weft.session import stable
 
 
 def corpus_clean(docs: DataFrame, text_col: str = "content") -> DataFrame:
@@ -51,7 +52,7 @@ def word_counts(docs: DataFrame, text_col: str = "content") -> DataFrame:
 
 def term_frequency(docs: DataFrame, text_col: str = "content") -> DataFrame:
     """The inverted index ``term, document_url, tf``: raw count of each stem per document."""
-    counts = word_counts(docs, text_col)
+    counts = stable(word_counts(docs, text_col))  # read twice: for the dictionary and to apply it
     stems = vocabulary_stems(counts)
     return (
         counts.join(stems, "word")

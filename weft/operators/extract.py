@@ -104,14 +104,12 @@ def page_images(entries: DataFrame, key: str = "fetch_id") -> DataFrame:
     )
 
 
-def latest_versions(fetches: DataFrame, key: str = "url") -> DataFrame:
-    """The most recent fetch per URL (greatest ``fetched_at``, then greatest ``fetch_id``).
-
-    A grouped ``max_by`` aggregates partially on each partition before the shuffle, so a URL
-    fetched very often does not gather all its rows in one task.
-    """
-    cols = [c for c in fetches.columns if c != key]
-    latest = fetches.groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_row")
-    )
-    return latest.select(key, *(F.col(f"_row.{c}").alias(c) for c in cols))
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """``url, fetch_id`` of the most recent fetch per URL (greatest ``fetched_at``, then greatest
+    ``fetch_id``), from these columns alone."""
+    return fetches.groupBy("url").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+
+
+def latest_versions(fetches: DataFrame) -> DataFrame:
+    """The rows of ``latest_fetches``; pages join their ids once and never pass an aggregation."""
+    return fetches.join(latest_fetches(fetches).select("fetch_id"), "fetch_id", "left_semi").select(*fetches.columns)

@@ -72,13 +72,16 @@ def text_postings(df: DataFrame, keys: Sequence[str], text_col: str,
     keep = F.col("word").isNotNull() & _not_stop(F.col("word"))
     tokens = exploded.select(*keys, "_null", F.when(keep, F.col("word")).alias("word"),
                              F.when(keep, F.col("pos")).alias("pos"))
-    per_word = tokens.groupBy(*keys, "_null", "word").agg(
+    # Read twice, for the dictionary and to apply it; kept so that texts are split once.
+    per_word = stable(tokens.groupBy(*keys, "_null", "word").agg(
         F.collect_list(F.least(F.col("pos") + 1, F.lit(FULLTEXT_MAX_POSITION))).alias("p")
-    )
+    ))
     if dictionary is None:
         dictionary = lexeme_dictionary(per_word)
-    stemmed = per_word.join(dictionary, "word", "left").repartition(*keys)
-    return stemmed.groupBy(*keys, "_null", "lexeme").agg(
+    has_word = F.col("word").isNotNull()  # rows without one skip the join, where they would share a key
+    stemmed = per_word.where(has_word).join(dictionary, "word", "left").unionByName(
+        per_word.where(~has_word).withColumn("lexeme", F.lit(None).cast("string")))
+    return stemmed.repartition(*keys).groupBy(*keys, "_null", "lexeme").agg(
         F.slice(F.array_distinct(F.array_sort(F.flatten(F.collect_list("p")))), 1,
                 FULLTEXT_MAX_POSITIONS_PER_LEXEME).alias("positions")
     )
@@ -90,8 +93,11 @@ def text_vectors(df: DataFrame, keys: Sequence[str], text_col: str, vector_col:
 
     Null text gives a null vector and text without lexemes an empty map.
     """
-    keys = list(keys)
-    per_lexeme = text_postings(df, keys, text_col, dictionary)
+    return postings_vectors(text_postings(df, keys, text_col, dictionary), keys, vector_col)
+
+
+def postings_vectors(per_lexeme: DataFrame, keys: Sequence[str], vector_col: str) -> DataFrame:
+    """The vectors that rows of ``text_postings`` make up."""
     entry = F.when(F.col("lexeme").isNotNull(), F.struct("lexeme", "positions"))
     return per_lexeme.groupBy(*keys).agg(
         F.when(F.max("_null"), F.lit(None)).otherwise(F.map_from_entries(F.collect_list(entry))).alias(vector_col)
@@ -134,12 +140,14 @@ def _query_keys(lexemes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.select("query_id", "qkey"), keyed.select("qkey", "lexemes").distinct()
 
 
-def match_keys(keys: DataFrame, postings: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+def match_keys(keys: DataFrame, postings: DataFrame, id_cols: Sequence[str],
+               counts: DataFrame | None = None) -> DataFrame:
     """``qkey, id_cols..., positions``: every text holding all of a key's lexemes, with the
-    position arrays in the key's lexeme order."""
+    position arrays in the key's lexeme order. ``counts`` (``lexeme, df``) are the texts of each
+    lexeme where they are stored; else they are counted."""
     id_cols = list(id_cols)
     p = postings.select(*id_cols, "lexeme", "positions")
-    dfs = p.groupBy("lexeme").agg(F.count(F.lit(1)).alias("df"))
+    dfs = counts or p.groupBy("lexeme").agg(F.count(F.lit(1)).alias("df"))
     per = keys.select("qkey", F.size("lexemes").alias("n"), F.posexplode("lexemes").alias("li", "lexeme"))
     rarest = per.join(dfs, "lexeme", "left").groupBy("qkey").agg(
         F.min_by("lexeme", F.struct(F.coalesce("df", F.lit(0)), "lexeme")).alias("lexeme"),
@@ -173,7 +181,7 @@ def fulltext_matches(lexemes: DataFrame, postings: DataFrame, id_cols: Sequence[
 
 
 def ranked_top(lexemes: DataFrame, postings: DataFrame, id_cols: Sequence[str],
-               limit: int, tie_breakers: Sequence[str]) -> DataFrame:
+               limit: int, tie_breakers: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """``query_id, rank, id_cols..., score``: the ``limit`` best texts per query; ranking is
     done once per distinct lexeme set, before joining back to the query ids."""
     from weft.operators.fuzzy import top_k
@@ -182,11 +190,11 @@ def ranked_top(lexemes: DataFrame, postings: DataFrame, id_cols: Sequence[str],
     # One lexeme: the rank grows strictly with the number of positions, so the best texts are
     # those with the most positions; a per-lexeme top-k replaces scoring every match.
     single = keys.where(F.size("lexemes") == 1).select("qkey", F.col("lexemes")[0].alias("lexeme"))
-    counts = postings.select(*id_cols, "lexeme", F.size("positions").alias("n"), F.array("positions").alias("positions"))
-    top_single = single.join(counts, "lexeme")
+    sizes = postings.select(*id_cols, "lexeme", F.size("positions").alias("n"), F.array("positions").alias("positions"))
+    top_single = single.join(sizes, "lexeme")
     top_single = top_k(top_single, "qkey", "n", limit, *tie_breakers).drop("rank")
     top_single = rank_matches(top_single.select("qkey", *id_cols, "positions"))
-    several = rank_matches(match_keys(keys.where(F.size("lexemes") > 1), postings, id_cols))
+    several = rank_matches(match_keys(keys.where(F.size("lexemes") > 1), postings, id_cols, counts))
     scored = top_single.unionByName(several)
     best = top_k(scored.select("qkey", *id_cols, "score"), "qkey", "score", limit, *tie_breakers)
     return by_query.join(best, "qkey").drop("qkey").withColumn("rank", F.col("rank").cast("int"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators import extract, frontier, loads
+from weft.operators import authority, extract, frontier, loads
 from weft.session import is_missing_path, run_dir, stable
 from weft.sources import entries as entry_io
 from weft.sources import tables as t
@@ -54,6 +54,12 @@ def link_graph_merge(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out + "/edges")
 
 
+def link_authority(spark: SparkSession, tables: str) -> DataFrame:
+    """Every linking or linked page ranked by the links that point to it: ``url, in_links, out_links, authority``."""
+    edges = t.link_finds(spark, tables).select(F.col("from_url").alias("src"), F.col("to_url").alias("dst")).distinct()
+    return authority.link_authority(stable(edges), run_dir(spark, "link_authority"))
+
+
 def _seeds(spark: SparkSession, tables: str) -> DataFrame:
     return t.first_seeds(t.crawl_seeds(spark, tables))
 
@@ -86,9 +92,7 @@ def crawl(spark: SparkSession, seeds: DataFrame, fetches: DataFrame, budget: int
     URLs. Every visited URL gets one entry (an empty one when it was never fetched), appended
     once to ``state_dir/entries`` as JSON records. Returns ``url, depth, visit_rank, fetched``.
     """
-    latest_ids = stable(
-        fetches.groupBy("url").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    )
+    latest_ids = stable(extract.latest_fetches(fetches))
 
     def pages_of(urls: DataFrame) -> DataFrame:
         wanted = latest_ids.join(urls, "url").select("fetch_id")

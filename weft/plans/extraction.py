@@ -45,8 +45,10 @@ def page_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Every frontier URL (distinct ``link_finds`` targets with their first ``seq``) with its
     latest stored page, or nulls when it was never fetched."""
     frontier = t.link_finds(spark, tables).groupBy(F.col("to_url").alias("url")).agg(F.min("seq").alias("seq"))
-    latest = latest_page_versions(spark, tables).select("url", "fetch_id", "status", "html")
-    return frontier.join(latest, "url", "left").select("url", "seq", "fetch_id", "status", "html")
+    fetches = t.fetch_log(spark, tables)
+    found = frontier.join(extract.latest_fetches(fetches), "url", "left")  # ids first: only their pages are moved
+    return found.join(fetches.select("fetch_id", "status", "html"), "fetch_id", "left").select(
+        "url", "seq", "fetch_id", "status", "html")
 
 
 def extract_fetched_pages(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import analysis, fulltext, fuzzy, index
-from weft.session import stable
+from weft.session import run_dir, stable
 from weft.sources import tables as t
 
 # Penalty per edit of the typo-tolerant search: the default, and the one used when answering
@@ -127,6 +127,9 @@ class SearchIndex:
     weights: DataFrame  # document_url, term, tf_idf
     postings: DataFrame  # url, lexeme, positions
     snippets: DataFrame  # doc_url, snippet
+    counts: DataFrame | None = None  # lexeme, df: the documents of each lexeme
+    images: DataFrame | None = None  # image_url, document_url, lexeme, positions
+    image_counts: DataFrame | None = None  # lexeme, df
 
     @staticmethod
     def build(postings: DataFrame, docs: DataFrame) -> "SearchIndex":
@@ -136,20 +139,64 @@ class SearchIndex:
             snippets=_snippets(docs),
         )
 
-    def save(self, spark: SparkSession, folder: str) -> "SearchIndex":
-        """Write the three tables and return the index as read back; the full-text index is
-        clustered by lexeme so lookups of a lexeme read few row groups."""
-        self.weights.write.parquet(f"{folder}/weights")
-        self.postings.repartitionByRange("lexeme", "url").sortWithinPartitions("lexeme", "url").write.parquet(
-            f"{folder}/postings")
-        self.snippets.write.parquet(f"{folder}/snippets")
-        return SearchIndex(*(spark.read.parquet(f"{folder}/{n}") for n in ("weights", "postings", "snippets")))
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "SearchIndex":
+        """The index that ``store_index`` wrote to ``folder``."""
+        def table(name: str) -> DataFrame:
+            return spark.read.parquet(f"{folder}/{name}")
+
+        def counts(part: str) -> DataFrame:
+            return table("dictionary").where(F.col("part") == part).select(
+                F.col("term").alias("lexeme"), F.col("entries").alias("df"))
+
+        return SearchIndex(table("weights").select("document_url", "term", "tf_idf"), table("document_postings"),
+                           table("snippets"), counts("documents"), table("image_postings"), counts("images"))
+
+
+def store_index(postings: DataFrame, docs: DataFrame, images: DataFrame, folder: str) -> None:
+    """Compute all that searches read and write it to the new ``folder``, for ``SearchIndex.load``.
+
+    Tables: ``weights``; ``documents`` and ``images``, their full-text vectors; the same as rows per
+    lexeme in ``document_postings`` and ``image_postings``; ``snippets``; and the ``dictionary`` of
+    ``part, term, entries, occurrences``. Rows are clustered by term, so looking up a term reads few
+    row groups, and a very common term spreads over several files.
+    """
+    spark = docs.sparkSession
+
+    def clustered(df: DataFrame, *by: str) -> DataFrame:
+        return df.repartitionByRange(*by).sortWithinPartitions(*by)
+
+    def store_texts(texts: DataFrame, keys: list[str], part: str, vector: str, rows: str) -> DataFrame:
+        found = stable(fulltext.text_postings(texts, keys, "text"))
+        fulltext.postings_vectors(found, keys, vector).write.parquet(f"{folder}/{part}")
+        lexemes = found.where(F.col("lexeme").isNotNull()).drop("_null")
+        clustered(lexemes, "lexeme", *keys).write.parquet(f"{folder}/{rows}")
+        return spark.read.parquet(f"{folder}/{rows}").select(
+            F.lit(part).alias("part"), F.col("lexeme").alias("term"), F.size("positions").cast("long").alias("n"))
+
+    merged = stable(index.index_merge(postings))
+    clustered(index.tf_idf(merged), "term", "document_url").write.parquet(f"{folder}/weights")
+    _snippets(docs).write.parquet(f"{folder}/snippets")
+    held = merged.select(F.lit("weights").alias("part"), "term", F.col("tf").alias("n")).unionByName(
+        store_texts(docs.select("url", F.col("content").alias("text")), ["url"], "documents", "content_vector",
+                    "document_postings")).unionByName(
+        store_texts(images.select("image_url", "document_url", image_search_text().alias("text")),
+                    ["image_url", "document_url"], "images", "image_vector", "image_postings"))
+    held.groupBy("part", "term").agg(F.count(F.lit(1)).alias("entries"), F.sum("n").alias("occurrences")).write.parquet(
+        f"{folder}/dictionary")
+
+
+def build_search_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the search index of all documents and images; returns its dictionary: ``part, term, entries, occurrences``."""
+    folder = run_dir(spark, "search_index")
+    store_index(t.postings(spark, tables), t.doc_store(spark, tables), t.image_records(spark, tables), folder)
+    return spark.read.parquet(f"{folder}/dictionary")
 
 
 def fulltext_top(lexemes: DataFrame, postings: DataFrame, snippets: DataFrame,
-                 limit: int = RESULTS_PER_QUERY) -> DataFrame:
+                 limit: int = RESULTS_PER_QUERY, counts: DataFrame | None = None) -> DataFrame:
     """``query_id, rank, doc_url, score, snippet``: the best all-words matches per query."""
-    best = fulltext.ranked_top(lexemes, postings, ["url"], limit, ["url"])
+    best = fulltext.ranked_top(lexemes, postings, ["url"], limit, ["url"], counts)
     best = best.select("query_id", "rank", F.col("url").alias("doc_url"), "score")
     return best.join(snippets, "doc_url").select("query_id", "rank", "doc_url", "score", "snippet")
 
@@ -176,10 +223,11 @@ def image_postings(images: DataFrame) -> DataFrame:
     )
 
 
-def images_top(lexemes: DataFrame, postings: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
+def images_top(lexemes: DataFrame, postings: DataFrame, limit: int = RESULTS_PER_QUERY,
+               counts: DataFrame | None = None) -> DataFrame:
     """``query_id, rank, doc_url, image_url, score``: the best image matches per query."""
     best = fulltext.ranked_top(lexemes, postings, ["image_url", "document_url"],
-                               limit, ["document_url", "image_url"])
+                               limit, ["document_url", "image_url"], counts)
     return best.select("query_id", "rank", F.col("document_url").alias("doc_url"), "image_url", "score")
 
 
@@ -188,6 +236,11 @@ def search_images(spark: SparkSession, tables: str) -> DataFrame:
     return images_top(_lexemes(spark, tables), stable(image_postings(t.image_records(spark, tables))))
 
 
+def asks_fulltext(flag):
+    """Whether a request's flag selects full-text search: its lower case is exactly ``true``."""
+    return F.coalesce(F.lower(flag) == "true", F.lit(False))
+
+
 def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
     """Answer search requests.
 
@@ -196,13 +249,14 @@ def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
     search with a penalty of 0.8 per edit.
     """
     missing = F.col("q").isNull() | (F.col("q") == "")
-    full = F.coalesce(F.lower(F.col("ts")) == "true", F.lit(False))
+    full = asks_fulltext(F.col("ts"))
     errors = log.where(missing).select(
         "query_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("doc_url"),
         F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("snippet"),
         F.lit("Missing query").alias("error"),
     )
-    ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), idx.postings, idx.snippets)
+    ft = fulltext_top(fulltext.query_lexemes(log.where(~missing & full)), idx.postings, idx.snippets,
+                      counts=idx.counts)
     ft = ft.withColumn("error", F.lit(None).cast("string"))
     fz = fuzzy.search_fuzzy(analysis.query_terms(log.where(~missing & ~full)), idx.weights,
                             MAX_DISTANCE, REQUEST_PENALTY, RESULTS_PER_QUERY)

@@ -7,8 +7,13 @@ treat null and empty lists alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from itertools import chain
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weft.operators.extract import ENTRY_TYPE
 
@@ -34,75 +39,50 @@ def read_entries(spark: SparkSession, folder: str) -> DataFrame:
     return normalise_lists(spark.read.schema(ENTRY_TYPE).json(folder))
 
 
-def decode_payload(payload: Column) -> Column:
-    """Decode one queued JSON message into a struct ``valid, url, text, outLinks, imageLinks``.
+MESSAGE_TYPE = T.StructType([T.StructField("valid", T.BooleanType()), *ENTRY_TYPE])
+IMAGE_FIELDS = ENTRY_TYPE["imageLinks"].dataType.elementType.names
+INVALID = (False, None, None, None, None)
 
-    Valid messages are JSON objects whose ``url`` is a non-empty string, ``text`` a string
-    (absent or null reads as ''), ``outLinks`` a list of strings and ``imageLinks`` a list of
-    objects with string fields (absent or null lists read as empty, absent image fields as '').
-    Anything else is invalid and decodes to nulls. JSON is parsed into Spark's VARIANT type, so
-    every check runs in the JVM.
-    """
-    # in an array of two, a second value or stray text after the message shows
-    pair = F.call_function("try_parse_json", F.concat(F.lit("["), payload, F.lit(",0]")))
-    parts = F.call_function("try_variant_get", pair, F.lit("$"), F.lit("array<variant>"))
-    v = F.when(F.size(parts) == 2, F.call_function("variant_get", pair, F.lit("$[0]")))
-
-    def field(path: str) -> Column:
-        return F.call_function("variant_get", v, F.lit(path))
-
-    def kind(c: Column) -> Column:
-        return F.call_function("schema_of_variant", c)
-
-    def absent_or_null(c: Column) -> Column:
-        return c.isNull() | (kind(c) == "VOID")
-
-    url, text, links, images = field("$.url"), field("$.text"), field("$.outLinks"), field("$.imageLinks")
-    links_arr = F.call_function("try_variant_get", links, F.lit("$"), F.lit("array<variant>"))
-    images_arr = F.call_function("try_variant_get", images, F.lit("$"), F.lit("array<variant>"))
-
-    def image_field_ok(e: Column, name: str) -> Column:
-        f = F.call_function("variant_get", e, F.lit(f"$.{name}"))
-        return f.isNull() | (kind(f) == "STRING")
-
-    image_ok = lambda e: kind(e).startswith("OBJECT") & image_field_ok(e, "document_url") & image_field_ok(
-        e, "alt_text") & image_field_ok(e, "image_url") & image_field_ok(e, "nearby_text")
-
-    valid = (
-        v.isNotNull()
-        & kind(v).startswith("OBJECT")
-        & url.isNotNull() & (kind(url) == "STRING")
-        & (F.call_function("variant_get", v, F.lit("$.url"), F.lit("string")) != "")
-        & (absent_or_null(text) | (kind(text) == "STRING"))
-        & (absent_or_null(links) | (links_arr.isNotNull() & F.forall(links_arr, lambda e: kind(e) == "STRING")))
-        & (absent_or_null(images) | (images_arr.isNotNull() & F.forall(images_arr, image_ok)))
-    )
-    valid = F.coalesce(valid, F.lit(False))
 
-    def s(c: Column, path: str) -> Column:
-        return F.coalesce(F.call_function("variant_get", c, F.lit(path), F.lit("string")), F.lit(""))
+def _sendable(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which JSON can escape but UTF-8 can't hold, as ``?``."""
+    return text.encode("utf-8", "replace").decode()
 
-    decoded_links = F.coalesce(
-        F.call_function("try_variant_get", links, F.lit("$"), F.lit("array<string>")),
-        F.array().cast("array<string>"),
-    )
-    decoded_images = F.coalesce(
-        F.transform(images_arr, lambda e: F.struct(
-            s(e, "$.document_url").alias("document_url"), s(e, "$.alt_text").alias("alt_text"),
-            s(e, "$.image_url").alias("image_url"), s(e, "$.nearby_text").alias("nearby_text"))),
-        F.array().cast(IMAGE_LIST),
-    )
 
-    def when_valid(c: Column) -> Column:
-        return F.when(valid, c)
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
-    return F.struct(
-        valid.alias("valid"),
-        when_valid(F.call_function("variant_get", v, F.lit("$.url"), F.lit("string"))).alias("url"),
-        when_valid(s(v, "$.text")).alias("text"),
-        when_valid(decoded_links).alias("outLinks"),
-        when_valid(decoded_images).alias("imageLinks"),
-    )
+
+def _decode(payload: str | None) -> tuple:
+    try:
+        # Numbers are never used; as floats they may have any number of digits.
+        message = json.loads(payload or "", parse_int=float, parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return INVALID
+    if not isinstance(message, dict) or not message.get("url"):
+        return INVALID
+    texts = [message["url"], "" if message.get("text") is None else message["text"]]
+    links, images = ([] if message.get(name) is None else message[name] for name in ("outLinks", "imageLinks"))
+    if not (isinstance(links, list) and isinstance(images, list) and all(isinstance(image, dict) for image in images)):
+        return INVALID
+    images = [["" if image.get(name) is None else image[name] for name in IMAGE_FIELDS] for image in images]
+    if not all(isinstance(text, str) for text in chain(texts, links, *images)):
+        return INVALID
+    return (True, *map(_sendable, texts), list(map(_sendable, links)),
+            [dict(zip(IMAGE_FIELDS, map(_sendable, image))) for image in images])
+
+
+@F.pandas_udf(MESSAGE_TYPE)
+def decode_payload(payloads: pd.Series) -> pd.DataFrame:
+    """Decode queued JSON messages into a struct ``valid, url, text, outLinks, imageLinks``.
+
+    Valid messages are JSON objects whose ``url`` is a non-empty string, ``text`` a string
+    (absent or null reads as ''), ``outLinks`` a list of strings and ``imageLinks`` a list of
+    objects with string fields (absent or null lists read as empty, absent image fields as '').
+    Other keys may hold anything, also repeated. Anything else is invalid and decodes to nulls.
+    Messages may be of any length.
+    """
+    return pd.DataFrame(list(map(_decode, payloads)), columns=MESSAGE_TYPE.names)
 
 
 def entries_read(queue: DataFrame, keep_payload: bool = False) -> DataFrame:

@@ -51,6 +51,11 @@ def fetch_log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "fetch_log")
 
 
+def refetch_log(spark: SparkSession, tables: str) -> DataFrame:
+    """A later round of fetches: ``refetch_id, url, fetched_at, status, location, html``."""
+    return read_table(spark, tables, "refetch_log")
+
+
 def entry_queue(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "entry_queue")
 
