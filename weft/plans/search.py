@@ -241,12 +241,13 @@ def asks_fulltext(flag):
     return F.coalesce(F.lower(flag) == "true", F.lit(False))
 
 
-def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
+def answer_log(log: DataFrame, idx: SearchIndex, prune: bool = True) -> DataFrame:
     """Answer search requests.
 
     Missing ``q`` (null or '') gives one ``Missing query`` error row. A ``ts`` flag whose lower
     case is exactly ``true`` selects full-text search; anything else selects typo-tolerant
-    search with a penalty of 0.8 per edit.
+    search with a penalty of 0.8 per edit. ``prune`` pays for many requests at once; a few are
+    answered sooner without. The answers are the same.
     """
     missing = F.col("q").isNull() | (F.col("q") == "")
     full = asks_fulltext(F.col("ts"))
@@ -259,7 +260,7 @@ def answer_log(log: DataFrame, idx: SearchIndex) -> DataFrame:
                       counts=idx.counts)
     ft = ft.withColumn("error", F.lit(None).cast("string"))
     fz = fuzzy.search_fuzzy(analysis.query_terms(log.where(~missing & ~full)), idx.weights,
-                            MAX_DISTANCE, REQUEST_PENALTY, RESULTS_PER_QUERY)
+                            MAX_DISTANCE, REQUEST_PENALTY, RESULTS_PER_QUERY, prune)
     fz = fz.select("query_id", "rank", "doc_url", F.col("total_score").alias("score"),
                    F.lit(None).cast("string").alias("snippet"), F.lit(None).cast("string").alias("error"))
     return errors.unionByName(ft).unionByName(fz)

@@ -126,7 +126,7 @@ def run_search_stream(spark: SparkSession, source: str, idx: "search_plans.Searc
                       results_dir: str, checkpoint: str, max_files: int = 1,
                       available_now: bool = True):
     """Answer arriving search requests against a fixed index; answers are appended per batch."""
-    each = _batch_writer(results_dir, lambda b: search_plans.answer_log(b, idx))
+    each = _batch_writer(results_dir, lambda b: search_plans.answer_log(b, idx, prune=False))
     writer = _source(spark, source, SEARCH_LOG_SCHEMA, max_files).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint)
     return _run(writer, available_now)
