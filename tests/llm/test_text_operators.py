@@ -184,3 +184,13 @@ def test_lexicon_equals_edit_distance():
         assert lexicon.look_up(word) == answer, word
     reader = toxicity.Reader(lexicon)
     assert reader.measure('he said "you scumbag" today')[2] > 0 == reader.measure("you scumbag")[2]
+
+
+def test_exact_repeats_behind_a_document_that_only_resembles_them(spark):
+    rows = []
+    for n in range(40):
+        words = prose(50).split()
+        changed = [*words[:24], "another", "name", *words[26:]]
+        rows += [(3 * n + i, f"{prose(60)} {' '.join(w)} {prose(60)}") for i, w in enumerate([changed, words, words])]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} >= {3 * n + 2 for n in range(40)}

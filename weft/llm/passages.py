@@ -9,12 +9,15 @@ the rest of the tree. Two functions together cut the starts where either's windo
 piece is filed under both signatures, and this is done with ``BANDS`` such pairs of functions.
 
 Passages that share a key are joined to the first document under it, so a passage in thousands of
-documents gives one link for each. Then the words themselves are compared: where the aligned
-passages share enough shingles (Jaccard similarity), the stretch is reported.
+documents gives one link for each. That first document may resemble a passage too little, so
+exact repeats have keys of their own: hashes of runs so long that whoever shares one is similar
+enough. Then the words themselves are compared: where the aligned passages share enough shingles
+(Jaccard similarity), the stretch is reported.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 from weft.llm.batches import find_words, hash_words, map_arrow, mixed, shingle_hashes, text_slices, whole_runs
 
 SHINGLE_WORDS = 5
-#: Pairs of hash functions. Passages of similarity 0.8 share a given key with probability 0.64.
-BANDS = 3
+#: Pairs of hash functions. Passages of similarity 0.8 share a given key with probability 0.64, and none in 1 of 460 cases.
+BANDS = 6
 #: Links of one pair of documents lie on one passage if their shift differs by so many words at most.
 DRIFT = 10
 
@@ -67,6 +70,33 @@ def _pieces(shingles: np.ndarray, length: int, band: int) -> tuple[np.ndarray, n
     return key, starts, np.append(starts[1:], len(shingles) - length + 1) - 1, found[0][1][at[0]]
 
 
+def shared_shingles(length: int, similarity: float) -> float:
+    """How many shingles two passages of ``length`` must share to be so similar."""
+    return 2 * length * similarity / (1 + similarity) - 1e-9
+
+
+def _exact_pieces(shingles: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_pieces``, with keys that are equal only where ``run`` shingles in a row are.
+
+    The starts of each compact window are cut into cells, counted from its centre. All passages
+    that start in a cell have a run in common, and equal passages lie in equal cells.
+    """
+    cell = length - run + 1
+    first, centre, _ = compact_windows(mixed(shingles), length)
+    start = np.arange(len(shingles) - length + 1)
+    centre = np.repeat(centre, np.diff(np.append(first, len(start))))
+    number = (centre - start) // cell
+    starts = np.flatnonzero(np.concatenate([[True], (centre[1:] != centre[:-1]) | (number[1:] != number[:-1])]))
+    centre, number = centre[starts], number[starts]
+    runs, width = shingles, 1
+    while width < run:
+        step = min(width, run - width)
+        runs = mixed(runs[:-step] * np.uint64(3) + runs[step:])
+        width += step
+    key = mixed(runs[centre - number * cell] + number.astype(np.uint64))
+    return key, starts, np.append(starts[1:], len(start)) - 1, centre
+
+
 def _linked(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For rows sorted by key and document: which lead their key, and each row's leader."""
     leads = np.concatenate([[True], keys[1:] != keys[:-1]])
@@ -77,7 +107,9 @@ _FILED = "key long, doc long, place long, first long, first_place long"
 _NAMES = ["key", "doc", "place", "first", "first_place"]
 
 
-def _file_passages(length: int):
+def _file_passages(length: int, similarity: float):
+    run = max(1, math.ceil(shared_shingles(length, similarity)))
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -89,8 +121,8 @@ def _file_passages(length: int):
                 for row in range(last - first):
                     shingles = shingle_hashes(words[cuts[row]:cuts[row + 1]], SHINGLE_WORDS)
                     if len(shingles) >= length:
-                        for band in range(BANDS):
-                            key, lo, hi, centre = _pieces(shingles, length, band)
+                        for key, lo, hi, centre in [_exact_pieces(shingles, length, run),
+                                                    *(_pieces(shingles, length, band) for band in range(BANDS))]:
                             found.append((key.view(np.int64), np.full(len(key), ids[first + row]),
                                           centre << 16 | (centre - lo) << 8 | (hi - lo)))
                 if not found:
@@ -147,7 +179,7 @@ def common_passages(a: np.ndarray, b: np.ndarray, links: list[tuple[int, int]],
             regions[-1][1:] = shift, min(start, regions[-1][2]), max(end, regions[-1][3])
         else:
             regions.append([shift, shift, start, end])
-    need = 2 * length * similarity / (1 + similarity) - 1e-9
+    need = shared_shingles(length, similarity)
     out = []
     for low, high, start, end in regions:
         b_start, b_end = max(0, start - high - DRIFT), min(len(b), end - low + DRIFT)
@@ -185,7 +217,7 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: flo
         raise ValueError("a passage has 6 to 250 words at least")
     length = min_words - SHINGLE_WORDS + 1
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    filed = map_arrow(docs, _file_passages(length), _FILED).repartition("key").sortWithinPartitions("key", "doc", "place")
+    filed = map_arrow(docs, _file_passages(length, similarity), _FILED).repartition("key").sortWithinPartitions("key", "doc", "place")
     links = map_arrow(filed, _link_leaders, "doc long, place long, first long, first_place long")
     pairs = links.groupBy("doc", "first").agg(F.collect_list(F.struct("place", "first_place")).alias("links"))
     texts = docs.where(F.char_length("text") >= 2 * min_words - 1)
