@@ -194,3 +194,12 @@ def test_exact_repeats_behind_a_document_that_only_resembles_them(spark):
         rows += [(3 * n + i, f"{prose(60)} {' '.join(w)} {prose(60)}") for i, w in enumerate([changed, words, words])]
     found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id for r in found.collect()} >= {3 * n + 2 for n in range(40)}
+
+
+def test_passage_twice_in_a_document_of_another_partition(spark):
+    twice = f"{prose(70)} {SHARED} {prose(70)} {SHARED} {prose(70)}"
+    rows = spark.createDataFrame([(1, f"{prose(70)} {SHARED} {prose(70)}"), (2, twice)], "doc_id long, text string")
+    apart = rows.where("doc_id = 1").unionAll(rows.where("doc_id = 2"))
+    found = passages.find_repeated_passages(apart).collect()
+    assert [twice[r.start:r.end] for r in found] == [SHARED, SHARED]
+    assert SHARED not in passages.remove_repeated_passages(apart).where("doc_id = 2").first().text

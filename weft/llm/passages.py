@@ -130,14 +130,13 @@ def _file_passages(length: int, similarity: float):
                 key, doc, place = map(np.concatenate, zip(*found))
                 order = np.lexsort((place, doc, key))
                 key, doc, place = key[order], doc[order], place[order]
-                leads, leader = _linked(key, doc)
-                kept = leads | (doc != doc[leader])
-                # links within the slice are known; only leaders need to meet those of other slices
-                known = ~leads[kept]
-                scattered = np.where(known, mixed((doc * 31 + place).view(np.uint64)[kept]).view(np.int64), key[kept])
+                _, leader = _linked(key, doc)
+                # links within the slice are known; all places of the first document meet those of other slices
+                known = doc != doc[leader]
+                scattered = np.where(known, mixed((doc * 31 + place).view(np.uint64)).view(np.int64), key)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(scattered), pa.array(doc[kept]), pa.array(place[kept]),
-                     pa.array(doc[leader][kept], mask=~known), pa.array(place[leader][kept], mask=~known)], names=_NAMES)
+                    [pa.array(scattered), pa.array(doc), pa.array(place),
+                     pa.array(doc[leader], mask=~known), pa.array(place[leader], mask=~known)], names=_NAMES)
 
     return work
 
