@@ -203,3 +203,11 @@ def test_passage_twice_in_a_document_of_another_partition(spark):
     found = passages.find_repeated_passages(apart).collect()
     assert [twice[r.start:r.end] for r in found] == [SHARED, SHARED]
     assert SHARED not in passages.remove_repeated_passages(apart).where("doc_id = 2").first().text
+
+
+def test_rows_with_one_id_or_none_are_cut_apart(spark):
+    other = prose(130)
+    rows = [(1, f"{prose(70)} {SHARED}"), (2, f"{SHARED} {prose(70)}"), (2, other), (None, f"{prose(80)} {SHARED}"), (None, prose(90))]
+    left = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(len(r.text.split()) for r in left) == [70, 80, 90, 130, 130]
+    assert other in [r.text for r in left]

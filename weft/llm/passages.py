@@ -39,8 +39,8 @@ _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8
 
 _PLACE = np.uint64((1 << 20) - 1)
 
-SCHEMA = ("doc_id long, start long, end long, n_words long, first_doc_id long, first_start long, first_end long, "
-          "similarity double")
+SCHEMA = ("doc_id long, row long, start long, end long, n_words long, first_doc_id long, first_start long, "
+          "first_end long, similarity double")
 
 
 def compact_windows(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,14 +97,17 @@ def _exact_pieces(shingles: np.ndarray, length: int, run: int) -> tuple[np.ndarr
     return key, starts, np.append(starts[1:], len(start)) - 1, centre
 
 
-def _linked(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by key and document: which lead their key, and each row's leader."""
-    leads = np.concatenate([[True], keys[1:] != keys[:-1]])
-    return leads, np.flatnonzero(leads)[np.cumsum(leads) - 1]
+def _linked(key: np.ndarray, doc: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by key and document: which are of another document than the first under their key, and that first."""
+    leads = np.concatenate([[True], key[1:] != key[:-1]])
+    leader = np.flatnonzero(leads)[np.cumsum(leads) - 1]
+    return (doc != doc[leader]) | (row != row[leader]), leader
 
 
-_FILED = "key long, doc long, place long, first long, first_place long"
-_NAMES = ["key", "doc", "place", "first", "first_place"]
+# what neighbouring rows have in common comes first, and only then what differs, which compresses best
+_FILED = "first long, first_row long, first_place long, doc long, row long, key long, place long"
+_LINKS = "first long, first_row long, first_place long, doc long, row long, place long"
+_names = lambda schema: [field.split()[0] for field in schema.split(", ")]
 
 
 def _file_passages(length: int, similarity: float):
@@ -112,46 +115,44 @@ def _file_passages(length: int, similarity: float):
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in text_slices(batch.column(1)):
+            ids, own = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for first, last, data, offsets in text_slices(batch.column(2)):
                 starts, ends = find_words(data, offsets, _KINDS)
                 words = hash_words(_LOWER[data], starts, ends)
                 cuts = np.searchsorted(starts, offsets)
                 found = []
-                for row in range(last - first):
-                    shingles = shingle_hashes(words[cuts[row]:cuts[row + 1]], SHINGLE_WORDS)
+                for at in range(last - first):
+                    shingles = shingle_hashes(words[cuts[at]:cuts[at + 1]], SHINGLE_WORDS)
                     if len(shingles) >= length:
                         for key, lo, hi, centre in [_exact_pieces(shingles, length, run),
                                                     *(_pieces(shingles, length, band) for band in range(BANDS))]:
-                            found.append((key.view(np.int64), np.full(len(key), ids[first + row]),
+                            found.append((key.view(np.int64), np.full(len(key), ids[first + at]), np.full(len(key), own[first + at]),
                                           centre << 16 | (centre - lo) << 8 | (hi - lo)))
                 if not found:
                     continue
-                key, doc, place = map(np.concatenate, zip(*found))
-                order = np.lexsort((place, doc, key))
-                key, doc, place = key[order], doc[order], place[order]
-                _, leader = _linked(key, doc)
+                key, doc, row, place = map(np.concatenate, zip(*found))
+                order = np.lexsort((place, row, doc, key))
+                key, doc, row, place = key[order], doc[order], row[order], place[order]
                 # links within the slice are known; all places of the first document meet those of other slices
-                known = doc != doc[leader]
+                known, leader = _linked(key, doc, row)
                 scattered = np.where(known, mixed((doc * 31 + place).view(np.uint64)).view(np.int64), key)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(scattered), pa.array(doc), pa.array(place),
-                     pa.array(doc[leader], mask=~known), pa.array(place[leader], mask=~known)], names=_NAMES)
+                firsts = [pa.array(x[leader], mask=~known) for x in (doc, row, place)]
+                whole = pa.RecordBatch.from_arrays([*firsts, *map(pa.array, (doc, row, scattered, place))], names=_names(_FILED))
+                yield whole.take(pa.array(np.argsort(order)))  # document by document again
 
     return work
 
 
 def _link_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_runs(batches, "key"):
-        known = table.filter(pa.compute.is_valid(table.column("first"))).select(_NAMES[1:])
-        yield from known.combine_chunks().to_batches()
+        yield from table.filter(pa.compute.is_valid(table.column("first"))).select(_names(_LINKS)).combine_chunks().to_batches()
         rest = table.filter(pa.compute.is_null(table.column("first")))
         if rest.num_rows:
-            key, doc, place = (rest.column(c).to_numpy() for c in _NAMES[:3])
-            leads, leader = _linked(key, doc)
-            linked = ~leads & (doc != doc[leader])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[linked], place[linked], doc[leader][linked],
-                                                                    place[leader][linked])], names=_NAMES[1:])
+            key, doc, row, place = (rest.column(c).to_numpy() for c in ("key", "doc", "row", "place"))
+            linked, leader = _linked(key, doc, row)
+            leader = leader[linked]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[leader], row[leader], place[leader], doc[linked],
+                                                                    row[linked], place[linked])], names=_names(_LINKS))
 
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,33 +213,40 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: flo
     beyond ASCII, A-Z counting as a-z. Documents with equal ids are one here; null ids and
     documents without so many words have no rows. Other columns are ignored.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0).cast("long").alias("row"), "text")
+    return _find(docs.where("doc_id is not null"), min_words, similarity).drop("row")
+
+
+def _find(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """The same for ``doc_id, row, text``, where ``row`` tells documents with equal ids apart; it is in the result too."""
     if not SHINGLE_WORDS < min_words <= 250:
         raise ValueError("a passage has 6 to 250 words at least")
     length = min_words - SHINGLE_WORDS + 1
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    filed = map_arrow(docs, _file_passages(length, similarity), _FILED).repartition("key").sortWithinPartitions("key", "doc", "place")
-    links = map_arrow(filed, _link_leaders, "doc long, place long, first long, first_place long")
-    pairs = links.groupBy("doc", "first").agg(F.collect_list(F.struct("place", "first_place")).alias("links"))
+    filed = map_arrow(docs, _file_passages(length, similarity), _FILED)
+    filed = filed.repartition("key").sortWithinPartitions("key", "doc", "row", "place")
+    links = map_arrow(filed, _link_leaders, _LINKS)
+    pairs = links.groupBy("doc", "row", "first", "first_row").agg(F.collect_list(F.struct("place", "first_place")).alias("links"))
     texts = docs.where(F.char_length("text") >= 2 * min_words - 1)
     # joined twice under the same names, so that Spark shuffles the texts once
-    both = pairs.withColumnRenamed("doc", "doc_id").join(texts, "doc_id").toDF("doc", "doc_id", "links", "doc_text")
-    both = both.join(texts, "doc_id").select("doc", F.col("doc_id").alias("first"), "links", "doc_text", "text")
+    both = pairs.withColumnRenamed("doc", "doc_id").join(texts, ["doc_id", "row"])
+    both = both.toDF("doc", "doc_row", "doc_id", "row", "links", "doc_text").join(texts, ["doc_id", "row"])
+    both = both.select("doc", "doc_row", F.col("doc_id").alias("first"), "links", "doc_text", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, held = [], (None, None)
             for i in range(batch.num_rows):
-                doc, first, links, text, first_text = (c[i].as_py() for c in batch.columns)
+                doc, row, first, links, text, first_text = (c[i].as_py() for c in batch.columns)
                 if held[0] != first_text:
                     held = first_text, _words(first_text)
                 (a, starts, ends), (b, b_starts, b_ends) = _words(text), held[1]
                 places = [(x["place"], x["first_place"]) for x in links]
                 for s, e, bs, be, alike in common_passages(a, b, places, length, similarity):
-                    rows.append((doc, int(starts[s]), int(ends[e + SHINGLE_WORDS - 2]), e - s + SHINGLE_WORDS - 1, first,
+                    rows.append((doc, row, int(starts[s]), int(ends[e + SHINGLE_WORDS - 2]), e - s + SHINGLE_WORDS - 1, first,
                                  int(b_starts[bs]), int(b_ends[be + SHINGLE_WORDS - 2]), alike))
-            names = [f.split()[0] for f in SCHEMA.split(", ")]
+            names = _names(SCHEMA)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.float64() if n == "similarity" else pa.int64())
-                                              for n, c in zip(names, zip(*rows) if rows else [[]] * 8)], names=names)
+                                              for n, c in zip(names, zip(*rows) if rows else [[]] * 9)], names=names)
 
     return map_arrow(both, compare, SCHEMA)
 
@@ -246,15 +254,19 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: flo
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """``docs`` with each repeated passage left only in the document with the smallest id that has it.
 
-    A document of which no word is left goes; one that had no words to begin with stays. All
-    columns are kept; ``n_chars``, if there is one, is the new length.
+    A document of which no word is left goes; one that had no words to begin with stays. Rows with
+    one id but different texts are documents of their own, and those without an id come last;
+    rows equal in id and text are one document. All columns are kept; ``n_chars``, if there is
+    one, is the new length.
     """
     columns = docs.columns
     own = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # names that nothing below uses
     key, text = f"c{columns.index('doc_id')}", f"c{columns.index('text')}"
-    found = find_repeated_passages(docs, min_words, similarity)
-    cuts = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-    rows = own.join(cuts, F.col(key).cast("long") == F.col("doc_id"), "left")
+    order = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1))
+    row = F.xxhash64(F.col(key).cast("long"), text)
+    found = _find(own.select(order.alias("doc_id"), row.alias("row"), F.col(text).alias("text")), min_words, similarity)
+    cuts = found.groupBy("doc_id", "row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    rows = own.join(cuts, (order == F.col("doc_id")) & (row == F.col("row")), "left")
     stretch = lambda start, n: F.substring(F.col(text), (start + 1).cast("int"), n.cast("int"))
     rest = F.aggregate(
         "cuts", F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("at")),
