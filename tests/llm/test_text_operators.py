@@ -211,3 +211,10 @@ def test_rows_with_one_id_or_none_are_cut_apart(spark):
     left = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(len(r.text.split()) for r in left) == [70, 80, 90, 130, 130]
     assert other in [r.text for r in left]
+
+
+def test_a_word_removed_or_inserted_leaves_texts_alike(spark):
+    words = prose(400).split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[1:])), (3, " ".join([*words[:100], "inserted", *words[100:]]))]
+    got = multiset_hash.compare_edited(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert min(r.near_next for r in got) > 0.95

@@ -7,8 +7,9 @@ reading the rest.
 
 * ``IDENTITY`` entries of 32 bits are hashed from the whole paragraph: equal multisets of
   paragraphs have equal entries, and others practically never.
-* ``LIKENESS`` entries of 16 bits add up +1 or -1 for each pair of words in the paragraph. The
-  angle between two such sums estimates the share of word pairs that both texts have.
+* ``LIKENESS`` entries of 16 bits add up +1 or -1 for each pair of neighbouring words in the
+  paragraph, and for its last word. The angle between two such sums estimates the share of word
+  pairs that both texts have.
 
 Everything runs as Spark SQL expressions.
 """
@@ -27,7 +28,8 @@ LIKENESS = 128
 STRETCH_ROWS = 500
 MOST_STRETCHES = 50_000
 
-_PAIRS = r"\S+(?:[^\S\n]+\S+)?"
+# Matches each word; the group also holds the next word of the line, if there is one.
+_PAIRS = r"(?=(\S+(?:[^\S\n]+\S+)?))\S+"
 _FIRST_ID = -(1 << 63)
 
 
@@ -128,7 +130,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     rows = rows.where("not (copy and version.is_edited)")
     keys = ["stretch", "place", "doc_id", "copy", "n_chars", "edited_sha256", "is_edited", "identity"]
     rows = rows.select(*keys[:6], "version.is_edited", _identity(F.col("version.body")).alias("identity"), "version.body")
-    pairs = rows.select(*keys, F.explode_outer(F.regexp_extract_all("body", F.lit(_PAIRS), F.lit(0))).alias("pair"))
+    pairs = rows.select(*keys, F.explode_outer(F.regexp_extract_all("body", F.lit(_PAIRS), F.lit(1))).alias("pair"))
     summed = pairs.groupBy(*keys).agg(F.count("pair").alias("pairs"), *_bit_counts(F.col("pair")))
     prints = summed.select(*keys, _signed_sums(F.col("pairs")).alias("sums"))
     prints = prints.select(*keys[:-1], "sums", F.lower(F.concat("identity", _hex(F.col("sums")))).alias("fingerprint"))
