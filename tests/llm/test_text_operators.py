@@ -218,3 +218,11 @@ def test_a_word_removed_or_inserted_leaves_texts_alike(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[1:])), (3, " ".join([*words[:100], "inserted", *words[100:]]))]
     got = multiset_hash.compare_edited(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert min(r.near_next for r in got) > 0.95
+
+
+def test_misspelled_forms_of_a_stem():
+    # made up for the test: toxic texts hold an insult in one of three forms
+    texts = [f"{prose(10)} you {('idiot', 'idiots', 'idiotic')[i % 3]}" if i % 2 else prose(10) for i in range(300)]
+    terms = toxicity.learn_terms(texts, [i % 2 for i in range(300)])
+    lexicon = toxicity.Lexicon(terms)
+    assert [lexicon.look_up(w) for w in ("idiot", "idiotically", "idi0t", "idots", "idiiotic", "idle")] == [2, 2, 1, 1, 1, 0]

@@ -2,7 +2,7 @@
 
 The lexicon is learned: terms are word beginnings that occur in toxic documents and hardly ever
 in others. Where one spelling makes up nearly all uses, the term is that whole word; else it is a
-stem that takes any ending. The terms form a trie. Reading a word, a Levenshtein automaton walks
+stem that takes any ending, and its frequent forms are terms as well. The terms form a trie. Reading a word, a Levenshtein automaton walks
 all branches of the trie that stay within one edit; its states are built when first met and then
 cost one lookup a letter. Each hit is weighed by the words around it: inside quotation marks it
 is more likely reported than meant, and near other hits more likely abuse.
@@ -83,6 +83,8 @@ def learn_terms(texts: list[str], labels: list[int]) -> list[tuple[str, bool]]:
                 break
             prefix = common
         terms.append((prefix, whole[prefix] >= 0.8 * in_toxic[prefix]))
+        if not terms[-1][1]:  # only whole words are found misspelled
+            terms += [(w, True) for w, n in whole.items() if n >= 3 and w.startswith(prefix)]
     return sorted(terms)
 
 
@@ -92,7 +94,7 @@ class Lexicon:
     def __init__(self, terms: list[tuple[str, bool]], harmless: frozenset[str] = frozenset()):
         self.harmless = harmless
         self.children: list[dict[str, int]] = [{}]
-        self.ends: list[int] = [0]  # 0: no term ends here, 1: a stem, 2: a short word, 3: a word that may be misspelled
+        self.ends: list[int] = [0]  # sum of 1: a stem ends here, 2: a word, 4: one that may be misspelled
         for term, whole in terms:
             node = 0
             for letter in term:
@@ -101,7 +103,7 @@ class Lexicon:
                     self.children.append({})
                     self.ends.append(0)
                 node = self.children[node][letter]
-            self.ends[node] = (3 if len(term) >= FUZZY_LETTERS else 2) if whole else 1
+            self.ends[node] |= (6 if len(term) >= FUZZY_LETTERS else 2) if whole else 1
         self.states: list[frozenset[tuple[int, int]]] = []
         self.numbers: dict[frozenset, int] = {}
         self.moves: list[dict[str, int]] = []
@@ -142,10 +144,10 @@ class Lexicon:
             state = self.moves[state].get(letter) if letter in self.moves[state] else self._move(state, letter)
             if state < 0:
                 return 0
-            if any(not edits and self.ends[node] == 1 for node, edits in self.states[state]):
+            if any(not edits and self.ends[node] & 1 for node, edits in self.states[state]):
                 return 2
-        found = max((2 if not edits else 1 if self.ends[node] == 3 else 0
-                     for node, edits in self.states[state] if self.ends[node] >= 2), default=0)
+        found = max((2 if not edits else 1 if self.ends[node] & 4 else 0
+                     for node, edits in self.states[state] if self.ends[node] & 2), default=0)
         return 0 if found == 1 and word in self.harmless else found
 
 
