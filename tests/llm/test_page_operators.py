@@ -67,3 +67,10 @@ def test_gradients_equal_differences():
         down = loss()
         model.p[name][at] += 1e-5
         assert abs((up - down) / 2e-5 - slope[at]) < 1e-6
+
+
+def test_head_without_an_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style>"
+    for start in ("<body>", "", "</head><body>", "<noscript><link rel=x></noscript>\n<body>"):
+        assert [text for _, text, _ in main_text.page_blocks(f"{head}{start}<p>One<p>Two")] == ["One", "Two"]
+    assert [text for _, text, _ in main_text.page_blocks(f"{head}One<p>Two")] == ["One", "Two"]

@@ -39,6 +39,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     search section select summary table tbody td tfoot th thead tr ul""".split())
 # Elements without text of the page.
 SILENT = frozenset("head script style noscript template iframe object svg math textarea title".split())
+# Elements that can stand in a head; any other ends it.
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose start ends an open one of the same kind.
 REPEATED = frozenset("li dt dd tr td th option p".split())
@@ -82,7 +84,12 @@ class _Page(HTMLParser):
             if tag in REPEATED and self.open[i][0] in ("ul", "ol", "dl", "table", "article", "section", "div"):
                 return
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or tag not in HEAD and self.in_head():
+            self.close_element("head")
         if tag in BLOCKS:
             self.end_block()
             self.close_element("p")
@@ -107,6 +114,8 @@ class _Page(HTMLParser):
         self.close_element(tag)
 
     def handle_data(self, data):
+        if self.in_head() and data.strip():
+            self.close_element("head")
         if self.silent:
             return
         if not self.text:
