@@ -46,8 +46,7 @@ def tokenizer(name: str) -> str:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_the_whole_text(name):
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
-    texts = [t for _, t in ROWS if t != LONG] + ["a \x01 b", "  x", "x  ", "it's\tx <|endoftext|> y", "e ́ ΑΣ Σ"]
+    texts = [t for _, t in ROWS if t != LONG] + ["a \x01 b", "  x", "x  ", "it's\tx <|endoftext|> y z", "a<|startoftext|>b c", "e ́ ΑΣ Σ"]
     for text, ids in zip(texts, PieceTokenizer(tokenizer(name)).encode(texts)):
         assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
 

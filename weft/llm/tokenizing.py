@@ -27,16 +27,16 @@ _SEPARATOR = "\x01"
 
 
 class PieceTokenizer:
-    """Encodes texts with the tokenizer in ``path``; strings of special tokens are ordinary text.
+    """Encodes texts with the tokenizer in ``path`` as its ``encode(text, add_special_tokens=False)`` does.
 
     Holds for tokenizers that start a new word at a space between two visible characters, as
-    byte-level BPE does, or that drop white space.
+    byte-level BPE does, or that drop white space. Texts that name a special token are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.after_space: dict[str, bytes] = {}
         self.separator = self._ids("a " + _SEPARATOR)[len(self._ids("a")):]
 
@@ -69,9 +69,14 @@ class PieceTokenizer:
                 yield from self._encode_slice(texts[first:i + 1])
                 first, chars = i + 1, 0
 
+    def _cut(self, text: str) -> list[str]:
+        if any(token in text for token in self.special):
+            return [text]
+        return _SINGLE_SPACE.split(text) if _SPACES.search(text) else text.split(" ")
+
     def _encode_slice(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         known = self.after_space
-        cut = [_SINGLE_SPACE.split(t) if _SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        cut = [self._cut(t or "") for t in texts]
         missing = list(set().union(*(pieces[1:] for pieces in cut)).difference(known))
         self._learn(missing)
         firsts = self.tokenizer.encode_batch_fast([pieces[0] for pieces in cut], add_special_tokens=False)
