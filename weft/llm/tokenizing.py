@@ -1,9 +1,10 @@
-"""Token ids of whole texts by the tokenizers library, encoding each distinct piece once.
+"""Token ids of whole texts by the tokenizers library, encoding each distinct word once.
 
 Web text repeats its words, and byte-pair encoding never joins text across a space between two
-visible characters. Texts are cut there, each distinct piece goes through the library once, and
-a text's ids are those of its pieces in a row: the same ids as encoding the whole text, at a
-fraction of the work.
+visible characters. Texts are cut there, each distinct piece is encoded once, and a text's ids are
+those of its pieces in a row: the same ids as encoding the whole text, at a fraction of the work.
+A piece such as ``word,`` is itself a plain word and a tail, and only few tails are distinct. Plain
+words need no search for word boundaries, which takes much of the library's time.
 """
 
 from __future__ import annotations
@@ -14,51 +15,79 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Distinct pieces that one Python worker keeps; those met first, which the frequent ones are among.
 KEPT_PIECES = 800_000
 #: Characters of text cut into pieces at a time.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 4_000_000
 
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_SEPARATOR = "\x01"
+_PUNCTUATION = ".,;:!?\"')$*-"
+#: Letters that stay one word, whatever ASCII character follows.
+_LETTERS = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(192, 256)) if chr(c).isalpha()]
+_OTHER = re.compile(f"[^{''.join(_LETTERS)}]")
 
 
 class PieceTokenizer:
     """Encodes texts with the tokenizer in ``path`` as its ``encode(text, add_special_tokens=False)`` does.
 
-    Holds for tokenizers that start a new word at a space between two visible characters, as
-    byte-level BPE does, or that drop white space. Texts that name a special token are encoded whole.
+    Holds for byte-level tokenizers that start a new word at a space between two visible characters
+    and where letters end, or that drop white space. Texts that name one of the tokenizer's special
+    tokens are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # the same merges, for words that are already cut out and written as the merges spell them
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        one_case = self._ids(["A"]) == self._ids(["a"])
+        self.spelling = str.maketrans({c: spell(c.lower() if one_case else c)[0][0] for c in _LETTERS})
+        self.space = spell(" ")[0][0] if self._ids([" a"]) != self._ids(["a"]) else ""
+        self.line = self._ids(["\n"])[0]
         self.after_space: dict[str, bytes] = {}
-        self.separator = self._ids("a " + _SEPARATOR)[len(self._ids("a")):]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        self.words: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode plain words, spelled with the space before them if they have one: all in one text, with a bar after each."""
+        bar = self._ids(["|"])[0]
+        for start in range(0, len(words), 20_000):
+            part = words[start:start + 20_000]
+            text = "".join([f"{word}\n|\n" for word in part]).translate(self.spelling)
+            data = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(data == np.frombuffer(bar, "<u4")[0]) * 4
+            if len(ends) != len(part):
+                raise ValueError("this tokenizer joins letters with other characters")
+            data = data.tobytes()
+            self.words.update(zip(part, [data[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]))
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces as they stand after a space: all in one text, each followed by a separator."""
-        plain = [p for p in pieces if _SEPARATOR not in p]
-        for start in range(0, len(plain), 20_000):
-            part = plain[start:start + 20_000]
-            between = f" {_SEPARATOR} "
-            ids = self._ids(" " + between.join(part) + between[:-1])
-            ends = np.flatnonzero(ids == self.separator[-1]) + 1
-            if len(ends) != len(part):
-                raise ValueError("this tokenizer joins text across spaces")
-            data, width = ids.tobytes(), len(self.separator)
-            starts = [0, *(ends[:-1] * 4).tolist()]
-            self.after_space.update(zip(part, [data[a:b] for a, b in zip(starts, ((ends - width) * 4).tolist())]))
+        cut, others = [], []
         for piece in pieces:
-            if _SEPARATOR in piece:
-                self.after_space[piece] = self._ids(" " + piece).tobytes()
+            line = piece[:1] == "\n"
+            word = piece[line:].rstrip(_PUNCTUATION)
+            if word.isalpha() and (word.isascii() or not _OTHER.search(word)):
+                cut.append((piece, word if line else self.space + word, piece[line + len(word):]))
+            else:
+                others.append(piece)
+        self._learn_words(list({word for _, word, _ in cut}.difference(self.words)))
+        tails = list({tail for _, _, tail in cut}.difference(self.tails))
+        self.tails.update(zip(tails, self._ids(tails)))
+        after = {piece: self.words[word] + self.tails[tail] for piece, word, tail in cut}
+        self.after_space.update({p: self.line + ids if p[0] == "\n" else ids for p, ids in after.items()})
+        self.after_space.update(zip(others, self._ids([p if p[:1] == "\n" else " " + p for p in others])))
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Unsigned 32-bit ids of each text in turn; none for an empty or null one."""
@@ -70,22 +99,41 @@ class PieceTokenizer:
                 first, chars = i + 1, 0
 
     def _cut(self, text: str) -> list[str]:
-        if any(token in text for token in self.special):
-            return [text]
-        return _SINGLE_SPACE.split(text) if _SPACES.search(text) else text.split(" ")
+        """Pieces of a text that needs care: one that names special tokens, or has white space in a row."""
+        return [text] if any(token in text for token in self.special) else _SINGLE_SPACE.split(text)
 
     def _encode_slice(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        texts = [t or "" for t in texts]
+        plain = not any(_SPACES.search(t) or any(token in t for token in self.special) for t in texts)
+        if plain:
+            cut = pa.compute.split_pattern(pa.array([t.replace("\n", " \n") for t in texts], pa.large_string()), " ")
+        else:
+            cut = pa.array([self._cut(t) for t in texts], pa.large_list(pa.large_string()))
+        pieces = cut.flatten().dictionary_encode()
+        distinct, number = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        ends = np.append(0, np.cumsum(cut.value_lengths().to_numpy()))
         known = self.after_space
-        cut = [self._cut(t or "") for t in texts]
-        missing = list(set().union(*(pieces[1:] for pieces in cut)).difference(known))
+        firsts = [distinct[i] for i in number[ends[:-1]]]
+        number = number.copy()
+        number[ends[:-1]] = len(distinct) + np.arange(len(texts))
+        missing = list(set(distinct).difference(known))
         self._learn(missing)
-        firsts = self.tokenizer.encode_batch_fast([pieces[0] for pieces in cut], add_special_tokens=False)
-        for first, pieces in zip(firsts, cut):
-            yield np.frombuffer(b"".join([np.array(first.ids, "<u4").tobytes(), *map(known.__getitem__, pieces[1:])]),
-                                "<u4")
+        found = [*map(known.__getitem__, distinct), *self._ids(firsts)]
+        data = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, sizes = (np.cumsum(sizes) - sizes)[number], sizes[number]
+        places = np.cumsum(sizes)
+        ids = data[np.repeat(starts - places + sizes, sizes) + np.arange(places[-1])]
+        places = np.append(0, places)[ends]
+        for start, end in zip(places[:-1], places[1:]):
+            yield ids[start:end]
         if len(known) > KEPT_PIECES:
             for piece in missing:
                 del known[piece]
+        for held in (self.words, self.tails):
+            if len(held) > KEPT_PIECES:
+                held.clear()
+                held[""] = b""
 
 
 @cache
