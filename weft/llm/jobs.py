@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import (decontaminate, main_text, multiset_hash, packing, passages, quality, simhash, token_store, toxicity,
-                      warc)
+from weft.llm import (best_fit, decontaminate, divergence, main_text, multiset_hash, packing, passages, quality, simhash,
+                      token_store, toxicity, warc)
 from weft.llm.labelled import is_held_out
 from weft.session import run_dir
 from weft.sources.tables import read_table
@@ -94,3 +94,15 @@ def page_articles(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return passages.find_repeated_passages(read_table(spark, tables, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents into as few sequences of at most 1024 token ids as possible; a row per piece."""
+    pieces = best_fit.pack_whole(read_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("long").alias("offset"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How much the words of each source differ from those of other sources and of its whole language."""
+    return divergence.compare_sources(read_table(spark, tables, "documents"))
