@@ -1,6 +1,7 @@
 """Operators on web pages, over small pages made up for these tests."""
 
 import gzip
+import time
 
 import numpy as np
 import pyarrow.fs as pafs
@@ -54,6 +55,27 @@ def test_main_text_of_unseen_pages(spark):
     assert main_text.extract(pages.where("false"), model).count() == 0
 
 
+def test_blocks_behind_unusual_markup():
+    texts = lambda html: [text for _, text, _ in main_text.page_blocks(html)]
+    assert texts("<article><svg/><p>One</p><math><mi/></math><p>Two</p></article>") == ["One", "Two"]
+    assert texts("<svg><path/><text>drawn</text></svg><div/>Three") == ["Three"]
+    assert texts("<head><title>T</title><body>Four") == ["Four"]
+
+
+def test_time_does_not_grow_with_nesting():
+    start = time.process_time()
+    blocks = main_text.page_blocks("<div class=a><b>x" * 20_000)
+    main_text.vectors([blocks])
+    assert len(blocks) == 20_000 and time.process_time() - start < 10
+
+
+def test_pages_that_mark_no_article(spark):
+    pages = spark.createDataFrame([(1, "u", "<nav>Menu</nav><div><p>Text one.<p>Text two.</div><div class=ad>Buy</div>")],
+                                  "page_id long, url string, html string")
+    model = main_text.fit(pages)
+    assert [r.text for r in main_text.extract(pages, model).collect()] == ["Text one.\nText two."]
+
+
 def test_gradients_equal_differences():
     pages = [main_text.page_blocks(_page(n)) for n in (1, 4)]
     x, lengths = main_text.vectors(pages).astype(float), np.array([len(p) for p in pages])

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from weft.llm import (decontaminate, multiset_hash, packing, passages, quality, simhash, token_store, toxicity)
 from weft.llm.components import connected_components
+from weft.llm.labelled import is_held_out
 from weft.llm.tokenizing import PieceTokenizer
 from weft.session import run_dir
 
@@ -173,6 +174,11 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean([(good[i] >= 0.5) == (i % 4 != 1) for i in held]) > 0.95
     assert np.mean([(bad[i] >= 0.5) == (i % 3 == 0) for i in held]) > 0.95
     assert quality.drop_low_quality(docs.where("false"), quality.fit(docs, labels), 0.3).count() == 0
+    # nothing is learned from labels of held-out documents
+    other = labels.withColumn("quality", F.when(is_held_out(), 0).otherwise(F.col("quality"))).withColumn(
+        "toxic", F.when(is_held_out(), 1).otherwise(F.col("toxic")))
+    assert good == {r.doc_id: r.score for r in quality.with_scores(docs, quality.fit(docs, other)).collect()}
+    assert bad == {r.doc_id: r.score for r in toxicity.with_scores(docs, toxicity.fit(docs, other)).collect()}
 
 
 def test_lexicon_equals_edit_distance():

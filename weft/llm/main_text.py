@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -41,6 +42,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 SILENT = frozenset("head script style noscript template iframe object svg math textarea title".split())
 # Elements that can stand in a head; any other ends it.
 HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+# Elements in which a tag that ends in a slash is closed at once.
+FOREIGN = frozenset(("svg", "math"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose start ends an open one of the same kind.
 REPEATED = frozenset("li dt dd tr td th option p".split())
@@ -53,7 +56,7 @@ ARTICLES = ["article", "main", "div .content", "div .post", "div .entry", "secti
 _NAMES = re.compile(r"[a-z]+")
 _KINDS = np.array([0 if c <= 32 else 1 for c in range(256)], np.uint8)
 
-Block = tuple[tuple[str, ...], str, float]  # tag path, text, share of its letters in links
+Block = tuple[tuple[str, ...], str, float]  # distinct names on the tag path, text, share of its letters in links
 
 
 class _Page(HTMLParser):
@@ -61,7 +64,8 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, tuple[str, ...]]] = []  # tag, and the distinct names down to it
+        self.count: Counter[str] = Counter()
         self.silent = 0
         self.blocks: list[Block] = []
         self.text: list[str] = []
@@ -76,9 +80,11 @@ class _Page(HTMLParser):
             self.text, self.linked = [], 0
 
     def close_element(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1 if self.count[tag] else -1, -1, -1):
             if self.open[i][0] == tag:
-                self.silent -= sum(t in SILENT for t, _ in self.open[i:])
+                for closed, _ in self.open[i:]:
+                    self.count[closed] -= 1
+                    self.silent -= closed in SILENT
                 del self.open[i:]
                 return
             if tag in REPEATED and self.open[i][0] in ("ul", "ol", "dl", "table", "article", "section", "div"):
@@ -99,7 +105,9 @@ class _Page(HTMLParser):
             self.text.append("\n")
         if tag not in VOID:
             names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in _NAMES.findall(value.lower())}
-            self.open.append((tag, " ".join([tag, *(f".{n}" for n in sorted(names))])))
+            name, path = " ".join([tag, *(f".{n}" for n in sorted(names))]), self.open[-1][1] if self.open else ()
+            self.open.append((tag, path if name in path else (*path, name)))
+            self.count[tag] += 1
             self.silent += tag in SILENT
 
     def updatepos(self, i, j):
@@ -107,6 +115,8 @@ class _Page(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if any(self.count[t] for t in FOREIGN):
+            self.close_element(tag)
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -119,9 +129,9 @@ class _Page(HTMLParser):
         if self.silent:
             return
         if not self.text:
-            self.path = tuple(name for _, name in self.open)
+            self.path = self.open[-1][1] if self.open else ()
         self.text.append(data)
-        if any(tag == "a" for tag, _ in self.open):
+        if self.count["a"]:
             self.linked += len(data)
 
 
@@ -175,6 +185,7 @@ class Labeller:
 
     def __init__(self, seed: int = 0):
         size, random = PATH_BUCKETS + WORD_BUCKETS + 5, np.random.default_rng(seed)
+        self.trained = False
         self.p = {"out": random.normal(0, 0.1, 2 * HIDDEN), "bias": np.zeros(1)}
         for way in ("forwards", "backwards"):
             self.p[f"{way} in"] = random.normal(0, 0.1, (size, 4 * HIDDEN))
@@ -277,11 +288,17 @@ def train(pages: list[list[Block]], rounds: int = 12, seed: int = 0) -> Labeller
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 model.p[k] -= 0.02 * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
+    model.trained = bool(marked)
     return model
 
 
 def fit(pages: DataFrame, at_most: int = TRAINING_PAGES) -> Labeller:
-    """Learn from pages picked in the order of a hash of their id. Without marked pages, nothing is learned."""
+    """Learn from pages that mark their article, picked in the order of a hash of their id.
+
+    Where no page does, the labeller stays untrained, and ``extract`` keeps all blocks but those
+    marked as surroundings.
+    """
+    pages = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s/>]"))
     picked = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(at_most)
     rows = pages.select("page_id", "html").join(F.broadcast(picked.distinct()), "page_id")
     return train([page_blocks(r.html) for r in sorted(rows.collect(), key=lambda r: (r.page_id, r.html or ""))[:at_most]])
@@ -299,7 +316,10 @@ def extract(pages: DataFrame, model: Labeller) -> DataFrame:
                 batch = whole.slice(start, PAGES_AT_ONCE)
                 found = [page_blocks(h) for h in batch.column(2).to_pylist()]
                 lengths = np.array([len(p) for p in found])
-                kept = model.probabilities(vectors(found), lengths) >= 0.5 if lengths.sum() else np.zeros(0, bool)
+                if not model.trained:
+                    kept = np.array([marked_label(path) != 0 for page in found for path, _, _ in page], bool)
+                else:
+                    kept = model.probabilities(vectors(found), lengths) >= 0.5 if lengths.sum() else np.zeros(0, bool)
                 texts, at = [], 0
                 for page in found:
                     texts.append("\n".join(text for (_, text, _), keep in zip(page, kept[at:at + len(page)]) if keep))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.llm.batches import find_words, hash_words, map_arrow, shingle_hashes, text_slices
-from weft.llm.labelled import training_sample
+from weft.llm.labelled import is_held_out, training_sample
 
 BITS = 18
 #: Labelled documents of each class that the classifier learns from, at most.
@@ -83,12 +83,12 @@ def predict(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> np.ndarray:
     """Learn weights from ``labels`` (``doc_id`` and ``label``) of documents outside the test fold.
 
-    Classes are sampled apart, so the bias is moved back to their shares among the labels.
+    Classes are sampled apart, so the bias is moved back to their shares among those labels.
     """
     sample = training_sample(docs, labels, label, per_class)
     truth = sample.column("label").to_numpy()
     weights = train(sample.column("text").combine_chunks(), truth)
-    counts = {r[0]: r[1] for r in labels.where(F.col(label).isin(0, 1)).groupBy(F.col(label)).count().collect()}
+    counts = {r[0]: r[1] for r in labels.where(F.col(label).isin(0, 1) & ~is_held_out()).groupBy(F.col(label)).count().collect()}
     ones, zeros = int(truth.sum()), int(len(truth) - truth.sum())
     if ones and zeros:
         weights[-1] += np.log(counts[1] / counts[0]) - np.log(ones / zeros)
