@@ -10,14 +10,14 @@ piece is filed under both signatures, and this is done with ``BANDS`` such pairs
 
 Passages that share a key are joined to the first document under it, so a passage in thousands of
 documents gives one link for each. That first document may resemble a passage too little, so
-exact repeats have keys of their own: hashes of runs so long that whoever shares one is similar
-enough. Then the words themselves are compared: where the aligned passages share enough shingles
-(Jaccard similarity), the stretch is reported.
+there are also keys of one function and the shingles around its least one: these lead to a document
+in which those words are the same. Then the words themselves are compared: where the aligned
+passages share enough shingles (Jaccard similarity), the stretch is reported. For that, only the
+stretch around linked places is sent to the first document, not the whole text.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +26,14 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.batches import find_words, hash_words, map_arrow, mixed, shingle_hashes, text_slices, whole_runs
+from weft.llm.batches import (SLICE_BYTES, find_words, hash_words, map_arrow, mixed, shingle_hashes, text_slices,
+                              whole_runs)
 
 SHINGLE_WORDS = 5
-#: Pairs of hash functions. Passages of similarity 0.8 share a given key with probability 0.64, and none in 1 of 460 cases.
-BANDS = 6
+#: Pairs of hash functions. Passages of similarity 0.8 share the key of one pair with probability 0.64.
+BANDS = 3
+#: Functions that also have keys of the shingles around their least one, so many to each side.
+AROUND, NEAR = 6, 6
 #: Links of one pair of documents lie on one passage if their shift differs by so many words at most.
 DRIFT = 10
 
@@ -60,14 +63,23 @@ def compact_windows(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
     return starts, centre, least[starts] & ~_PLACE
 
 
-def _pieces(shingles: np.ndarray, length: int, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(key, first start, last start, centre)`` of the pieces under one pair of hash functions."""
-    found = [compact_windows(mixed(shingles + np.uint64((2 * band + i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))), length)
-             for i in range(2)]
-    starts = np.union1d(found[0][0], found[1][0])
-    at = [np.searchsorted(f[0], starts, "right") - 1 for f in found]
-    key = mixed(found[0][2][at[0]] * np.uint64(3) + found[1][2][at[1]] + np.uint64(band))
-    return key, starts, np.append(starts[1:], len(shingles) - length + 1) - 1, found[0][1][at[0]]
+_Pieces = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # key, first start, last start, centre
+
+
+def _pieces(shingles: np.ndarray, length: int) -> Iterator[_Pieces]:
+    """All pieces of a document, by pairs of hash functions and then by the surroundings of single ones."""
+    windows = [compact_windows(mixed(shingles + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))), length)
+               for i in range(2 * BANDS)]
+    end = len(shingles) - length + 1
+    for band in range(BANDS):
+        one, two = windows[2 * band:2 * band + 2]
+        starts = np.union1d(one[0], two[0])
+        at, other = (np.searchsorted(f[0], starts, "right") - 1 for f in (one, two))
+        key = mixed(one[2][at] * np.uint64(3) + two[2][other] + np.uint64(band))
+        yield key, starts, np.append(starts[1:], end) - 1, one[1][at]
+    around = shingle_hashes(np.pad(shingles, NEAR), 2 * NEAR + 1)
+    for i, (starts, centre, _) in enumerate(windows[:AROUND]):
+        yield mixed(around[centre] + np.uint64(i)), starts, np.append(starts[1:], end) - 1, centre
 
 
 def shared_shingles(length: int, similarity: float) -> float:
@@ -75,28 +87,6 @@ def shared_shingles(length: int, similarity: float) -> float:
     return 2 * length * similarity / (1 + similarity) - 1e-9
 
 
-def _exact_pieces(shingles: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``_pieces``, with keys that are equal only where ``run`` shingles in a row are.
-
-    The starts of each compact window are cut into cells, counted from its centre. All passages
-    that start in a cell have a run in common, and equal passages lie in equal cells.
-    """
-    cell = length - run + 1
-    first, centre, _ = compact_windows(mixed(shingles), length)
-    start = np.arange(len(shingles) - length + 1)
-    centre = np.repeat(centre, np.diff(np.append(first, len(start))))
-    number = (centre - start) // cell
-    starts = np.flatnonzero(np.concatenate([[True], (centre[1:] != centre[:-1]) | (number[1:] != number[:-1])]))
-    centre, number = centre[starts], number[starts]
-    runs, width = shingles, 1
-    while width < run:
-        step = min(width, run - width)
-        runs = mixed(runs[:-step] * np.uint64(3) + runs[step:])
-        width += step
-    key = mixed(runs[centre - number * cell] + number.astype(np.uint64))
-    return key, starts, np.append(starts[1:], len(start)) - 1, centre
-
-
 def _linked(key: np.ndarray, doc: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For rows sorted by key and document: which are of another document than the first under their key, and that first."""
     leads = np.concatenate([[True], key[1:] != key[:-1]])
@@ -110,9 +100,7 @@ _LINKS = "first long, first_row long, first_place long, doc long, row long, plac
 _names = lambda schema: [field.split()[0] for field in schema.split(", ")]
 
 
-def _file_passages(length: int, similarity: float):
-    run = max(1, math.ceil(shared_shingles(length, similarity)))
-
+def _file_passages(length: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, own = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -124,8 +112,7 @@ def _file_passages(length: int, similarity: float):
                 for at in range(last - first):
                     shingles = shingle_hashes(words[cuts[at]:cuts[at + 1]], SHINGLE_WORDS)
                     if len(shingles) >= length:
-                        for key, lo, hi, centre in [_exact_pieces(shingles, length, run),
-                                                    *(_pieces(shingles, length, band) for band in range(BANDS))]:
+                        for key, lo, hi, centre in _pieces(shingles, length):
                             found.append((key.view(np.int64), np.full(len(key), ids[first + at]), np.full(len(key), own[first + at]),
                                           centre << 16 | (centre - lo) << 8 | (hi - lo)))
                 if not found:
@@ -163,45 +150,49 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return shingle_hashes(hash_words(_LOWER[data], starts, ends), SHINGLE_WORDS), place[starts], place[ends]
 
 
-def common_passages(a: np.ndarray, b: np.ndarray, links: list[tuple[int, int]], length: int,
-                    similarity: float) -> list[tuple[int, int, int, int, float]]:
-    """Stretches of shingles (start, end in ``a``; start, end in ``b``; similarity) that repeat.
+_Region = tuple[int, int, int, int]  # least and greatest shift against the first document, start, end
 
-    ``links`` are places with their counterparts, as filed. Linked places with nearly one shift
-    form a region; in it, runs of ``length`` shingles of ``a`` count as repeated when they are at
-    least ``similarity`` alike to as many shingles of the facing region.
-    """
+
+def _regions(links: list[tuple[int, int]], length: int) -> list[_Region]:
+    """Stretches of shingles around linked places, which are as filed, that have nearly one shift."""
     spans = sorted((((p >> 16) - (q >> 16)), (p >> 16) - (p >> 8 & 255), (p >> 16) - (p >> 8 & 255) + (p & 255) + length)
                    for p, q in links)
-    regions: list[list[int]] = []  # least and greatest shift, start, end
+    regions: list[_Region] = []
     for shift, start, end in spans:
         if regions and shift - regions[-1][1] <= DRIFT:
-            regions[-1][1:] = shift, min(start, regions[-1][2]), max(end, regions[-1][3])
+            regions[-1] = regions[-1][0], shift, min(start, regions[-1][2]), max(end, regions[-1][3])
         else:
-            regions.append([shift, shift, start, end])
-    need = shared_shingles(length, similarity)
-    out = []
-    for low, high, start, end in regions:
-        b_start, b_end = max(0, start - high - DRIFT), min(len(b), end - low + DRIFT)
-        shared = np.isin(a[start:end], b[b_start:b_end])
-        if len(shared) < length:
-            continue
-        total = np.concatenate([[0], np.cumsum(shared)])
-        good = np.flatnonzero(total[length:] - total[:-length] >= need)
-        if not len(good):
-            continue
-        alike = (total[length:] - total[:-length])[good]
-        breaks = np.flatnonzero(np.diff(good) > length)
-        for i, j in zip(np.append(0, breaks + 1), np.append(breaks, len(good) - 1)):
-            first, last, both = good[i], good[j] + length, int(alike[i:j + 1].min())
-            while not shared[first]:
-                first += 1
-            while not shared[last - 1]:
-                last -= 1
-            facing = np.flatnonzero(np.isin(b[b_start:b_end], a[start + first:start + last]))
-            out.append((start + int(first), start + int(last), b_start + int(facing[0]), b_start + int(facing[-1]) + 1,
-                        both / (2 * length - both)))
-    return out
+            regions.append((shift, shift, start, end))
+    return regions
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, region: _Region, length: int,
+                    similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """Stretches of shingles (start, end in ``a``; start, end in ``b``; similarity) that repeat.
+
+    ``a`` are the shingles of the region, ``b`` those of the whole first document. Runs of
+    ``length`` shingles of ``a`` count as repeated when they are at least ``similarity`` alike to as
+    many shingles of the facing part of ``b``.
+    """
+    low, high, start, end = region
+    b_start, b_end = max(0, start - high - DRIFT), min(len(b), end - low + DRIFT)
+    shared = np.isin(a, b[b_start:b_end])
+    if len(shared) < length:
+        return
+    total = np.concatenate([[0], np.cumsum(shared)])
+    alike = total[length:] - total[:-length]
+    good = np.flatnonzero(alike >= shared_shingles(length, similarity))
+    if not len(good):
+        return
+    breaks = np.flatnonzero(np.diff(good) > length)
+    for i, j in zip(np.append(0, breaks + 1), np.append(breaks, len(good) - 1)):
+        first, last, both = int(good[i]), int(good[j]) + length, int(alike[good[i:j + 1]].min())
+        while not shared[first]:
+            first += 1
+        while not shared[last - 1]:
+            last -= 1
+        facing = np.flatnonzero(np.isin(b[b_start:b_end], a[first:last]))
+        yield first, last, b_start + int(facing[0]), b_start + int(facing[-1]) + 1, both / (2 * length - both)
 
 
 def find_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -222,33 +213,69 @@ def _find(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     if not SHINGLE_WORDS < min_words <= 250:
         raise ValueError("a passage has 6 to 250 words at least")
     length = min_words - SHINGLE_WORDS + 1
-    filed = map_arrow(docs, _file_passages(length, similarity), _FILED)
+    filed = map_arrow(docs, _file_passages(length), _FILED)
     filed = filed.repartition("key").sortWithinPartitions("key", "doc", "row", "place")
     links = map_arrow(filed, _link_leaders, _LINKS)
     pairs = links.groupBy("doc", "row", "first", "first_row").agg(F.collect_list(F.struct("place", "first_place")).alias("links"))
     texts = docs.where(F.char_length("text") >= 2 * min_words - 1)
-    # joined twice under the same names, so that Spark shuffles the texts once
     both = pairs.withColumnRenamed("doc", "doc_id").join(texts, ["doc_id", "row"])
-    both = both.toDF("doc", "doc_row", "doc_id", "row", "links", "doc_text").join(texts, ["doc_id", "row"])
-    both = both.select("doc", "doc_row", F.col("doc_id").alias("first"), "links", "doc_text", "text")
+    stretches = map_arrow(both.select("doc_id", "row", "first", "first_row", "links", "text"), _cut_stretches(length), _STRETCHES)
+    stretches = stretches.withColumnsRenamed({"doc_id": "doc", "row": "doc_row", "first": "doc_id", "first_row": "row"})
+    found = stretches.join(texts, ["doc_id", "row"]).select(
+        "doc", "doc_row", F.col("doc_id").alias("first"), "region", "at", "stretch", "text")
+    return map_arrow(found, _compare(length, similarity), SCHEMA)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+_STRETCHES = "doc_id long, row long, first long, first_row long, region array<long>, at long, stretch string"
+
+
+def _rows(rows: list[tuple], kinds: list[pa.DataType], schema: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)],
+                                      names=_names(schema))
+
+
+def _cut_stretches(length: int):
+    """The words around linked places of each pair of documents, and at which code point they begin."""
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.int64(), pa.string()]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None, None
+        for batch in batches:
+            rows, size = [], 0
+            for i in range(batch.num_rows):
+                *ids, links, text = (c[i].as_py() for c in batch.columns)
+                if held[0] != text:
+                    held = text, _words(text)
+                shingles, starts, ends = held[1]
+                for region in _regions([(x["place"], x["first_place"]) for x in links], length):
+                    start, end = max(0, region[2]), min(len(shingles), region[3])
+                    at = int(starts[start])
+                    rows.append((*ids, [*region[:2], start, end], at, text[at:int(ends[end + SHINGLE_WORDS - 2])]))
+                    size += len(rows[-1][-1])
+                if size > SLICE_BYTES:
+                    yield _rows(rows, kinds, _STRETCHES)
+                    rows, size = [], 0
+            yield _rows(rows, kinds, _STRETCHES)
+
+    return work
+
+
+def _compare(length: int, similarity: float):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None, None
         for batch in batches:
-            rows, held = [], (None, None)
+            rows = []
             for i in range(batch.num_rows):
-                doc, row, first, links, text, first_text = (c[i].as_py() for c in batch.columns)
-                if held[0] != first_text:
-                    held = first_text, _words(first_text)
-                (a, starts, ends), (b, b_starts, b_ends) = _words(text), held[1]
-                places = [(x["place"], x["first_place"]) for x in links]
-                for s, e, bs, be, alike in common_passages(a, b, places, length, similarity):
-                    rows.append((doc, row, int(starts[s]), int(ends[e + SHINGLE_WORDS - 2]), e - s + SHINGLE_WORDS - 1, first,
-                                 int(b_starts[bs]), int(b_ends[be + SHINGLE_WORDS - 2]), alike))
-            names = _names(SCHEMA)
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.float64() if n == "similarity" else pa.int64())
-                                              for n, c in zip(names, zip(*rows) if rows else [[]] * 9)], names=names)
-
-    return map_arrow(both, compare, SCHEMA)
+                doc, row, first, region, at, stretch, text = (c[i].as_py() for c in batch.columns)
+                if held[0] != text:
+                    held = text, _words(text)
+                (a, starts, ends), (b, b_starts, b_ends) = _words(stretch), held[1]
+                for s, e, bs, be, alike in common_passages(a, b, tuple(region), length, similarity):
+                    rows.append((doc, row, at + int(starts[s]), at + int(ends[e + SHINGLE_WORDS - 2]), e - s + SHINGLE_WORDS - 1,
+                                 first, int(b_starts[bs]), int(b_ends[be + SHINGLE_WORDS - 2]), alike))
+            yield _rows(rows, [pa.int64()] * 8 + [pa.float64()], SCHEMA)
+
+    return work
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
