@@ -30,10 +30,10 @@ from weft.llm.batches import (SLICE_BYTES, find_words, hash_words, map_arrow, mi
                               whole_runs)
 
 SHINGLE_WORDS = 5
-#: Pairs of hash functions. Passages of similarity 0.8 share the key of one pair with probability 0.64.
-BANDS = 3
+#: Pairs of hash functions that give keys of their own. Passages of similarity 0.8 share one with probability 0.64.
+BANDS = 1
 #: Functions that also have keys of the shingles around their least one, so many to each side.
-AROUND, NEAR = 6, 6
+AROUND, NEAR = 8, 6
 #: Links of one pair of documents lie on one passage if their shift differs by so many words at most.
 DRIFT = 10
 
@@ -69,7 +69,7 @@ _Pieces = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # key, first st
 def _pieces(shingles: np.ndarray, length: int) -> Iterator[_Pieces]:
     """All pieces of a document, by pairs of hash functions and then by the surroundings of single ones."""
     windows = [compact_windows(mixed(shingles + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))), length)
-               for i in range(2 * BANDS)]
+               for i in range(max(2 * BANDS, AROUND))]
     end = len(shingles) - length + 1
     for band in range(BANDS):
         one, two = windows[2 * band:2 * band + 2]
@@ -153,16 +153,15 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _Region = tuple[int, int, int, int]  # least and greatest shift against the first document, start, end
 
 
-def _regions(links: list[tuple[int, int]], length: int) -> list[_Region]:
-    """Stretches of shingles around linked places, which are as filed, that have nearly one shift."""
-    spans = sorted((((p >> 16) - (q >> 16)), (p >> 16) - (p >> 8 & 255), (p >> 16) - (p >> 8 & 255) + (p & 255) + length)
-                   for p, q in links)
+def _regions(spans: list[_Region]) -> list[_Region]:
+    """Spans whose shifts are nearly the same as one."""
     regions: list[_Region] = []
-    for shift, start, end in spans:
-        if regions and shift - regions[-1][1] <= DRIFT:
-            regions[-1] = regions[-1][0], shift, min(start, regions[-1][2]), max(end, regions[-1][3])
+    for low, high, start, end in sorted(spans):
+        if regions and low - regions[-1][1] <= DRIFT:
+            before = regions[-1]
+            regions[-1] = before[0], max(high, before[1]), min(start, before[2]), max(end, before[3])
         else:
-            regions.append((shift, shift, start, end))
+            regions.append((low, high, start, end))
     return regions
 
 
@@ -216,10 +215,16 @@ def _find(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     filed = map_arrow(docs, _file_passages(length), _FILED)
     filed = filed.repartition("key").sortWithinPartitions("key", "doc", "row", "place")
     links = map_arrow(filed, _link_leaders, _LINKS)
-    pairs = links.groupBy("doc", "row", "first", "first_row").agg(F.collect_list(F.struct("place", "first_place")).alias("links"))
+    # places are filed as centre, distance of the first start before it, and starts after that
+    pair, centre = ["doc", "row", "first", "first_row"], F.shiftright("place", 16)
+    shift, start = centre - F.shiftright("first_place", 16), centre - F.shiftright("place", 8).bitwiseAND(255)
+    spans = links.select(*pair, shift.alias("shift"), start.alias("start"), (start + F.col("place").bitwiseAND(255) + length).alias("end"))
+    spans = spans.groupBy(*pair, F.floor(F.col("shift") / DRIFT).alias("near")).agg(
+        F.min("shift").alias("low"), F.max("shift").alias("high"), F.min("start").alias("start"), F.max("end").alias("end"))
+    pairs = spans.groupBy(*pair).agg(F.collect_list(F.array("low", "high", "start", "end")).alias("spans"))
     texts = docs.where(F.char_length("text") >= 2 * min_words - 1)
     both = pairs.withColumnRenamed("doc", "doc_id").join(texts, ["doc_id", "row"])
-    stretches = map_arrow(both.select("doc_id", "row", "first", "first_row", "links", "text"), _cut_stretches(length), _STRETCHES)
+    stretches = map_arrow(both.select("doc_id", "row", "first", "first_row", "spans", "text"), _cut_stretches, _STRETCHES)
     stretches = stretches.withColumnsRenamed({"doc_id": "doc", "row": "doc_row", "first": "doc_id", "first_row": "row"})
     found = stretches.join(texts, ["doc_id", "row"]).select(
         "doc", "doc_row", F.col("doc_id").alias("first"), "region", "at", "stretch", "text")
@@ -234,30 +239,25 @@ def _rows(rows: list[tuple], kinds: list[pa.DataType], schema: str) -> pa.Record
                                       names=_names(schema))
 
 
-def _cut_stretches(length: int):
+def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words around linked places of each pair of documents, and at which code point they begin."""
     kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.int64(), pa.string()]
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None, None
-        for batch in batches:
-            rows, size = [], 0
-            for i in range(batch.num_rows):
-                *ids, links, text = (c[i].as_py() for c in batch.columns)
-                if held[0] != text:
-                    held = text, _words(text)
-                shingles, starts, ends = held[1]
-                for region in _regions([(x["place"], x["first_place"]) for x in links], length):
-                    start, end = max(0, region[2]), min(len(shingles), region[3])
-                    at = int(starts[start])
-                    rows.append((*ids, [*region[:2], start, end], at, text[at:int(ends[end + SHINGLE_WORDS - 2])]))
-                    size += len(rows[-1][-1])
-                if size > SLICE_BYTES:
-                    yield _rows(rows, kinds, _STRETCHES)
-                    rows, size = [], 0
-            yield _rows(rows, kinds, _STRETCHES)
-
-    return work
+    held = None, None
+    for batch in batches:
+        rows, size = [], 0
+        for i in range(batch.num_rows):
+            *ids, spans, text = (c[i].as_py() for c in batch.columns)
+            if held[0] != text:
+                held = text, _words(text)
+            _, starts, ends = held[1]
+            for low, high, start, end in _regions([tuple(span) for span in spans]):
+                at = int(starts[start])
+                rows.append((*ids, [low, high, start, end], at, text[at:int(ends[end + SHINGLE_WORDS - 2])]))
+                size += len(rows[-1][-1])
+            if size > SLICE_BYTES:
+                yield _rows(rows, kinds, _STRETCHES)
+                rows, size = [], 0
+        yield _rows(rows, kinds, _STRETCHES)
 
 
 def _compare(length: int, similarity: float):
