@@ -63,3 +63,31 @@ def test_page_extraction_runs_in_arrow_batches(spark, sf001):
 
     text = plan(extract.page_entries(t.fetch_log(spark, sf001).select("fetch_id", "url", "html")))
     assert "MapInPandas" in text or "PythonMapInArrow" in text or "MapInArrow" in text
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys(spark, sf001, scratch):
+    from weft.plans.loading import IndexStore, index_batch
+    from weft.sources.buckets import needed_buckets
+
+    store = IndexStore(spark, scratch + "/store")
+    docs, images = t.doc_store(spark, sf001), t.image_records(spark, sf001)
+    store.file_known(docs, images)
+    index_batch(store, t.entry_queue(spark, sf001), 0, docs, images)
+    wanted = needed_buckets(docs.select("url").limit(2), store.buckets)
+    for table, before in (("known_documents", None), ("documents", 1), ("links", 1), ("images", 1)):
+        found = store.in_buckets(table, wanted, before)
+        assert "bucket#" in plan(found).split("PartitionFilters")[1].split("\n")[0]
+        assert 0 < found.count() < store.read(table).count()
+
+
+def test_a_level_reads_only_the_buckets_of_its_urls(spark, sf001, scratch, monkeypatch):
+    from weft.plans import crawl
+
+    links = t.link_finds(spark, sf001)
+    seeds = t.first_seeds(t.crawl_seeds(spark, sf001))
+    crawl.reach_over_links(spark, seeds, links, 50, scratch)
+    assert spark.read.parquet(scratch + "/links").count() == links.count()
+    plans = []
+    monkeypatch.setattr(crawl.frontier, "breadth_first", lambda spark, seeds, out_links, *rest: plans.append(plan(out_links(seeds))))
+    crawl.reach_over_links(spark, seeds, links, 50, scratch)
+    assert "bucket#" in plans[0].split("PartitionFilters")[1].split("\n")[0]

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from weft.streaming import jobs
 
@@ -21,14 +22,28 @@ def test_frontier_stream_admits_once_across_restarts(spark, scratch):
 
 def test_frontier_batch_replay_admits_nothing_twice(spark, scratch):
     t0 = dt.datetime(2026, 3, 1)
-    out = scratch + "/frontier"
-    first = spark.createDataFrame([(1, "p", "a", t0), (2, "p", "a", t0)], jobs.LINK_FINDS_SCHEMA)
-    second = spark.createDataFrame([(3, "p", "a", t0), (4, "q", "b", t0)], jobs.LINK_FINDS_SCHEMA)
-    jobs.admit_batch(first, 0, out)
-    jobs.admit_batch(second, 1, out)
-    jobs.admit_batch(second, 1, out)  # replayed
+    src, out, ckpt = scratch + "/src", scratch + "/frontier", scratch + "/ckpt"
+    _append(spark, [(1, "p", "a", t0), (2, "p", "a", t0)], src)
+    jobs.run_frontier_stream(spark, src, out, ckpt)
+    _append(spark, [(3, "p", "a", t0), (4, "q", "b", t0)], src)
+    jobs.run_frontier_stream(spark, src, out, ckpt)
+    for name in ("1", ".1.crc"):  # as if the job had been lost after writing its rows
+        os.remove(f"{ckpt}/commits/{name}")
+    _append(spark, [(5, "p", "b", t0), (6, "q", "c", t0)], src)
+    jobs.run_frontier_stream(spark, src, out, ckpt)
     rows = sorted((r.url, r.first_seq, r.batch_id) for r in spark.read.parquet(out).collect())
-    assert rows == [("a", 1, 0), ("b", 4, 1)]
+    assert rows == [("a", 1, 0), ("b", 4, 1), ("c", 6, 2)]
+
+
+def test_frontier_state_lies_in_the_checkpoint(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1)
+    src, ckpt = scratch + "/src", scratch + "/ckpt"
+    _append(spark, [(1, "p", "a", t0)], src)
+    jobs.run_frontier_stream(spark, src, scratch + "/first", ckpt)
+    _append(spark, [(2, "p", "a", t0), (3, "p", "b", t0)], src)
+    jobs.run_frontier_stream(spark, src, scratch + "/second", ckpt)  # what was written before is not there to be read
+    assert [r.url for r in spark.read.parquet(scratch + "/second").collect()] == ["b"]
+    assert os.listdir(ckpt + "/state")
 
 
 def test_search_stream_equals_batch(spark, sf001, scratch):

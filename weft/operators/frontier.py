@@ -55,6 +55,16 @@ def _rank_level(best: DataFrame, remaining: int | None) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def has_levels(spark: SparkSession, state_dir: str) -> bool:
+    """Whether a breadth-first run has written a level to ``state_dir``."""
+    try:
+        return bool(spark.read.schema("url string").parquet(os.path.join(state_dir, "levels")).head(1))
+    except Exception as err:
+        if not is_missing_path(err):
+            raise
+        return False
+
+
 def breadth_first(spark: SparkSession, seeds: DataFrame,
                   out_links: Callable[[DataFrame], DataFrame],
                   budget: int | None, state_dir: str, max_levels: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from weft.operators import authority, extract, frontier, loads
 from weft.session import is_missing_path, run_dir, stable
 from weft.sources import entries as entry_io
 from weft.sources import tables as t
+from weft.sources.buckets import BUCKETS, needed_buckets, with_bucket
 
 CRAWL_BATCH = 10
 CRAWL_BUDGET = 1010
@@ -65,13 +66,22 @@ def _seeds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reach_over_links(spark: SparkSession, seeds: DataFrame, links: DataFrame, budget: int | None,
-                     state_dir: str, max_levels: int | None = None) -> DataFrame:
+                     state_dir: str, max_levels: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Breadth-first reach over a link table ``from_url, to_url, seq``; a page's links are
-    ordered by ``seq``."""
-    edges = links.select("from_url", "to_url", F.col("seq").alias("lorder"))
+    ordered by ``seq``.
+
+    The links are filed once by their source in ``state_dir``, and a level reads only the buckets
+    that its URLs fall in.
+    """
+    path = state_dir + "/links"
+    if not frontier.has_levels(spark, state_dir):
+        edges = links.select("from_url", "to_url", F.col("seq").alias("lorder"))
+        with_bucket(edges, "from_url", buckets).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+    filed = spark.read.schema("from_url string, to_url string, lorder long, bucket int").parquet(path)
 
     def out_links(level: DataFrame) -> DataFrame:
-        return edges
+        return filed.where(F.col("bucket").isin(needed_buckets(level.select("url"), buckets))).drop("bucket")
 
     return frontier.breadth_first(spark, seeds, out_links, budget, state_dir, max_levels)
 

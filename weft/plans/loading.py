@@ -6,6 +6,10 @@ the stored ``doc_store`` and ``image_records``, which are only read. ``index_bat
 batch of queued messages; it overwrites exactly its own ``batch_id`` partitions and compares
 only with earlier batches, so running a batch again (a replayed micro-batch) leaves the store
 as it was. The one-off jobs below load the whole queue as batch 0 of a fresh store.
+
+Tables in which a batch looks up its keys are also partitioned by a ``bucket`` of the key, and so
+are the keys of ``doc_store`` and ``image_records`` once ``file_known`` has filed them. A batch then
+reads only the buckets that its URLs and images fall in, however much is stored.
 """
 
 from __future__ import annotations
@@ -20,44 +24,76 @@ from weft.plans.search import image_search_text
 from weft.session import is_missing_path, run_dir
 from weft.sources import entries as entry_io
 from weft.sources import tables as t
+from weft.sources.buckets import BUCKETS, needed_buckets, with_bucket
 
 STORE_SCHEMAS = {
     "documents": "id long, url string, title string, content string, created_at timestamp_ntz, batch_id long",
     "links": "from_doc string, to_doc string, batch_id long",
     "images": "image_url string, document_url string, alt_text string, nearby_text string, batch_id long",
+    "known_documents": "url string",
+    "known_images": "image_url string, document_url string",
+    "last_id": "max_id long",
     "postings": "term string, document_url string, tf long, positions array<int>, batch_id long",
     "quarantine": "msg_id long, payload string, batch_id long",
     "document_vectors": "url string, content_vector map<string,array<int>>, batch_id long",
     "image_vectors": "image_url string, document_url string, image_vector map<string,array<int>>, batch_id long",
 }
+#: Tables whose rows are looked up by a key, and the column that decides the bucket.
+BUCKETED = {"documents": "url", "links": "from_doc", "images": "image_url", "known_documents": "url", "known_images": "image_url"}
 GAIN_TABLES = ["documents", "links", "images", "postings", "quarantine"]
 
 
 class IndexStore:
     """A folder of batch-partitioned tables that grow by one ``batch_id`` at a time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        """``buckets`` stays the same for as long as the store exists."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame:
+    def is_filed(self) -> bool:
+        """Whether ``file_known`` has finished; its last table is the smallest."""
+        return bool(self.read("last_id").head(1))
+
+    def _stored(self, table: str) -> DataFrame:
+        schema = STORE_SCHEMAS[table] + (", bucket int" if table in BUCKETED else "")
         try:
-            return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(self.path(table))
+            return self.spark.read.schema(schema).parquet(self.path(table))
         except Exception as err:  # a table no batch has written yet
             if not is_missing_path(err):
                 raise
-            return self.spark.createDataFrame([], STORE_SCHEMAS[table])
+            return self.spark.createDataFrame([], schema)
+
+    def read(self, table: str) -> DataFrame:
+        return self._stored(table).drop("bucket")
 
     def before(self, table: str, batch_id: int) -> DataFrame:
         return self.read(table).where(F.col("batch_id") < batch_id)
 
+    def in_buckets(self, table: str, buckets: list[int], before: int | None = None) -> DataFrame:
+        """Rows in the given buckets of a table, of batches before ``before`` if the table has batches."""
+        found = self._stored(table).where(F.col("bucket").isin(buckets))
+        return (found if before is None else found.where(F.col("batch_id") < before)).drop("bucket")
+
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(table)))
+        df, parts = df.withColumn("batch_id", F.lit(batch_id).cast("long")), ["batch_id"]
+        if table in BUCKETED:
+            df, parts = with_bucket(df, BUCKETED[table], self.buckets), ["batch_id", "bucket"]
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(self.path(table)))
+
+    def file_known(self, doc_store: DataFrame, image_records: DataFrame) -> None:
+        """File the keys of the tables that this store extends, once in its lifetime."""
+        if self.is_filed():
+            return
+        for table, keys in (("known_documents", doc_store.select("url")), ("known_images", image_records.select(*loads.IMAGE_KEY))):
+            with_bucket(keys, BUCKETED[table], self.buckets).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static").partitionBy("bucket").parquet(self.path(table))
+        doc_store.agg(F.max("id").alias("max_id")).write.mode("overwrite").parquet(self.path("last_id"))
 
     def gains(self) -> DataFrame:
         """``table_name, rows_added`` for every table a load reports."""
@@ -71,7 +107,10 @@ class IndexStore:
 
 def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: DataFrame,
                 image_records: DataFrame, load_time: dt.datetime | None = None) -> None:
-    """Load one batch of queued messages ``(msg_id, enqueued_at, payload)`` into the store."""
+    """Load one batch of queued messages ``(msg_id, enqueued_at, payload)`` into the store.
+
+    ``doc_store`` and ``image_records`` are read only where the store has not filed their keys.
+    """
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     decoded = entry_io.entries_read(queue, keep_payload=True).persist()
     try:
@@ -79,9 +118,12 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
                                    store.before("quarantine", batch_id), ["msg_id"])
         store.write(bad, "quarantine", batch_id)
 
-        earlier_docs = store.before("documents", batch_id)
-        known_urls = doc_store.select("url").unionByName(earlier_docs.select("url"))
-        max_id = doc_store.select("id").unionByName(earlier_docs.select("id")).agg(F.max("id").alias("max_id"))
+        filed = store.is_filed()
+        urls = needed_buckets(decoded.where("valid").select("url"), store.buckets)
+        shown = needed_buckets(decoded.where("valid").select(F.explode("imageLinks.image_url")), store.buckets)
+        stored_urls = store.in_buckets("known_documents", urls) if filed else doc_store.select("url")
+        known_urls = stored_urls.unionByName(store.in_buckets("documents", urls, batch_id).select("url"))
+        max_id = store.read("last_id") if filed else doc_store.agg(F.max("id").alias("max_id"))
         new_docs = loads.new_documents(decoded, known_urls)
         store.write(loads.document_rows(new_docs, max_id, F.lit(load_time)), "documents", batch_id)
         added_docs = store.read("documents").where(F.col("batch_id") == batch_id)
@@ -89,12 +131,12 @@ def index_batch(store: IndexStore, queue: DataFrame, batch_id: int, doc_store: D
             index.postings_layout(loads.entry_postings(added_docs.select("url", "content"))),
             "postings", batch_id)
 
-        links = loads.not_yet_stored(loads.link_pairs(decoded), store.before("links", batch_id),
+        links = loads.not_yet_stored(loads.link_pairs(decoded), store.in_buckets("links", urls, batch_id),
                                      ["from_doc", "to_doc"])
         store.write(links, "links", batch_id)
 
-        known_images = image_records.select(*loads.IMAGE_KEY).unionByName(
-            store.before("images", batch_id).select(*loads.IMAGE_KEY))
+        stored_images = store.in_buckets("known_images", shown) if filed else image_records.select(*loads.IMAGE_KEY)
+        known_images = stored_images.unionByName(store.in_buckets("images", shown, batch_id).select(*loads.IMAGE_KEY))
         images = loads.new_images(decoded, known_images).drop("msg_id")
         store.write(images, "images", batch_id)
         added_images = store.read("images").where(F.col("batch_id") == batch_id)
