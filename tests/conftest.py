@@ -9,7 +9,7 @@ from weft.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="weft-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weft-tests-"))
