@@ -7,6 +7,7 @@ no Python string per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,9 +25,18 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 def map_arrow(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package on the workers."""
+    """``df.mapInArrow`` with this package on the workers, which give memory back after each task."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library keeps freed memory otherwise
+            if trim:
+                trim(0)
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(task, schema)
 
 
 def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -20,9 +20,9 @@ import pyarrow.compute
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Distinct pieces that one Python worker keeps; those met first, which the frequent ones are among.
-KEPT_PIECES = 800_000
+KEPT_PIECES = 400_000
 #: Characters of text cut into pieces at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
