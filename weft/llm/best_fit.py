@@ -139,11 +139,11 @@ def _slots(fillings: list[Filling]) -> list[tuple]:
 
 def _encode_pieces(tokenizer: str, end_id: int, capacity: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = load_tokenizer(tokenizer).encode, TaskContext.get().partitionId()
+        encode, task = load_tokenizer(tokenizer).encode_column, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 ids = np.append(ids, end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):

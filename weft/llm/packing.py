@@ -82,12 +82,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, pie
     filled badly.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer).encode
+        encode = load_tokenizer(tokenizer).encode_column
         number = TaskContext.get().partitionId() << 32
         rests: list[tuple] = []
         for batch in batches:
             whole = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 ids = np.append(ids, end_id).astype("<u4")
                 rest = len(ids) - len(ids) % capacity
                 for start in range(0, rest, capacity):

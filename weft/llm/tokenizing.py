@@ -23,6 +23,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 KEPT_PIECES = 400_000
 #: Characters of text cut into pieces at a time.
 SLICE_CHARS = 1_000_000
+#: Rows of a column turned into strings at a time.
+SLICE_ROWS = 500
 
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -89,6 +91,11 @@ class PieceTokenizer:
         self.after_space.update({p: self.line + ids if p[0] == "\n" else ids for p, ids in after.items()})
         self.after_space.update(zip(others, self._ids([p if p[:1] == "\n" else " " + p for p in others])))
 
+    def encode_column(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Like ``encode``, without holding a whole column as Python strings."""
+        for start in range(0, len(texts), SLICE_ROWS):
+            yield from self.encode(texts.slice(start, SLICE_ROWS).to_pylist())
+
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Unsigned 32-bit ids of each text in turn; none for an empty or null one."""
         first = chars = 0
