@@ -20,11 +20,11 @@ import pyarrow.compute
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Distinct pieces that one Python worker keeps; those met first, which the frequent ones are among.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 800_000
 #: Characters of text cut into pieces at a time.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 4_000_000
 #: Rows of a column turned into strings at a time.
-SLICE_ROWS = 500
+SLICE_ROWS = 2_000
 
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
