@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from weft.operators import loads
+from weft.session import run_dir
 from weft.sources import entries as entry_io
 
 # Queue messages made up for the test, including deliberately broken ones.
@@ -41,6 +42,16 @@ def test_decode(spark):
     assert rows[5].url is None and rows[5].text is None
 
 
+def test_stored_messages_and_quarantine(spark):
+    folder = run_dir(spark, "test_messages")
+    stored = entry_io.store_decoded(_queue(spark), folder)
+    plain = entry_io.entries_read(_queue(spark))
+    assert stored.columns == plain.columns
+    assert sorted(map(str, stored.collect())) == sorted(map(str, plain.collect()))
+    bad = {r.msg_id: r.payload for r in spark.read.parquet(f"{folder}/quarantine").collect()}
+    assert bad == {m: p for m, p in MESSAGES if m not in (1, 2, 3, 11)}
+
+
 def test_extra_keys_may_hold_anything(spark):
     digits = "1" * 5000
     queue = spark.createDataFrame([

@@ -176,10 +176,7 @@ def _load_all(spark: SparkSession, tables: str, job: str) -> IndexStore:
 def entries_read(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded queue messages, one per ``msg_id``; undecodable ones are written to a quarantine
     table and returned with ``valid`` false."""
-    queue = t.entry_queue(spark, tables)
-    out = run_dir(spark, "entries_read")
-    entry_io.quarantine(queue).write.parquet(out + "/quarantine")
-    return entry_io.entries_read(queue)
+    return entry_io.store_decoded(t.entry_queue(spark, tables), run_dir(spark, "entries_read"))
 
 
 def documents_load(spark: SparkSession, tables: str) -> DataFrame:

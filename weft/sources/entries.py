@@ -96,7 +96,13 @@ def entries_read(queue: DataFrame, keep_payload: bool = False) -> DataFrame:
     )
 
 
-def quarantine(queue: DataFrame) -> DataFrame:
-    """``msg_id, payload`` of every distinct message that does not decode."""
-    distinct = queue.dropDuplicates(["msg_id"])
-    return distinct.where(~decode_payload(F.col("payload")).getField("valid")).select("msg_id", "payload")
+def store_decoded(queue: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``entries_read``, decoded once and stored in the new folder's table ``decoded``.
+
+    Messages that do not decode are also written to its table ``quarantine`` as ``msg_id, payload``.
+    """
+    rows = entries_read(queue, keep_payload=True)
+    rows.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).write.parquet(f"{folder}/decoded")
+    decoded = queue.sparkSession.read.parquet(f"{folder}/decoded")
+    decoded.where(~F.col("valid")).select("msg_id", "payload").write.parquet(f"{folder}/quarantine")
+    return decoded.drop("payload")
