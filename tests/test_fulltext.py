@@ -80,3 +80,22 @@ def test_rarest_lexeme_plan_equals_full_intersection(spark, sf001):
     naive = q.join(flat, "lexeme").groupBy("query_id", "url", "n").count().where("count = n").select("query_id", "url")
     assert got.count() > 0
     assert got.exceptAll(naive).count() == 0 and naive.exceptAll(got).count() == 0
+
+
+def test_only_the_best_matches_leave_a_block_of_texts(spark):
+    texts = [(f"i{n:03}", f"h{n % 3}", "cat " + "on " * (n % 7) + "dog" + " cat" * (n % 5)) for n in range(400)]
+    images = spark.createDataFrame(texts, "image_url string, document_url string, text string")
+    names = ["document_url", "image_url"]
+    postings = fulltext.lexeme_postings(images, names, "text")
+    lexemes = spark.createDataFrame([(1, ["cat", "dog"]), (2, ["cat", "dog"]), (3, ["cat", "fox"])],
+                                    "query_id long, lexemes array<string>")
+    keys = spark.createDataFrame([("cat dog", ["cat", "dog"])], "qkey string, lexemes array<string>")
+    left = fulltext.best_of_blocks(keys, postings, names, 5).count()
+    assert 5 <= left <= 5 * fulltext.LEAST_BLOCKS  # of 400 matches
+
+    every = fulltext.fulltext_matches(lexemes, postings, names, ranked=True).collect()
+    assert len(every) == 800
+    best = sorted((-r.score, r.document_url, r.image_url) for r in every if r.query_id == 1)[:5]
+    top = fulltext.ranked_top(lexemes, postings, names, 5, names).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r["rank"]) for r in top] == [(q, k) for q in (1, 2) for k in range(1, 6)]
+    assert [(-r.score, r.document_url, r.image_url) for r in top] == best * 2
