@@ -1,11 +1,14 @@
 import itertools
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from test_index import golden_postings
+from weft.functions.matching import best_sums
 from weft.operators import fuzzy, index
 
 
@@ -120,3 +123,21 @@ def test_segment_join_equals_all_pairs_for_long_terms(spark, vocabularies):
     got = {(r.query_term, r.term, r.distance) for r in fuzzy.term_pairs(qdf, tdf, 2).collect()}
     want = _naive_pairs(q, t, 2)
     assert got == want
+
+
+def test_best_sums_of_a_block_equal_adding_up_every_gain():
+    random = np.random.default_rng(5)
+    gains = {(int(w), f"d{d:03}"): float(random.integers(1, 4)) for w, d in random.integers(0, (9, 300), (1500, 2))}
+    postings = pa.table({"word": pa.array([w for w, _ in gains], pa.int64()), "document_url": [d for _, d in gains],
+                         "gain": list(gains.values())})
+    queries = {"a": [0, 1, 1], "b": [2, 77], "c": [77], "d": list(range(9))}
+    table = pa.table({"qkey": list(queries), "words": pa.array(list(queries.values()), pa.list_(pa.int64()))})
+    got = [tuple(r.values()) for r in best_sums(table, postings, 10).to_pylist()]
+    for key, words in queries.items():
+        sums = {}
+        for word in words:
+            for (w, doc), gain in gains.items():
+                if w == word:
+                    sums[doc] = sums.get(doc, 0) + gain
+        best = sorted(sums.items(), key=lambda s: (-s[1], s[0]))[:10]
+        assert [(doc, score) for k, doc, score in got if k == key] == best
