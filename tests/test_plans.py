@@ -2,10 +2,12 @@
 
 import contextlib
 import io
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from weft.operators import fuzzy, index, loads
+from weft.operators import analysis, fulltext, fuzzy, index, loads
 from weft.sources import tables as t
 
 
@@ -37,13 +39,29 @@ def test_latest_pages_do_not_pass_an_aggregation(spark, sf001):
 
 
 def test_texts_are_split_once(spark, sf001):
-    from weft.operators import analysis, fulltext
-
     docs = t.documents(spark, sf001)
     for result in (analysis.term_frequency(docs), fulltext.text_vectors(docs, ["url"], "content", "v")):
         assert "regexp_extract_all" not in plan(result)  # what is left to do starts from stored words
 
 
+@pytest.mark.parametrize("analyse", [
+    lambda docs: fulltext.text_vectors(docs, ["url"], "content", "v"),
+    lambda docs: analysis.term_frequency(docs),
+])
+def test_texts_are_moved_once_and_words_never(spark, sf001, monkeypatch, analyse):
+    for module in (analysis, fulltext):
+        monkeypatch.setattr(module, "stable", lambda df: df)
+    text = plan(analyse(t.documents(spark, sf001)))
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1 and "Join" not in text
+
+
+def test_streamed_pages_are_spread_over_tasks(spark, scratch):
+    from weft.operators import extract
+
+    pages = spark.readStream.schema("fetch_id long, url string, html string").parquet(scratch)
+    assert "Repartition" in extract.page_entries(pages)._jdf.queryExecution().analyzed().toString()
+
+
 def test_no_join_with_stored_keys_is_forced(spark):
     new = spark.createDataFrame([("a",), ("5",)], "url string")
     stored = spark.range(100000).selectExpr("cast(id as string) as url")
