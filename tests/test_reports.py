@@ -105,3 +105,9 @@ def test_authority_equals_linear_solution(spark, sf001, scratch):
     for got, want in (({u: r.authority for u, r in rows.items()}, _exact_authority(small)), (whole, _exact_authority(links))):
         assert got.keys() == want.keys() and sum(got.values()) == pytest.approx(1)
         assert all(got[url] == pytest.approx(want[url], rel=1e-3) for url in want)
+
+
+def test_steps_of_authority_pass_numbers_not_urls(spark, scratch):
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c")], "src string, dst string")
+    authority.link_authority(edges, f"{scratch}/steps")
+    assert {kind for _, kind in spark.read.parquet(f"{scratch}/steps/step=0").dtypes} == {"bigint", "double"}
