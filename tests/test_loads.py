@@ -145,3 +145,13 @@ def test_only_one_json_value_is_a_message(spark):
     got = spark.createDataFrame([(r,) for r in rows], "payload string").select(
         decode_payload(F.col("payload"))["valid"].alias("valid")).collect()
     assert [r.valid for r in got] == [True, True, False, False, False, False, False, False]
+
+
+def test_long_messages_are_not_decoded_together():
+    import pandas as pd
+
+    from weft.sources.entries import decode_payload
+
+    long = '{"url":"u","text":"' + "x" * 3_000_000 + '"}'  # made up for the test
+    frames = list(decode_payload.func(iter([pd.Series([long, None, long, "{}", long])])))
+    assert len(frames) > 1 and [v for f in frames for v in f["valid"]] == [True, False, True, False, True]

@@ -8,6 +8,7 @@ treat null and empty lists alike.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from itertools import chain
 
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weft.functions.matching import slices
 from weft.operators.extract import ENTRY_TYPE
 
 
@@ -72,8 +74,12 @@ def _decode(payload: str | None) -> tuple:
             [dict(zip(IMAGE_FIELDS, map(_sendable, image))) for image in images])
 
 
+#: Messages of about so many characters are decoded together: decoded ones take many times their length.
+_CHARACTERS = 4 << 20
+
+
 @F.pandas_udf(MESSAGE_TYPE)
-def decode_payload(payloads: pd.Series) -> pd.DataFrame:
+def decode_payload(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Decode queued JSON messages into a struct ``valid, url, text, outLinks, imageLinks``.
 
     Valid messages are JSON objects whose ``url`` is a non-empty string, ``text`` a string
@@ -82,7 +88,9 @@ def decode_payload(payloads: pd.Series) -> pd.DataFrame:
     Other keys may hold anything, also repeated. Anything else is invalid and decodes to nulls.
     Messages may be of any length.
     """
-    return pd.DataFrame(list(map(_decode, payloads)), columns=MESSAGE_TYPE.names)
+    for payloads in batches:
+        for part in slices(payloads.str.len().fillna(0).to_numpy(), _CHARACTERS):
+            yield pd.DataFrame(list(map(_decode, payloads[part])), columns=MESSAGE_TYPE.names)
 
 
 def entries_read(queue: DataFrame, keep_payload: bool = False) -> DataFrame:
