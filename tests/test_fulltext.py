@@ -39,6 +39,11 @@ def test_vector_positions(spark):
     assert got["d3"] == {}
 
 
+def test_vectors_list_lexemes_in_ascending_order(spark):
+    vector = _vectors(spark, ["zebra dog årsta cat zoo dogs"]).selectExpr("map_keys(content_vector) AS k").first().k
+    assert vector == sorted(vector) and len(vector) == 5
+
+
 def test_positions_capped_and_limited(spark):
     text = " ".join(["x"] * 16390 + ["cat"] * 300)
     vec = _vectors(spark, [text]).first().content_vector
