@@ -68,9 +68,7 @@ def page_entries(pages: DataFrame, key: str | None = "fetch_id") -> DataFrame:
     keys = [key] if key else []
     rows = pages.select(*keys, "url", "html")
     row_fields = rows.schema.fields[:-1]
-    if not pages.isStreaming:
-        rows = spread(rows)
-    found = rows.mapInPandas(_parse_batches, T.StructType([*row_fields, *FOUND_TYPE])).select(
+    found = spread(rows).mapInPandas(_parse_batches, T.StructType([*row_fields, *FOUND_TYPE])).select(
         *keys, "url", "hrefs", "images", url_parts(F.coalesce("url", F.lit(""))).alias("page"),
         _joined(F.col("texts")).alias("text"), F.transform("surroundings", _joined).alias("surroundings"))
 
