@@ -104,3 +104,12 @@ def test_only_the_best_matches_leave_a_block_of_texts(spark):
     top = fulltext.ranked_top(lexemes, postings, names, 5, names).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r["rank"]) for r in top] == [(q, k) for q in (1, 2) for k in range(1, 6)]
     assert [(-r.score, r.document_url, r.image_url) for r in top] == best * 2
+
+
+def test_blocks_together_return_only_the_best_texts_of_a_key(spark):
+    texts = [(f"d{n:03}", "cat dog" if n % 2 else "cat") for n in range(200)]
+    postings = fulltext.lexeme_postings(spark.createDataFrame(texts, "url string, text string"), ["url"], "text")
+    keys = spark.createDataFrame([("cat dog", ["cat", "dog"]), ("dog", ["dog"]), ("fox", ["fox"])], "qkey string, lexemes array<string>")
+    rows = fulltext.best_of_blocks(keys, postings, ["url"], 3).orderBy("qkey", "rank").collect()
+    assert [(r.qkey, r["rank"], r.url) for r in rows] == [
+        (key, place, url) for key in ("cat dog", "dog") for place, url in ((1, "d001"), (2, "d003"), (3, "d005"))]
