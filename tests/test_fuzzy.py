@@ -141,3 +141,14 @@ def test_best_sums_of_a_block_equal_adding_up_every_gain():
                     sums[doc] = sums.get(doc, 0) + gain
         best = sorted(sums.items(), key=lambda s: (-s[1], s[0]))[:10]
         assert [(doc, score) for k, doc, score in got if k == key] == best
+
+
+def test_many_tasks_share_the_matches_of_a_common_term(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "PIECE_ROWS", 20, raising=False)
+    monkeypatch.setattr(fuzzy, "TASK_MATCHES", 1000, raising=False)
+    terms = spark.range(200).selectExpr("id AS query_id", "0 AS ordinal", "if(id % 2 = 0, 'the', 'teh') AS query_term")
+    weights = spark.range(100).selectExpr("concat('d', id) AS document_url", "'the' AS term", "float(id) AS tf_idf")
+    found = fuzzy.fuzzy_match(terms, weights, 2)
+    assert found.count() == found.distinct().count() == 20_000
+    assert {tuple(r) for r in found.select("query_term", "distance").distinct().collect()} == {("the", 0), ("teh", 2)}
+    assert max(found.rdd.glom().map(len).collect()) < 10_000
