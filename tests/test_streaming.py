@@ -60,3 +60,21 @@ def test_search_stream_equals_batch(spark, sf001, scratch):
     batch = search.answer_log(log, idx)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_image_stream_numbers_its_images_once(spark, sf001, scratch, monkeypatch):
+    from weft.operators import fulltext
+    from weft.plans import search
+    from weft.sources import tables as t
+
+    want = search.search_images(spark, sf001)
+    postings = search.image_postings(t.image_records(spark, sf001))
+    log = t.search_log(spark, sf001)
+    for half in (0, 1):
+        log.where(f"query_id % 2 = {half}").coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    monkeypatch.setattr(fulltext, "number_texts", None, raising=False)  # no micro-batch may call it
+    jobs.run_image_search_stream(spark, f"{scratch}/log", postings, f"{scratch}/found", f"{scratch}/checkpoint")
+    got = spark.read.parquet(f"{scratch}/found")
+    assert got.select("batch_id").distinct().count() == 2
+    got = got.drop("batch_id")
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count() > 0
