@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from test_plans import plan
 
 from weft.operators import fulltext
 from weft.plans import search
@@ -113,3 +116,15 @@ def test_blocks_together_return_only_the_best_texts_of_a_key(spark):
     rows = fulltext.best_of_blocks(keys, postings, ["url"], 3).orderBy("qkey", "rank").collect()
     assert [(r.qkey, r["rank"], r.url) for r in rows] == [
         (key, place, url) for key in ("cat dog", "dog") for place, url in ((1, "d001"), (2, "d003"), (3, "d005"))]
+
+
+def test_matches_are_not_moved_once_found(spark):
+    texts = [(f"d{n:03}", "cat dog" if n % 2 else "cat") for n in range(200)] + [(None, "cat dog")]
+    postings = fulltext.lexeme_postings(spark.createDataFrame(texts, "url string, text string"), ["url"], "text")
+    lexemes = spark.createDataFrame([(n, ["cat", "dog"] if n % 3 else ["dog"]) for n in range(30)] + [(30, ["fox"]), (31, [])],
+                                    "query_id long, lexemes array<string>")
+    for ranked in (False, True):
+        matches = fulltext.fulltext_matches(lexemes, postings, ["url"], ranked)
+        steps = re.findall(r"^\(\d+\) (\w+)", plan(matches), re.M)
+        assert "Exchange" not in steps[steps.index("FlatMapGroupsInArrow"):]
+        assert sorted((r.query_id, r.url) for r in matches.collect()) == [(q, f"d{n:03}") for q in range(30) for n in range(1, 200, 2)]
